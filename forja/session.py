@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 # Settings every job in this package is designed around.
 DEFAULT_CONF = {
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -68,3 +69,13 @@ def table_path(tables_dir: str, name: str) -> str:
     """Location of a raw table inside a folder of one-Parquet-per-table inputs."""
     return os.path.join(tables_dir, f"{name}.parquet") if "://" not in tables_dir \
         else f"{tables_dir.rstrip('/')}/{name}.parquet"
+
+
+def stream_table_path(tables_dir: str, name: str) -> str:
+    """A file-stream source path for the single file ``<name>.parquet``.
+
+    A file stream source over a plain file path treats it as a partition base path,
+    which must be a folder; the equivalent one-alternative glob ``{<name>.parquet}``
+    matches exactly that file and has no base path.
+    """
+    return f"{tables_dir.rstrip('/')}/{{{name}.parquet}}"

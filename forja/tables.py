@@ -20,6 +20,8 @@ DADOS_CADASTRAIS = ("identificacao_pessoa STRING, setor_empresa BIGINT, "
                     "enderecos ARRAY<STRUCT<cidade: STRING, estado: STRING, proposito: ARRAY<BIGINT>>>")
 POSICOES_DIARIAS = ("numero_contrato_servico BIGINT, data_posicao STRING, "
                     "valor_saldo_devedor DOUBLE, valor_atraso DOUBLE, anomesdia BIGINT")
+POSICOES_DIARIAS_COLUMNS = ["numero_contrato_servico", "data_posicao", "valor_saldo_devedor",
+                            "valor_atraso", "anomesdia"]
 IPOCS = "numero_contrato_servico BIGINT, codigo_ipoc STRING, anomesdia BIGINT"
 
 # Documents and their audio.
