@@ -14,7 +14,7 @@ SELECT c_name AS document, o_orderkey AS contract_id, o_orderstatus AS status,
        c_mktsegment AS segment, o_totalprice AS amount
 FROM orders JOIN customer ON o_custkey = c_custkey
 WHERE o_totalprice > 300000
-ORDER BY document, contract_id
+ORDER BY document NULLS FIRST, contract_id
 """
 
 # Ratings joined to account holders on the exact tax id text.
