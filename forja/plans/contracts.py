@@ -39,9 +39,10 @@ def _contract_text(column: str = KEY) -> Column:
 def preferred_address(addresses: Column, ranked_purposes=RANKED_PURPOSES) -> Column:
     """The first non-NULL address holding the best-ranked purpose any address holds;
     NULL when none holds a ranked purpose or the list is NULL or empty."""
-    picks = [F.try_element_at(F.filter(addresses, lambda a, p=p: a.isNotNull()
-                                       & F.array_contains(a["proposito"], p)), F.lit(1))
-             for p in ranked_purposes]
+    def holds(purpose):
+        return lambda a: a.isNotNull() & F.array_contains(a["proposito"], purpose)
+
+    picks = [F.try_element_at(F.filter(addresses, holds(p)), F.lit(1)) for p in ranked_purposes]
     return F.coalesce(*picks)
 
 
