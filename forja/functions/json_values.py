@@ -60,7 +60,7 @@ def is_integral_number(value: Column) -> Column:
     """An integer, or a number whose value has no fractional part (30.0, 1e2)."""
     k = kind(value)
     d = F.try_variant_get(value, "$", "double")
-    return (k == INTEGER) | ((k == NUMBER) & d.isNotNull() & (d == F.floor(d)) & ~F.isnan(d))
+    return (k == INTEGER) | ((k == NUMBER) & d.isNotNull() & ~F.isnan(d) & ((d % 1) == 0))
 
 
 DIGITS = "^[0-9]+$"
