@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from forja.functions.text import strip_white_space
+from forja.functions.text import WS, strip_white_space
 
 ABSENT, NULL, STRING, BOOLEAN, INTEGER, NUMBER, ARRAY, OBJECT, OTHER = (
     "absent", "null", "string", "boolean", "integer", "number", "array", "object", "other")
@@ -19,11 +19,27 @@ ABSENT, NULL, STRING, BOOLEAN, INTEGER, NUMBER, ARRAY, OBJECT, OTHER = (
 _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
+def is_object_text(payload: Column) -> Column:
+    """The first character after any leading white space is '{' (an anchored match
+    that stops at the first non-white-space character)."""
+    return payload.rlike(f"\\A{WS}*\\{{")
+
+
 def parse_object(payload: Column) -> Column:
     """The payload as a variant when, without surrounding white space, it parses as one
-    JSON object; NULL otherwise."""
-    text = strip_white_space(payload)
-    return F.when(text.startswith("{"), F.try_parse_json(text))
+    JSON object; NULL otherwise.
+
+    The JSON parser already skips JSON white space around the value, so the payload
+    is stripped of other white space (such as no-break spaces) only when a direct
+    parse fails.
+    """
+    parsed = F.coalesce(F.try_parse_json(payload), F.try_parse_json(strip_white_space(payload)))
+    return F.when(is_object_text(payload), parsed)
+
+
+def payload_keys(payload: Column, value: Column) -> Column:
+    """Top-level keys of a parsed object, read from the payload text when possible."""
+    return F.when(value.isNotNull(), F.coalesce(F.json_object_keys(payload), object_keys(value)))
 
 
 def field(value: Column, name: str) -> Column:

@@ -82,7 +82,7 @@ def prepare(records: DataFrame, payload: str = "payload") -> DataFrame:
     parsed = records.withColumn("_v", J.parse_object(F.col(payload)))
     fields = {f"_f_{k}": J.field(F.col("_v"), k) for k in FIELDS}
     fields["_parsed"] = F.col("_v").isNotNull()
-    fields["_keys"] = F.when(F.col("_v").isNotNull(), J.object_keys(F.col("_v")))
+    fields["_keys"] = J.payload_keys(F.col(payload), F.col("_v"))
     with_fields = parsed.withColumns(fields)
     kinds = {f"_k_{k}": J.kind(F.col(f"_f_{k}")) for k in FIELDS}
     kinds["_addrs"] = J.elements(F.col("_f_enderecos"))

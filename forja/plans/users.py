@@ -20,8 +20,12 @@ QUARANTINE_COLUMNS = ["record_id", "recebido_em", "payload", "errors"]
 
 
 def arrivals(records: DataFrame) -> DataFrame:
-    """One row per distinct (record_id, recebido_em)."""
-    return records.dropDuplicates(ARRIVAL)
+    """One row per distinct (record_id, recebido_em).
+
+    Rows equal in both columns are copies of one arrival, so a plain ``distinct``
+    gives the same rows and runs as a hash aggregation with no per-group buffers.
+    """
+    return records.distinct()
 
 
 def earliest_arrivals(records: DataFrame) -> DataFrame:

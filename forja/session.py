@@ -21,6 +21,10 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Coalesce small shuffle outputs only down to 256 KB partitions, so CPU-heavy
+    # stages (JSON validation, regular expressions) over small inputs stay parallel;
+    # large inputs are still cut at the advisory partition size.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
 }
