@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from forja.operators import snapshots
 from forja.operators.conform import amount_text, strict_int
-from forja.session import work_path
+from forja.session import checkpoint_root, work_path
 from forja.tables import read_table
 
 PUBLIC_SECTORS = (1000, 2000, 2001)
@@ -72,11 +72,27 @@ def public_entity_rows(participantes: DataFrame, identificacoes: DataFrame, regi
     current = snapshots.current_participants(participantes).select(
         KEY, F.col("identificador_pessoa").alias("id_pessoa"),
         strict_int(F.col("tipo_participante"), "tipo_participante").alias("tipo"))
-    return (current.join(public_registry(registry, sectors, ranked_purposes), "id_pessoa")
-            .join(snapshots.current_tax_ids(identificacoes), "id_pessoa")
+    people = public_people(identificacoes, registry, sectors, ranked_purposes)
+    return (current.join(people, "id_pessoa")
             .select(KEY, "id_pessoa", "tipo", "cnpj", "setor_empresa", "municipio", "uf"))
 
 
+def public_people(identificacoes: DataFrame, registry: DataFrame, sectors=PUBLIC_SECTORS,
+                  ranked_purposes=RANKED_PURPOSES) -> DataFrame:
+    """One row per public-entity person: tax id, sector, city and state.
+
+    The table is checkpointed (written to the session's checkpoint folder). That cuts
+    its lineage, and the join with the participants then reads two plain shuffles,
+    which is the shape adaptive execution needs to split a person who holds a large
+    share of all participant rows across several tasks. It is also the shape in
+    which the table is broadcast at run time whenever its measured size is small.
+    """
+    checkpoint_root(identificacoes.sparkSession)
+    people = public_registry(registry, sectors, ranked_purposes).join(
+        snapshots.current_tax_ids(identificacoes), "id_pessoa")
+    return people.checkpoint(eager=True)
+
+
 def _read_entities(spark: SparkSession, tables_dir: str) -> DataFrame:
     return public_entity_rows(read_table(spark, tables_dir, "participantes"),
                               read_table(spark, tables_dir, "identificacao_pessoas"),

@@ -262,3 +262,38 @@ def test_hot_guarantor_and_ambiguous_registry(spark):
     assert [tuple(r) for r in hot] == [("00000000000009", "B", "rj")]
     assert result.count() == 2 * n
     assert [r[0] for r in snapshots.ambiguous_registry_persons(registry).collect()] == ["amb"]
+
+
+def test_hot_person_join_is_split(spark):
+    # Made-up participants where one person holds 90% of the rows.
+    n = 20000
+    parts = [("hot" if i % 10 else f"p{i}", 2, 10 ** 9 + i, 20260105) for i in range(n)]
+    participantes = spark.createDataFrame(parts, "identificador_pessoa string, tipo_participante bigint, "
+                                                 "numero_contrato_servico bigint, anomesdia bigint")
+    people = ["hot"] + [f"p{i}" for i in range(0, n, 10)]
+    ids = spark.createDataFrame([(p, "1", "20260101") for p in people],
+                                "cod_ident_pess string, num_doc string, ano_mes_dia string")
+    registry = spark.createDataFrame([(p, 1000, None) for p in people],
+                                     "identificacao_pessoa string, setor_empresa bigint, "
+                                     "enderecos array<struct<cidade:string,estado:string,proposito:array<bigint>>>")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1",
+                "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+                "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+                "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+                "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k, None) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        result = contracts.public_entity_rows(participantes, ids, registry)
+        assert result.count() == n
+        collected = result.collect()
+        assert len(collected) == n
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin(skew=true)" in plan
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
