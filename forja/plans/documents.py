@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from forja.functions import text as T
 from forja.operators import audio, chunks, pages
+from forja.operators import pages as pages_op
 from forja.session import work_path
 from forja.tables import read_table
 
@@ -90,17 +91,41 @@ def clean_documents(spark: SparkSession, tables_dir: str, marker: str = WATERMAR
 
 
 def full_chunks(paginas: DataFrame, marker: str = WATERMARK_MARKER, width: int = FULL_WIDTH) -> DataFrame:
-    """Pages -> assembled (line feed between pages) -> cleaned -> chunks."""
-    cleaned = clean_document_texts(pages.assemble_pages_keep_empty(paginas), marker)
-    return chunks.chunk_text(cleaned, width)
+    """Pages -> cleaned document text (pages joined by line feeds) -> chunks.
+
+    Every cleaning step stays within a line except one: an 'IP:' label at the very
+    end of a page whose address starts the next page. So pages are cleaned one by
+    one and the cleaned pages (white space collapsed, ends stripped) are joined by
+    single spaces, which is exactly what cleaning the joined document gives. The
+    chunks are cut from the pages' pieces without building the document text.
+    Documents with a page ending in such a label are cleaned whole instead.
+    """
+    pages = chunks.with_blocks(paginas.select("doc_id", "page_no", "text")).where(F.col("text").isNotNull())
+    split_label = T.strip_emails(F.col("text")).rlike(f"IP:{T.WS}*\\z")
+    cleaned = pages.select("doc_id", "page_no", "_block", F.col("text").alias("tie"),
+                           T.clean_for_speech(F.col("text"), marker).alias("_c"), split_label.alias("exclude"))
+    pieces = cleaned.where((F.col("_c") != "") | F.col("exclude")) \
+        .withColumn("piece", F.concat(F.lit(" "), F.col("_c")))
+    by_page = chunks.chunk_pieces(pieces, width, skip_leading=1)
+    whole_docs = cleaned.where("exclude").select("doc_id").distinct()
+    whole = pages.join(whole_docs, "doc_id", "left_semi").drop("_block")
+    by_doc = chunks.chunk_text(clean_document_texts(pages_op.assemble_pages_keep_empty(whole), marker), width)
+    return by_page.unionByName(by_doc)
 
 
 def light_chunks(paginas: DataFrame, width: int = LIGHT_WIDTH) -> DataFrame:
-    """Pages -> assembled (non-empty pages, each with a line feed) -> line feeds
-    flattened and ends stripped -> chunks."""
-    assembled = pages.assemble_pages_skip_empty(paginas)
-    flattened = assembled.select("doc_id", T.flatten_newlines(F.col("text")).alias("text"))
-    return chunks.chunk_text(flattened, width)
+    """Pages -> non-empty pages, each followed by a line feed -> line feeds turned
+    into spaces and the ends stripped -> chunks.
+
+    Each page contributes its text with line feeds replaced and one trailing space;
+    the stripped range runs from the first to the last non-white-space character of
+    the whole sequence. Chunks are cut from the pages' pieces directly.
+    """
+    pages = chunks.with_blocks(paginas.select("doc_id", "page_no", "text")) \
+        .where(F.col("text").isNotNull() & (F.col("text") != ""))
+    pieces = pages.select("doc_id", "page_no", "_block", F.col("text").alias("tie"),
+                          F.concat(F.translate(F.col("text"), "\n", " "), F.lit(" ")).alias("piece"))
+    return chunks.chunk_pieces(pieces, width, strip=T.WS)
 
 
 def _write_chunks(spark: SparkSession, frame: DataFrame, name: str, target: str | None) -> DataFrame:

@@ -192,3 +192,46 @@ def test_strip_tokens_regex_is_linear(spark):
     df = spark.createDataFrame([(long_token + " b@c",)], "text string")
     assert df.select(documents.T.strip_emails(F.col("text"))).first()[0] == long_token + " "
     assert re.fullmatch("a+ ", long_token + " ")
+
+
+def _random_pages(seed, n_docs=8, max_pages=150):
+    """Made-up page rows: white-space-only, empty, NULL and repeated pages, labels
+    split across pages, watermark lines, dot runs, e-mails, emoji."""
+    rng = random.Random(seed)
+    words = ["casa", "IP:", "1.2.3.4", "IP: 10.0.0.1", "a@b.c", "@nome", "...", ".", "😀", "Licenciado para X",
+             " ", "\t", "\r\n", "\n", "  ", "ção", "fim."]
+    out = []
+    for doc in range(n_docs):
+        for page in range(1, rng.randint(1, max_pages) + 1):
+            kind = rng.random()
+            if kind < 0.05:
+                text = None
+            elif kind < 0.1:
+                text = ""
+            elif kind < 0.15:
+                text = rng.choice([" ", "\n", " \t  "])
+            elif kind < 0.2 and doc % 2 == 0:
+                text = "texto IP:" + rng.choice(["", " ", "\n"])
+            else:
+                text = "".join(rng.choice(words) + rng.choice([" ", "", "\n"]) for _ in range(rng.randint(1, 12)))
+            out.append((doc, page, text))
+            if rng.random() < 0.05:
+                out.append((doc, page, text))
+    rng.shuffle(out)
+    return out
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+@pytest.mark.parametrize("width", [7, 50])
+def test_piecewise_chunks_match_whole_documents(spark, seed, width):
+    page_rows = _random_pages(seed)
+    df = spark.createDataFrame(page_rows, "doc_id long, page_no int, text string").repartition(5)
+    dicts = [dict(zip(["doc_id", "page_no", "text"], r)) for r in page_rows]
+    full = rows(documents.full_chunks(df, width=width))
+    docs = {d: py_clean(t) for d, t in py_keep_empty(dicts).items()}
+    want = [(d, k, c) for d, t in docs.items() for k, c in enumerate(py_chunks(t, width))]
+    assert same_multiset(full, want), diff(full, want)
+    light = rows(documents.light_chunks(df, width=width))
+    docs = {d: t.replace("\n", " ").strip() for d, t in py_skip_empty(dicts).items()}
+    want = [(d, k, c) for d, t in docs.items() for k, c in enumerate(py_chunks(t, width))]
+    assert same_multiset(light, want), diff(light, want)
