@@ -4,7 +4,9 @@ Everything here is a built-in regular-expression or string expression, so it run
 the JVM inside whole-stage code generation and never ships text to Python.
 
 Spark's regular expressions are Java's. Java's plain ``\\s`` misses the no-break
-space and other Unicode spaces, so white space is spelled out as an explicit class.
+space and other Unicode spaces, so white space is the Unicode class defined below.
+Steps that delete something first check, with a plain substring test, that the text
+can match at all, so most rows skip the regular expression.
 """
 
 from __future__ import annotations
@@ -12,36 +14,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Every character that counts as white space for text cleaning: the Unicode White_Space
-# characters plus the information separators U+001C-U+001F (the characters for which
-# str.isspace() is true). Code points in natural order: 9-13, 1C-20, 85, A0, 1680,
-# 2000-200A, 2028, 2029, 202F, 205F, 3000.
-WHITE_SPACE_CODEPOINTS = (
-    [(0x09, 0x0D), (0x1C, 0x20), (0x85, 0x85), (0xA0, 0xA0), (0x1680, 0x1680),
-     (0x2000, 0x200A), (0x2028, 0x2029), (0x202F, 0x202F), (0x205F, 0x205F),
-     (0x3000, 0x3000)]
-)
+# White space for text cleaning: the Unicode White_Space characters (Java's \s under
+# the UNICODE_CHARACTER_CLASS flag) plus the information separators U+001C-U+001F,
+# i.e. exactly the characters for which str.isspace() is true. The flag is scoped to
+# the class, so the patterns that embed it keep their other semantics. The built-in
+# property is several times faster in Java than an explicit list of code points.
+WS = "(?U:[\\s\\x1C-\\x1F])"
+NOT_WS = "(?U:[^\\s\\x1C-\\x1F])"
 
 # The ASCII white space characters: tab, line feed, vertical tab, form feed,
 # carriage return and space.
 ASCII_WHITE_SPACE_CLASS = "[\\t\\n\\x0B\\f\\r ]"
 
 
-def _java_range(lo: int, hi: int) -> str:
-    one = (lambda c: f"\\x{c:02X}" if c < 0x100 else f"\\u{c:04X}")
-    return one(lo) if lo == hi else f"{one(lo)}-{one(hi)}"
-
-
-WS_BODY = "".join(_java_range(lo, hi) for lo, hi in WHITE_SPACE_CODEPOINTS)
-WS = f"[{WS_BODY}]"
-NOT_WS = f"[^{WS_BODY}]"
-
-
 def java_literal(text: str) -> str:
     """Escape ``text`` so a Java pattern matches it literally."""
     return "".join(ch if ch.isalnum() else "\\" + ch for ch in text)
 
 
+def _when_contains(text: Column, needle: str, rewritten: Column) -> Column:
+    """``rewritten`` where ``text`` contains ``needle``, else ``text`` unchanged."""
+    return F.when(text.contains(needle), rewritten).otherwise(text)
+
+
 def collapse_spaces(text: Column) -> Column:
     """Each run of ASCII white space becomes one space. Ends are not trimmed."""
     return F.regexp_replace(text, ASCII_WHITE_SPACE_CLASS + "+", " ")
@@ -67,13 +62,14 @@ def strip_emails(text: Column) -> Column:
     The look-behind anchors matches at the start of a run: a run is either deleted
     whole or left whole, and it is scanned once.
     """
-    return F.regexp_replace(text, f"(?<!{NOT_WS}){NOT_WS}+@{NOT_WS}+", "")
+    return _when_contains(text, "@", F.regexp_replace(text, f"(?<!{NOT_WS}){NOT_WS}+@{NOT_WS}+", ""))
 
 
 def strip_labelled_ips(text: Column) -> Column:
     """Delete 'IP:' (case-sensitive), optional white space and a dotted quad of digit runs."""
     digits = "\\p{Nd}+"
-    return F.regexp_replace(text, f"IP:{WS}*{digits}\\.{digits}\\.{digits}\\.{digits}", "")
+    return _when_contains(text, "IP:", F.regexp_replace(
+        text, f"IP:{WS}*{digits}\\.{digits}\\.{digits}\\.{digits}", ""))
 
 
 def strip_marker_to_eol(text: Column, marker: str) -> Column:
@@ -82,12 +78,12 @@ def strip_marker_to_eol(text: Column, marker: str) -> Column:
     ``(?d)`` makes the line feed the only line terminator, so a carriage return
     before it goes with the deleted text.
     """
-    return F.regexp_replace(text, f"(?d){java_literal(marker)}.*", "")
+    return _when_contains(text, marker, F.regexp_replace(text, f"(?d){java_literal(marker)}.*", ""))
 
 
 def collapse_dots(text: Column) -> Column:
     """Every run of two or more full stops becomes one."""
-    return F.regexp_replace(text, "\\.{2,}", ".")
+    return _when_contains(text, "..", F.regexp_replace(text, "\\.{2,}", "."))
 
 
 def normalize_white_space(text: Column) -> Column:

@@ -33,15 +33,24 @@ def chunk_text(docs: DataFrame, width: int, key: str = "doc_id", text: str = "te
     ).select(F.col(key), F.col("chunk_no").cast("int").alias("chunk_no"), F.col(text))
 
 
-def with_blocks(pages: DataFrame, key: str = "doc_id") -> DataFrame:
-    """Distinct pages with their page block, clustered by (document, block).
+def page_block(page_no: Column) -> Column:
+    """The block of a page number for the two-level prefix sums."""
+    return F.floor(page_no / BLOCK_PAGES)
+
+
+def cluster_by_block(rows: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Distinct rows clustered by (document, ``_block``).
 
-    The block is part of the distinct key (it is a function of page_no), so the
-    de-duplication and every later window or aggregate by (document, block) share
-    this one shuffle.
+    The block is among the distinct columns, so the de-duplication and every later
+    window, aggregate or join by (document, block) share this one shuffle; and all
+    consumers of the result read the same exchange, which adaptive execution reuses.
     """
-    blocked = pages.withColumn("_block", F.floor(F.col("page_no") / BLOCK_PAGES))
-    return blocked.repartition(key, "_block").distinct()
+    return rows.repartition(key, "_block").distinct()
+
+
+def with_blocks(pages: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Distinct pages with their page block, clustered by (document, block)."""
+    return cluster_by_block(pages.withColumn("_block", page_block(F.col("page_no"))), key)
 
 
 def chunk_pieces(pieces: DataFrame, width: int, key: str = "doc_id", skip_leading: int = 0,
@@ -55,7 +64,7 @@ def chunk_pieces(pieces: DataFrame, width: int, key: str = "doc_id", skip_leadin
     character class), everything between the first and the last character outside
     that class.
     """
-    parts = pieces.withColumn("_len", F.length("piece")).where(F.col("_len") > 0)
+    parts = pieces.withColumn("_len", F.length("piece"))
     if "exclude" not in parts.columns:
         parts = parts.withColumn("exclude", F.lit(False))
     in_block = Window.partitionBy(key, "_block").orderBy("page_no", "tie") \

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from forja.functions import text as T
 from forja.operators import audio, chunks, pages
 from forja.operators import pages as pages_op
-from forja.session import work_path
+from forja.session import checkpoint_root, work_path
 from forja.tables import read_table
 
 WATERMARK_MARKER = "Licenciado para"
@@ -100,15 +100,21 @@ def full_chunks(paginas: DataFrame, marker: str = WATERMARK_MARKER, width: int =
     chunks are cut from the pages' pieces without building the document text.
     Documents with a page ending in such a label are cleaned whole instead.
     """
-    pages = chunks.with_blocks(paginas.select("doc_id", "page_no", "text")).where(F.col("text").isNotNull())
+    pages = paginas.select("doc_id", "page_no", "text").where(F.col("text").isNotNull())
     split_label = T.strip_emails(F.col("text")).rlike(f"IP:{T.WS}*\\z")
-    cleaned = pages.select("doc_id", "page_no", "_block", F.col("text").alias("tie"),
-                           T.clean_for_speech(F.col("text"), marker).alias("_c"), split_label.alias("exclude"))
-    pieces = cleaned.where((F.col("_c") != "") | F.col("exclude")) \
-        .withColumn("piece", F.concat(F.lit(" "), F.col("_c")))
-    by_page = chunks.chunk_pieces(pieces, width, skip_leading=1)
+    cleaned_text = T.clean_for_speech(F.col("text"), marker)
+    # The cleaned pieces feed the block totals, the cut and the fallback. They are
+    # checkpointed (to the session's checkpoint folder) so that the regular
+    # expressions run once per page; the checkpoint keeps the clustering by
+    # (document, block), so no later step shuffles them again.
+    checkpoint_root(paginas.sparkSession)
+    cleaned = chunks.with_blocks(pages).select(
+        "doc_id", "page_no", "_block", F.col("text").alias("tie"), split_label.alias("exclude"),
+        F.when(cleaned_text != "", F.concat(F.lit(" "), cleaned_text)).otherwise(F.lit("")).alias("piece"),
+    ).checkpoint(eager=True)
+    by_page = chunks.chunk_pieces(cleaned, width, skip_leading=1)
     whole_docs = cleaned.where("exclude").select("doc_id").distinct()
-    whole = pages.join(whole_docs, "doc_id", "left_semi").drop("_block")
+    whole = cleaned.join(whole_docs, "doc_id", "left_semi").select("doc_id", "page_no", F.col("tie").alias("text"))
     by_doc = chunks.chunk_text(clean_document_texts(pages_op.assemble_pages_keep_empty(whole), marker), width)
     return by_page.unionByName(by_doc)
 
