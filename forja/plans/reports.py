@@ -61,9 +61,16 @@ def rating_report(ratings: DataFrame, holders: DataFrame) -> DataFrame:
 
 
 def tax_id_rating_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Ratings joined to account holders on the tax id, ordered by document."""
-    return rating_report(read_table(spark, tables_dir, "classificacoes"),
-                         read_table(spark, tables_dir, "correntistas")).orderBy("documento")
+    """Ratings joined to account holders on the tax id, ordered by document.
+
+    Rows of one document are further ordered by the other columns. The global sort
+    range-partitions its input on the sort key, and equal keys cannot be split across
+    partitions; with the extra columns a tax id holding a large share of the rows is
+    spread over several tasks.
+    """
+    report = rating_report(read_table(spark, tables_dir, "classificacoes"),
+                           read_table(spark, tables_dir, "correntistas"))
+    return report.orderBy("documento", "nome", "tipo_pessoa", "segmento", "classificacao")
 
 
 def preview(df: DataFrame, n: int = 20) -> DataFrame:
