@@ -1,9 +1,9 @@
 """Joining audio segments (PCM WAV files) into one WAV file per document.
 
 Only the RIFF header is read in Python, by a vectorised (Arrow-batched) pandas UDF
-that returns offsets and format fields. The sample bytes never enter Python: they are
-cut with ``substring``, ordered and concatenated by Spark, and the new header is
-assembled from binary expressions.
+that receives each file's first bytes and its length and returns offsets and format
+fields. The sample bytes never enter Python: they are cut with ``substring``, ordered
+and concatenated by Spark, and the new header is assembled from binary expressions.
 """
 
 from __future__ import annotations
@@ -25,15 +25,24 @@ HEADER_SCHEMA = StructType([StructField("readable", BooleanType())] + [
     for name in ("channels", "sample_width", "frame_rate", "data_offset", "data_length")])
 
 
-def parse_wav_header(blob: bytes | None) -> dict:
+# Bytes of each file handed to the header parser: enough for the RIFF header, the
+# format chunk and any metadata chunks that precede the data chunk.
+HEADER_PREFIX = 65536
+
+
+def parse_wav_header(blob: bytes | None, total_length: int | None = None) -> dict:
     """Locate the format and data chunks of a RIFF/WAVE file.
 
-    A file is readable when it is PCM (format tag 1), names a positive channel count,
-    sample width and rate, and holds its whole data chunk.
+    ``blob`` may be only the first bytes of the file when ``total_length`` gives the
+    full size. A file is readable when it is PCM (format tag 1), names a positive
+    channel count, sample width and rate, and holds its whole data chunk.
     """
     bad = {"readable": False, "channels": None, "sample_width": None, "frame_rate": None,
            "data_offset": None, "data_length": None}
-    if blob is None or len(blob) < 12 or blob[0:4] != b"RIFF" or blob[8:12] != b"WAVE":
+    if blob is None:
+        return bad
+    size_total = len(blob) if total_length is None else total_length
+    if len(blob) < 12 or blob[0:4] != b"RIFF" or blob[8:12] != b"WAVE":
         return bad
     pos, fmt = 12, None
     while pos + 8 <= len(blob):
@@ -46,7 +55,7 @@ def parse_wav_header(blob: bytes | None) -> dict:
             tag, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", blob, body)
             fmt = (tag, channels, rate, bits)
         elif chunk_id == b"data":
-            if fmt is None or body + size > len(blob):
+            if fmt is None or body + size > size_total:
                 return bad
             tag, channels, rate, bits = fmt
             width = (bits + 7) // 8
@@ -59,8 +68,10 @@ def parse_wav_header(blob: bytes | None) -> dict:
 
 
 @F.pandas_udf(HEADER_SCHEMA)
-def wav_header(blobs: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([parse_wav_header(None if b is None else bytes(b)) for b in blobs])
+def wav_header(prefixes: pd.Series, lengths: pd.Series) -> pd.DataFrame:
+    """Header fields from each file's first bytes and its full length."""
+    return pd.DataFrame([parse_wav_header(None if b is None else bytes(b), None if n is None or pd.isna(n) else int(n))
+                         for b, n in zip(prefixes, lengths)])
 
 
 def _le(value: Column, n_bytes: int) -> Column:
@@ -84,7 +95,8 @@ def wav_file(channels: Column, sample_width: Column, frame_rate: Column, data: C
 def inspect_segments(segments: DataFrame) -> DataFrame:
     """Distinct segments with their header fields and sample bytes."""
     return (segments.select("doc_id", "chunk_no", "audio").distinct()
-            .withColumn("h", wav_header(F.col("audio")))
+            .withColumn("h", wav_header(F.substring(F.col("audio"), 1, HEADER_PREFIX),
+                                        F.octet_length(F.col("audio")).cast("long")))
             .withColumn("readable", F.coalesce(F.col("h.readable"), F.lit(False)))
             .withColumn("samples", F.when(F.col("readable"), F.substring(
                 F.col("audio"), F.col("h.data_offset") + 1, F.col("h.data_length")))))

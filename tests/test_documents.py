@@ -235,3 +235,21 @@ def test_piecewise_chunks_match_whole_documents(spark, seed, width):
     docs = {d: t.replace("\n", " ").strip() for d, t in py_skip_empty(dicts).items()}
     want = [(d, k, c) for d, t in docs.items() for k, c in enumerate(py_chunks(t, width))]
     assert same_multiset(light, want), diff(light, want)
+
+
+def _with_metadata_chunk(wav: bytes, payload: bytes) -> bytes:
+    """Insert a metadata chunk (odd length, so padded) between the format and data
+    chunks of a canonical WAV file made up for the test."""
+    meta = b"LIST" + len(payload).to_bytes(4, "little") + payload + (b"\0" if len(payload) % 2 else b"")
+    body = wav[12:36] + meta + wav[36:]
+    return b"RIFF" + (4 + len(body)).to_bytes(4, "little") + b"WAVE" + body
+
+
+def test_audio_with_metadata_chunks(spark):
+    rng = random.Random(11)
+    seg = lambda n: bytes(rng.randrange(256) for _ in range(2 * n))
+    a = _with_metadata_chunk(make_wav(seg(25)), b"INFOabc")
+    b = _with_metadata_chunk(make_wav(seg(15)), b"x" * 101)
+    truncated = _with_metadata_chunk(make_wav(seg(15)), b"y" * 9)[:-3]
+    got, want = _check_audio(spark, [(9, 0, a), (9, 1, b), (9, 2, truncated)])
+    assert got == want and got[9][5] == 2 and got[9][6] == 1
