@@ -53,6 +53,7 @@ JOBS = {
     "validate_users_required_rules": users.validate_users_required_rules,
     "validate_users_first_error": users.validate_users_first_error,
     "load_valid_users": users.load_valid_users,
+    "quarantined_users": users.quarantined_users,
     "parquet_round_trip": files.parquet_round_trip_job,
     "write_with_format_options": files.write_with_format_options,
     "positions_by_day_partition": files.positions_by_day_partition,

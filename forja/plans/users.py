@@ -153,3 +153,11 @@ def load_valid_users(spark: SparkSession, tables_dir: str, target: str | None =
     root = target or work_path(spark, "users")
     records = read_table(spark, tables_dir, "registros_usuarios")
     return load_users(spark, records, f"{root}/valid", f"{root}/quarantine")
+
+
+def quarantined_users(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """The quarantine side of ``load_valid_users``: records that fail the required rule
+    set, with their payload and errors."""
+    root = target or work_path(spark, "users")
+    load_users(spark, read_table(spark, tables_dir, "registros_usuarios"), f"{root}/valid", f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine")
