@@ -19,6 +19,7 @@ JOBS = {
     "contracts_with_public_entity": contracts.contracts_with_public_entity,
     "contract_dataset": contracts.contract_dataset,
     "upsert_contract_snapshots": contracts.upsert_contract_snapshots,
+    "contract_snapshot_history": contracts.contract_snapshot_history,
     "registro1_records": delivery.registro1_records,
     "snp_notifications": delivery.snp_notifications,
     "collapse_spaces": documents.collapse_spaces,

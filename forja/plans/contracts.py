@@ -15,7 +15,7 @@ per-person side only when the measured size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forja.operators import snapshots
@@ -232,3 +232,31 @@ def upsert_contract_snapshots(spark: SparkSession, tables_dir: str, target: str
     current = snapshots.merge_contract_snapshot(None, read_table(spark, tables_dir, "contratos"))
     current.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def snapshot_changes(contratos: DataFrame) -> DataFrame:
+    """Per contract, the snapshot days on which its amount or signing date differs from
+    its previous snapshot (the first snapshot is not a change).
+
+    Each (contract, day) is first reduced to one row with the same tie rule as the
+    current table; the window then runs over one row per day of one contract.
+    """
+    daily = snapshots.latest_by_key(contratos, [KEY, "anomesdia"], ["valor_contratacao", "data_contratacao"])
+    order = Window.partitionBy(KEY).orderBy("anomesdia")
+    previous = daily.withColumns({
+        "_prev_day": F.lag("anomesdia").over(order),
+        "valor_anterior": F.lag("valor_contratacao").over(order),
+        "data_anterior": F.lag("data_contratacao").over(order)})
+    changed = previous.where(F.col("_prev_day").isNotNull() & (
+        ~F.col("valor_contratacao").eqNullSafe(F.col("valor_anterior"))
+        | ~F.col("data_contratacao").eqNullSafe(F.col("data_anterior"))))
+    return changed.select(
+        _contract_text(), "anomesdia",
+        amount_text(F.col("valor_anterior")).alias("valor_anterior"),
+        amount_text(F.col("valor_contratacao")).alias("valor"),
+        "data_anterior", F.col("data_contratacao").alias("data"))
+
+
+def contract_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshot days on which a contract's amount or signing date changed."""
+    return snapshot_changes(read_table(spark, tables_dir, "contratos"))

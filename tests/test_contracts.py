@@ -297,3 +297,24 @@ def test_hot_person_join_is_split(spark):
                 spark.conf.unset(k)
             else:
                 spark.conf.set(k, v)
+
+
+def test_contract_snapshot_history(spark, tables_dir):
+    got = rows(contracts.contract_snapshot_history(spark, tables_dir))
+    best = {}
+    for r in read_pylist(tables_dir, "contratos"):
+        k = (r["numero_contrato_servico"], r["anomesdia"])
+        key = (nl(r["valor_contratacao"], 0.0), nl(r["data_contratacao"], ""))
+        if k not in best or key > best[k][0]:
+            best[k] = (key, r)
+    by_contract = defaultdict(list)
+    for (n, day), (_, r) in best.items():
+        by_contract[n].append((day, r["valor_contratacao"], r["data_contratacao"]))
+    want = []
+    for n, days in by_contract.items():
+        days.sort()
+        for (_, v0, d0), (day, v1, d1) in zip(days, days[1:]):
+            if v0 != v1 or d0 != d1:
+                want.append((str(n), day, py_amount(v0), py_amount(v1), d0, d1))
+    assert same_multiset(got, want), diff(got, want)
+    assert want

@@ -13,6 +13,7 @@ def test_high_value_orders_matches_sql(spark, tables_dir):
 
 
 def test_high_value_orders_threshold_is_strict(spark):
+    # Orders and customers made up for the test.
     orders = spark.createDataFrame(
         [(1, 10, "O", 300000.0), (2, 10, "F", 300000.01), (3, None, "O", 900000.0), (4, 99, "O", 500000.0)],
         "o_orderkey bigint, o_custkey bigint, o_orderstatus string, o_totalprice double")
@@ -37,6 +38,7 @@ def test_tax_id_rating_matches_sql(spark, tables_dir):
 
 
 def test_tax_ids_match_exactly_and_multiply(spark):
+    # Tax ids and names made up for the test.
     ratings = spark.createDataFrame(
         [("12.345.678/0001-90", "Varejo", "A"), ("12.345.678/0001-90", None, "b"),
          ("12345678000190", "Saúde", "C"), (None, "X", "D")],

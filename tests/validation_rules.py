@@ -1,7 +1,7 @@
 """Plain-Python statements of the record validation rules, one record at a time.
 
-They are deliberately naive (``json.loads`` and loops) and serve as the reference
-the Spark rule sets are compared with.
+They are deliberately naive (``json.loads`` and loops); the Spark rule sets must
+give the same results.
 """
 
 from __future__ import annotations
