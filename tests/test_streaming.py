@@ -74,3 +74,24 @@ def test_prepare_chunks_stream_matches_batch(spark, tables_dir, scratch):
     got = rows(pages_stream.read_current_chunks(spark, root))
     want = rows(documents.full_chunks(raw))
     assert same_multiset(got, want), diff(got, want)
+
+
+def test_resends_within_and_across_batches(spark, scratch):
+    # Records made up for the test: record 1 and its resend in one batch, record 1
+    # resent again and record 2 in the next batch.
+    from datetime import datetime
+    payload = '{"nome": "Ana", "email": "ana@ex.com", "idade": 30}'
+    schema = "record_id long, recebido_em timestamp_ntz, origem string, payload string"
+    first = spark.createDataFrame([(1, datetime(2026, 1, 1, 9), "app", payload),
+                                   (1, datetime(2026, 1, 1, 5), "portal", payload)], schema)
+    second = spark.createDataFrame([(1, datetime(2026, 1, 2), "lote", payload),
+                                    (2, datetime(2026, 1, 2), "app", '{"nome": "x"}')], schema)
+    source, sinks, ckpt = f"{scratch}/src", f"{scratch}/sinks", f"{scratch}/ckpt"
+    first.coalesce(1).write.parquet(f"{source}/a")
+    users_stream.run_validate_users(spark, f"{source}/*", sinks, ckpt)
+    second.coalesce(1).write.parquet(f"{source}/b")
+    users_stream.run_validate_users(spark, f"{source}/*", sinks, ckpt)
+    users_stream.run_validate_users(spark, f"{source}/*", sinks, ckpt)
+    valid = rows(users_stream.read_valid(spark, sinks))
+    assert valid == [(1, datetime(2026, 1, 1, 5), "portal", "Ana", "ana@ex.com", 30)]
+    assert [r[0] for r in users_stream.read_quarantine(spark, sinks).collect()] == [2]
