@@ -8,7 +8,9 @@ result never depends on input order or partitioning.
 The pages are hash-partitioned by doc_id once. The de-duplication and the per
 document aggregation both reuse that partitioning, so all page text crosses the
 network a single time. Each document's text is built inside one task: the output is
-one value per document, so a document must fit in a task's memory.
+one value per document, so a document must fit in a task's memory. Jobs that only
+need fixed-width chunks of documents use ``forja.operators.chunks.chunk_pieces``,
+which never builds a document's text.
 """
 
 from __future__ import annotations
