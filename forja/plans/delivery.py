@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from forja.plans.contracts import contract_dataset_frame
 
 # First-record layout: (field, width). Numbers are right-aligned and zero-filled,
-# text is left-aligned and space-filled; amounts are in cents.
+# text is left-aligned and space-filled; amounts are in cents. A value that does not
+# fit its field fails the job rather than being cut.
 REGISTRO1_LAYOUT = (
     ("tipo_registro", 1),
     ("numero_contrato", 20),
@@ -35,15 +36,23 @@ REGISTRO1_LAYOUT = (
 REGISTRO1_WIDTH = sum(width for _, width in REGISTRO1_LAYOUT)
 
 
-def _digits(text: Column, width: int) -> Column:
+def _fit(text: Column, width: int, fill: str, left: bool, field: str) -> Column:
+    """Pad ``text`` to ``width``; a value longer than its field fails the job instead
+    of being cut."""
+    padded = F.lpad(text, width, fill) if left else F.rpad(text, width, fill)
+    message = F.concat(F.lit(f"value does not fit the {width}-character field {field}: "), text)
+    return F.when(F.length(text) <= width, padded).otherwise(F.raise_error(message).cast("string"))
+
+
+def _digits(text: Column, width: int, field: str) -> Column:
     """Only the digits of ``text``, zero-filled to ``width`` (zeros when NULL)."""
-    return F.lpad(F.coalesce(F.regexp_replace(text, "[^0-9]", ""), F.lit("")), width, "0")
+    return _fit(F.coalesce(F.regexp_replace(text, "[^0-9]", ""), F.lit("")), width, "0", True, field)
 
 
-def _cents(amount: Column, width: int) -> Column:
-    """A non-negative amount in cents, zero-filled; negative amounts keep a leading '-'."""
+def _cents(amount: Column, width: int, field: str) -> Column:
+    """An amount in cents, zero-filled; a negative amount starts with '-'."""
     cents = F.round(F.coalesce(amount, F.lit(0.0)) * 100).cast("bigint")
-    body = F.lpad(F.abs(cents).cast("string"), width - 1, "0")
+    body = _fit(F.abs(cents).cast("string"), width - 1, "0", True, field)
     return F.concat(F.when(cents < 0, F.lit("-")).otherwise(F.lit("0")), body)
 
 
@@ -53,12 +62,12 @@ def _yyyymmdd(text: Column) -> Column:
     return F.coalesce(F.date_format(day, "yyyyMMdd"), F.lit("00000000"))
 
 
-def _text(value: Column, width: int) -> Column:
-    return F.rpad(F.coalesce(F.rtrim(value), F.lit("")), width, " ")
+def _text(value: Column, width: int, field: str) -> Column:
+    return _fit(F.coalesce(F.rtrim(value), F.lit("")), width, " ", False, field)
 
 
-def _count(items: Column, width: int) -> Column:
-    return F.lpad(F.least(F.size(items), F.lit(10 ** width - 1)).cast("string"), width, "0")
+def _count(items: Column, width: int, field: str) -> Column:
+    return _fit(F.size(items).cast("string"), width, "0", True, field)
 
 
 def format_registro1(dataset: DataFrame) -> DataFrame:
@@ -68,17 +77,17 @@ def format_registro1(dataset: DataFrame) -> DataFrame:
 
     fields = [
         F.lit("1"),
-        _digits(F.col("numero_contrato"), 20),
+        _digits(F.col("numero_contrato"), 20, "numero_contrato"),
         _yyyymmdd(F.col("data_posicao")),
         _yyyymmdd(F.col("data")),
-        _cents(F.col("valor").cast("double"), 17),
-        _cents(F.col("valor_saldo_devedor"), 17),
-        _cents(F.col("valor_atraso"), 17),
-        _text(F.col("codigo_ipoc"), 24),
-        _count(F.col("tomadores"), 3),
-        _count(F.col("garantidores"), 3),
-        _digits(first_doc(F.col("tomadores")), 14),
-        _digits(first_doc(F.col("garantidores")), 14),
+        _cents(F.col("valor").cast("double"), 17, "valor_contratacao"),
+        _cents(F.col("valor_saldo_devedor"), 17, "saldo_devedor"),
+        _cents(F.col("valor_atraso"), 17, "valor_atraso"),
+        _text(F.col("codigo_ipoc"), 24, "codigo_ipoc"),
+        _count(F.col("tomadores"), 3, "qtd_tomadores"),
+        _count(F.col("garantidores"), 3, "qtd_garantidores"),
+        _digits(first_doc(F.col("tomadores")), 14, "doc_tomador"),
+        _digits(first_doc(F.col("garantidores")), 14, "doc_garantidor"),
     ]
     return dataset.select("numero_contrato", "data_posicao", F.concat(*fields).alias("registro"))
 

@@ -47,3 +47,16 @@ def test_notifications_one_per_contract(spark, tables_dir):
             assert m["posicao_mais_recente"]["data"] == latest[numero]
         else:
             assert m["posicao_mais_recente"] is None
+
+
+def test_registro1_refuses_values_that_do_not_fit(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    party = "struct<id_pessoa:string,cnpj:string,municipio:string,uf:string>"
+    # A made-up dataset row whose code is longer than its 24-character field.
+    row = spark.createDataFrame(
+        [("1", "10.0", "2026-01-01", "2026-01-02", 1.0, 0.0, "X" * 25, [], [])],
+        f"numero_contrato string, valor string, data string, data_posicao string, valor_saldo_devedor double, "
+        f"valor_atraso double, codigo_ipoc string, tomadores array<{party}>, garantidores array<{party}>")
+    with pytest.raises(PySparkException):
+        delivery.format_registro1(row).collect()
