@@ -20,7 +20,7 @@ from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 # Ship this module's UDFs by value, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-HEADER_SCHEMA = StructType([StructField("readable", BooleanType())] + [
+HEADER_SCHEMA = StructType([StructField("readable", BooleanType()), StructField("needs_more", BooleanType())] + [
     StructField(name, IntegerType())
     for name in ("channels", "sample_width", "frame_rate", "data_offset", "data_length")])
 
@@ -34,11 +34,13 @@ def parse_wav_header(blob: bytes | None, total_length: int | None = None) -> dic
     """Locate the format and data chunks of a RIFF/WAVE file.
 
     ``blob`` may be only the first bytes of the file when ``total_length`` gives the
-    full size. A file is readable when it is PCM (format tag 1), names a positive
-    channel count, sample width and rate, and holds its whole data chunk.
+    full size; ``needs_more`` is then true when the headers run past those bytes and
+    the file must be parsed whole. A file is readable when it is PCM (format tag 1),
+    names a positive channel count, sample width and rate, and holds its whole data
+    chunk.
     """
-    bad = {"readable": False, "channels": None, "sample_width": None, "frame_rate": None,
-           "data_offset": None, "data_length": None}
+    bad = {"readable": False, "needs_more": False, "channels": None, "sample_width": None,
+           "frame_rate": None, "data_offset": None, "data_length": None}
     if blob is None:
         return bad
     size_total = len(blob) if total_length is None else total_length
@@ -51,7 +53,7 @@ def parse_wav_header(blob: bytes | None, total_length: int | None = None) -> dic
         body = pos + 8
         if chunk_id == b"fmt ":
             if size < 16 or body + 16 > len(blob):
-                return bad
+                return dict(bad, needs_more=len(blob) < size_total and body + 16 <= size_total)
             tag, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", blob, body)
             fmt = (tag, channels, rate, bits)
         elif chunk_id == b"data":
@@ -61,9 +63,11 @@ def parse_wav_header(blob: bytes | None, total_length: int | None = None) -> dic
             width = (bits + 7) // 8
             if tag != 1 or channels < 1 or rate < 1 or width < 1:
                 return bad
-            return {"readable": True, "channels": channels, "sample_width": width,
+            return {"readable": True, "needs_more": False, "channels": channels, "sample_width": width,
                     "frame_rate": rate, "data_offset": body, "data_length": size}
         pos = body + size + (size & 1)
+    if len(blob) < size_total and pos + 8 > len(blob):
+        return dict(bad, needs_more=True)
     return bad
 
 
@@ -93,10 +97,16 @@ def wav_file(channels: Column, sample_width: Column, frame_rate: Column, data: C
 
 
 def inspect_segments(segments: DataFrame) -> DataFrame:
-    """Distinct segments with their header fields and sample bytes."""
-    return (segments.select("doc_id", "chunk_no", "audio").distinct()
-            .withColumn("h", wav_header(F.substring(F.col("audio"), 1, HEADER_PREFIX),
-                                        F.octet_length(F.col("audio")).cast("long")))
+    """Distinct segments with their header fields and sample bytes.
+
+    Headers are parsed from each file's first ``HEADER_PREFIX`` bytes; the rare files
+    whose headers run past them are parsed again from all of their bytes.
+    """
+    length = F.octet_length(F.col("audio")).cast("long")
+    distinct = segments.select("doc_id", "chunk_no", "audio").distinct()
+    first = distinct.withColumn("h", wav_header(F.substring(F.col("audio"), 1, HEADER_PREFIX), length))
+    again = first.where("h.needs_more").withColumn("h", wav_header(F.col("audio"), length))
+    return (first.where(~F.col("h.needs_more")).unionByName(again)
             .withColumn("readable", F.coalesce(F.col("h.readable"), F.lit(False)))
             .withColumn("samples", F.when(F.col("readable"), F.substring(
                 F.col("audio"), F.col("h.data_offset") + 1, F.col("h.data_length")))))

@@ -253,3 +253,12 @@ def test_audio_with_metadata_chunks(spark):
     truncated = _with_metadata_chunk(make_wav(seg(15)), b"y" * 9)[:-3]
     got, want = _check_audio(spark, [(9, 0, a), (9, 1, b), (9, 2, truncated)])
     assert got == want and got[9][5] == 2 and got[9][6] == 1
+
+
+def test_audio_header_beyond_prefix(spark):
+    rng = random.Random(5)
+    seg = lambda n: bytes(rng.randrange(256) for _ in range(2 * n))
+    big_meta = _with_metadata_chunk(make_wav(seg(30)), b"m" * (audio.HEADER_PREFIX + 17))
+    small = make_wav(seg(10))
+    got, want = _check_audio(spark, [(4, 0, big_meta), (4, 1, small)])
+    assert got == want and got[4][5] == 2
