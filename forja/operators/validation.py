@@ -86,7 +86,25 @@ def prepare(records: DataFrame, payload: str = "payload") -> DataFrame:
     with_fields = parsed.withColumns(fields)
     kinds = {f"_k_{k}": J.kind(F.col(f"_f_{k}")) for k in FIELDS}
     kinds["_addrs"] = J.elements(F.col("_f_enderecos"))
-    return with_fields.withColumns(kinds)
+    with_kinds = with_fields.withColumns(kinds)
+    return with_kinds.withColumn("_afacts", F.transform(F.col("_addrs"), _address_facts))
+
+
+def _address_facts(x: Column, i: Column) -> Column:
+    """What the rules need to know about one address element, computed once: its
+    index, its JSON type, the JSON types of rua and numero, and numero as a double.
+
+    Expressions inside ``transform`` are evaluated without common-subexpression
+    elimination, so the rules read these fields instead of re-deriving types.
+    """
+    numero = J.field(x, "numero")
+    return F.struct(i.alias("i"), J.kind(x).alias("k"), J.kind(J.field(x, "rua")).alias("rk"),
+                    J.kind(numero).alias("nk"), F.try_variant_get(numero, "$", "double").alias("nd"))
+
+
+def _integral(kind: Column, value: Column) -> Column:
+    """An integer, or a number without fractional part (from a kind and a double)."""
+    return (kind == J.INTEGER) | ((kind == J.NUMBER) & value.isNotNull() & ~F.isnan(value) & ((value % 1) == 0))
 
 
 def _f(name: str) -> Column:
@@ -147,12 +165,13 @@ def missing_fields(records: DataFrame) -> DataFrame:
     df = prepare(records)
     top = [F.when(_k(k) == J.ABSENT, F.lit(k)) for k in FIELDS]
 
-    def per_address(x, i):
-        checks = [F.when(J.field(x, k).isNull(), _addr_path(i, "." + k)) for k in ADDRESS_FIELDS]
-        return F.when(J.kind(x) == J.OBJECT, _errors(checks, "string")) \
+    def per_address(a):
+        checks = [F.when(a["rk"] == J.ABSENT, _addr_path(a["i"], ".rua")),
+                  F.when(a["nk"] == J.ABSENT, _addr_path(a["i"], ".numero"))]
+        return F.when(a["k"] == J.OBJECT, _errors(checks, "string")) \
             .otherwise(F.array().cast("array<string>"))
 
-    nested = _flat(F.transform(F.col("_addrs"), per_address), "string")
+    nested = _flat(F.transform(F.col("_afacts"), per_address), "string")
     missing = F.when(F.col("_parsed"), F.array_sort(F.concat(_errors(top, "string"), nested)))
     return _cleanup(df.withColumns({"parsed": F.col("_parsed"), "missing": missing}))
 
@@ -166,14 +185,12 @@ def _strict_type_paths() -> Column:
         F.when(~_k("enderecos").isin(J.ABSENT, J.ARRAY), F.lit("enderecos")),
     ]
 
-    def per_address(x, i):
-        k = J.kind(x)
-        rua, numero = J.kind(J.field(x, "rua")), J.kind(J.field(x, "numero"))
-        inner = _errors([F.when(~rua.isin(J.ABSENT, J.STRING), _addr_path(i, ".rua")),
-                         F.when(~numero.isin(J.ABSENT, J.INTEGER), _addr_path(i, ".numero"))], "string")
-        return F.when(k == J.OBJECT, inner).otherwise(F.array(_addr_path(i)))
+    def per_address(a):
+        inner = _errors([F.when(~a["rk"].isin(J.ABSENT, J.STRING), _addr_path(a["i"], ".rua")),
+                         F.when(~a["nk"].isin(J.ABSENT, J.INTEGER), _addr_path(a["i"], ".numero"))], "string")
+        return F.when(a["k"] == J.OBJECT, inner).otherwise(F.array(_addr_path(a["i"])))
 
-    nested = _flat(F.transform(F.col("_addrs"), per_address), "string")
+    nested = _flat(F.transform(F.col("_afacts"), per_address), "string")
     return F.concat(_errors(top, "string"), nested)
 
 
@@ -225,24 +242,20 @@ def _nested_address_errors(with_unknown: bool = False) -> Column:
     """(path, rule) errors of every address: object type, rua string, numero strict
     integer >= 0; optionally undeclared keys as 'unknown'."""
 
-    def per_address(x, i):
-        k = J.kind(x)
-        rua, numero = J.field(x, "rua"), J.field(x, "numero")
-        rk, nk = J.kind(rua), J.kind(numero)
+    def per_address(a):
         checks = [
-            F.when(~rk.isin(J.ABSENT, J.STRING), _err(_addr_path(i, ".rua"), "type")),
-            F.when(~nk.isin(J.ABSENT, J.INTEGER), _err(_addr_path(i, ".numero"), "type")),
-            F.when((nk == J.INTEGER) & (F.try_variant_get(numero, "$", "bigint") < 0),
-                   _err(_addr_path(i, ".numero"), "minimum")),
+            F.when(~a["rk"].isin(J.ABSENT, J.STRING), _err(_addr_path(a["i"], ".rua"), "type")),
+            F.when(~a["nk"].isin(J.ABSENT, J.INTEGER), _err(_addr_path(a["i"], ".numero"), "type")),
+            F.when((a["nk"] == J.INTEGER) & (a["nd"] < 0), _err(_addr_path(a["i"], ".numero"), "minimum")),
         ]
-        inner = _errors(checks, PATH_RULE)
-        if with_unknown:
-            extra = F.array_except(J.object_keys(x), F.array(*[F.lit(a) for a in ADDRESS_FIELDS]))
-            unknown = F.transform(extra, lambda key: _err(F.concat(_addr_path(i, "."), key), "unknown"))
-            inner = F.concat(inner, unknown)
-        return F.when(k == J.OBJECT, inner).otherwise(F.array(_err(_addr_path(i), "type")))
+        return F.when(a["k"] == J.OBJECT, _errors(checks, PATH_RULE)) \
+            .otherwise(F.array(_err(_addr_path(a["i"]), "type")))
 
-    return _flat(F.transform(F.col("_addrs"), per_address), PATH_RULE)
+    errors = _flat(F.transform(F.col("_afacts"), per_address), PATH_RULE)
+    if with_unknown:
+        _, nested_unknown = _unknown_paths()
+        errors = F.concat(errors, F.transform(nested_unknown, lambda p: _err(p, "unknown")))
+    return errors
 
 
 def nested_address_errors(records: DataFrame) -> DataFrame:
@@ -399,17 +412,16 @@ def first_error(records: DataFrame) -> DataFrame:
         F.when(_k("enderecos") != J.ARRAY, _err("enderecos", "type")),
     ]
 
-    def per_address(x, i):
-        rua, numero = J.field(x, "rua"), J.field(x, "numero")
+    def per_address(a):
         inner = _errors([
-            F.when(rua.isNull(), _err(_addr_path(i, ".rua"), "required")),
-            F.when(numero.isNull(), _err(_addr_path(i, ".numero"), "required")),
-            F.when(J.kind(rua) != J.STRING, _err(_addr_path(i, ".rua"), "type")),
-            F.when(~integral(numero), _err(_addr_path(i, ".numero"), "type")),
+            F.when(a["rk"] == J.ABSENT, _err(_addr_path(a["i"], ".rua"), "required")),
+            F.when(a["nk"] == J.ABSENT, _err(_addr_path(a["i"], ".numero"), "required")),
+            F.when(a["rk"] != J.STRING, _err(_addr_path(a["i"], ".rua"), "type")),
+            F.when(~_integral(a["nk"], a["nd"]), _err(_addr_path(a["i"], ".numero"), "type")),
         ], PATH_RULE)
-        return F.when(J.kind(x) == J.OBJECT, inner).otherwise(F.array(_err(_addr_path(i), "type")))
+        return F.when(a["k"] == J.OBJECT, inner).otherwise(F.array(_err(_addr_path(a["i"]), "type")))
 
-    nested = _flat(F.transform(F.col("_addrs"), per_address), PATH_RULE)
+    nested = _flat(F.transform(F.col("_afacts"), per_address), PATH_RULE)
     first = F.try_element_at(F.concat(_errors(ordered, PATH_RULE), nested), F.lit(1))
     error = F.when(F.col("_parsed"), first).otherwise(_err("", "parse"))
     return _cleanup(df.withColumns({"valid": error.isNull(), "error": error}))
