@@ -31,6 +31,41 @@ BORROWER, GUARANTOR = "tomador", "garantidor"
 
 KEY = "numero_contrato_servico"
 
+# Public-entity participants in DuckDB SQL over the raw tables: current participants
+# (distinct person and role of each contract's latest snapshot), current tax id
+# (latest snapshot day, smallest non-NULL number), persons with exactly one distinct
+# registry row in sectors 1000, 2000 or 2001.
+PUBLIC_ENTITIES_SQL = """
+WITH latest AS (
+    SELECT numero_contrato_servico, max(anomesdia) AS anomesdia FROM participantes GROUP BY 1),
+current_participants AS (
+    SELECT DISTINCT p.numero_contrato_servico, p.identificador_pessoa, p.tipo_participante
+    FROM participantes p JOIN latest l USING (numero_contrato_servico, anomesdia)),
+latest_ids AS (
+    SELECT cod_ident_pess, max(CAST(ano_mes_dia AS BIGINT)) AS dia FROM identificacao_pessoas GROUP BY 1),
+tax_ids AS (
+    SELECT i.cod_ident_pess AS id_pessoa, min(i.num_doc) AS cnpj
+    FROM identificacao_pessoas i JOIN latest_ids l
+      ON i.cod_ident_pess = l.cod_ident_pess AND CAST(i.ano_mes_dia AS BIGINT) = l.dia
+    GROUP BY 1),
+registry AS (
+    SELECT identificacao_pessoa AS id_pessoa, min(setor_empresa) AS setor_empresa
+    FROM (SELECT DISTINCT * FROM dados_cadastrais) GROUP BY 1 HAVING count(*) = 1)
+SELECT CAST(c.numero_contrato_servico AS VARCHAR) AS numero_contrato, c.identificador_pessoa AS id_pessoa,
+       CAST(c.tipo_participante AS INTEGER) AS tipo, t.cnpj, CAST(r.setor_empresa AS VARCHAR) AS setor_empresa
+FROM current_participants c
+JOIN tax_ids t ON t.id_pessoa = c.identificador_pessoa
+JOIN registry r ON r.id_pessoa = c.identificador_pessoa
+WHERE r.setor_empresa IN (1000, 2000, 2001)
+"""
+
+# Public-entity participants with role 1 as 'tomador' and role 2 as 'garantidor'.
+PARTIES_BY_ROLE_SQL = f"""
+SELECT numero_contrato, id_pessoa, CASE tipo WHEN 1 THEN 'tomador' ELSE 'garantidor' END AS papel,
+       cnpj, setor_empresa
+FROM ({PUBLIC_ENTITIES_SQL}) WHERE tipo IN (1, 2)
+"""
+
 
 def _contract_text(column: str = KEY) -> Column:
     return F.col(column).cast("string").alias("numero_contrato")

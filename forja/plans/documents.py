@@ -18,6 +18,65 @@ WATERMARK_MARKER = "Licenciado para"
 FULL_WIDTH = 3000
 LIGHT_WIDTH = 5000
 
+# DuckDB SQL stating some of the document jobs over the raw tables.
+# White space as a RE2 class: the Unicode White_Space characters plus U+001C-U+001F.
+_RE2_WS = "[\\t-\\r\\x{1c}-\\x{20}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+# Distinct pages of each document, in page order then text order.
+_DISTINCT_PAGES = "(SELECT DISTINCT doc_id, page_no, text FROM paginas)"
+
+# Pages joined with a line feed between neighbours, NULL pages skipped.
+ASSEMBLED_PAGES_KEEP_EMPTY_SQL = f"""
+SELECT doc_id, string_agg(text, chr(10) ORDER BY page_no, text) AS text
+FROM {_DISTINCT_PAGES} WHERE text IS NOT NULL GROUP BY doc_id
+"""
+
+# Non-empty pages, each followed by a line feed; '' when there are none.
+ASSEMBLED_PAGES_SKIP_EMPTY_SQL = f"""
+SELECT doc_id, coalesce(string_agg(CASE WHEN text <> '' THEN text || chr(10) END, '' ORDER BY page_no, text), '')
+       AS text
+FROM {_DISTINCT_PAGES} GROUP BY doc_id
+"""
+
+# Page texts concatenated without separator; '' for documents with only NULL pages.
+ASSEMBLED_PAGES_PLAIN_SQL = f"""
+SELECT doc_id, coalesce(string_agg(text, '' ORDER BY page_no, text), '') AS text
+FROM {_DISTINCT_PAGES} GROUP BY doc_id
+"""
+
+# Pages 3 to 10 concatenated without separator.
+PAGE_RANGE_3_10_SQL = f"""
+SELECT doc_id, coalesce(string_agg(text, '' ORDER BY page_no, text), '') AS text
+FROM {_DISTINCT_PAGES} WHERE page_no BETWEEN 3 AND 10 GROUP BY doc_id
+"""
+
+# 3,000-code-point chunks of every non-empty document text.
+DOCUMENT_CHUNKS_3000_SQL = """
+SELECT doc_id, CAST(k AS INTEGER) AS chunk_no, substring(text, k * 3000 + 1, 3000) AS text
+FROM (SELECT doc_id, text, unnest(range(0, CAST(ceil(length(text) / 3000.0) AS BIGINT))) AS k
+      FROM documents WHERE length(text) > 0)
+"""
+
+# Page text with ASCII white-space runs collapsed to one space.
+COLLAPSED_SPACES_SQL = """
+SELECT doc_id, page_no, regexp_replace(text, '[ \\t\\n\\x0b\\f\\r]+', ' ', 'g') AS text FROM paginas
+"""
+
+# Page text with dot runs reduced to one dot.
+COLLAPSED_DOTS_SQL = """
+SELECT doc_id, page_no, regexp_replace(text, '\\.{2,}', '.', 'g') AS text FROM paginas
+"""
+
+# Page text with white-space runs collapsed and the ends stripped.
+NORMALIZED_WHITE_SPACE_SQL = f"""
+SELECT doc_id, page_no, trim(regexp_replace(text, '{_RE2_WS}+', ' ', 'g'), ' ') AS text FROM paginas
+"""
+
+# Page text with line feeds turned into spaces and the ends stripped.
+FLATTENED_NEWLINES_SQL = f"""
+SELECT doc_id, page_no, regexp_replace(replace(text, chr(10), ' '), '^{_RE2_WS}+|{_RE2_WS}+$', '', 'g') AS text
+FROM paginas
+"""
+
 
 def _per_page(spark: SparkSession, tables_dir: str, fn: Callable[[Column], Column]) -> DataFrame:
     """Apply a text function to every page row (a narrow projection, no shuffle)."""
