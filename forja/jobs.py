@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forja.plans import contracts, delivery, documents, files, reports, users
+from forja.plans import contracts, delivery, documents, entities, files, reports, users
 from forja.streaming import pages, positions
 from forja.streaming import users as users_stream
 
@@ -10,6 +10,10 @@ JOBS = {
     "high_value_orders_report": reports.high_value_orders_report,
     "tax_id_rating_report": reports.tax_id_rating_report,
     "preview_rows": reports.preview_rows,
+    "conform_contracts": entities.conform_contracts,
+    "conform_participants": entities.conform_participants,
+    "conform_identifications": entities.conform_identifications,
+    "conform_registry": entities.conform_registry,
     "public_entities": contracts.public_entities,
     "ambiguous_registry_persons": contracts.ambiguous_registry_persons,
     "parties_by_role": contracts.parties_by_role,

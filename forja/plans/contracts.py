@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from forja.operators import snapshots
 from forja.operators.conform import amount_text, strict_int
+from forja.plans.entities import amount_text_sql
 from forja.session import checkpoint_root, work_path
 from forja.tables import read_table
 
@@ -59,6 +60,38 @@ JOIN registry r ON r.id_pessoa = c.identificador_pessoa
 WHERE r.setor_empresa IN (1000, 2000, 2001)
 """
 
+# Current contracts in DuckDB SQL: per number, the row of the greatest snapshot, then
+# the greatest amount, then the greatest signing date (NULL lowest).
+CURRENT_CONTRACTS_SQL = """
+SELECT numero_contrato_servico, data_contratacao, valor_contratacao, anomesdia FROM contratos
+QUALIFY row_number() OVER (PARTITION BY numero_contrato_servico
+    ORDER BY anomesdia DESC, valor_contratacao DESC NULLS LAST, data_contratacao DESC NULLS LAST) = 1
+"""
+
+# Current positions: per (contract, day), the greatest snapshot, balance, overdue amount.
+_CURRENT_POSITIONS_SQL = """
+SELECT * FROM posicoes_diarias
+QUALIFY row_number() OVER (PARTITION BY numero_contrato_servico, data_posicao
+    ORDER BY anomesdia DESC, valor_saldo_devedor DESC NULLS LAST, valor_atraso DESC NULLS LAST) = 1
+"""
+
+# Current contracts with their current positions (one NULL row when there are none).
+CONTRACT_POSITIONS_SQL = f"""
+SELECT CAST(c.numero_contrato_servico AS VARCHAR) AS numero_contrato, {amount_text_sql("c.valor_contratacao")} AS valor,
+       c.data_contratacao AS data, p.data_posicao, p.valor_saldo_devedor, p.valor_atraso
+FROM ({CURRENT_CONTRACTS_SQL}) c LEFT JOIN ({_CURRENT_POSITIONS_SQL}) p USING (numero_contrato_servico)
+"""
+
+# Current contracts with their latest non-NULL code (ties to the smallest code).
+CONTRACT_CODES_SQL = f"""
+SELECT CAST(c.numero_contrato_servico AS VARCHAR) AS numero_contrato, {amount_text_sql("c.valor_contratacao")} AS valor,
+       c.data_contratacao AS data, k.codigo_ipoc
+FROM ({CURRENT_CONTRACTS_SQL}) c LEFT JOIN (
+    SELECT numero_contrato_servico, codigo_ipoc FROM ipocs WHERE codigo_ipoc IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY numero_contrato_servico ORDER BY anomesdia DESC, codigo_ipoc) = 1
+) k USING (numero_contrato_servico)
+"""
+
 # Public-entity participants with role 1 as 'tomador' and role 2 as 'garantidor'.
 PARTIES_BY_ROLE_SQL = f"""
 SELECT numero_contrato, id_pessoa, CASE tipo WHEN 1 THEN 'tomador' ELSE 'garantidor' END AS papel,
@@ -66,6 +99,14 @@ SELECT numero_contrato, id_pessoa, CASE tipo WHEN 1 THEN 'tomador' ELSE 'garanti
 FROM ({PUBLIC_ENTITIES_SQL}) WHERE tipo IN (1, 2)
 """
 
+# Current contracts with at least one public-entity participant.
+CONTRACTS_WITH_PUBLIC_ENTITY_SQL = f"""
+SELECT CAST(numero_contrato_servico AS VARCHAR) AS numero_contrato, {amount_text_sql("valor_contratacao")} AS valor,
+       data_contratacao AS data
+FROM ({CURRENT_CONTRACTS_SQL})
+WHERE CAST(numero_contrato_servico AS VARCHAR) IN (SELECT numero_contrato FROM ({PUBLIC_ENTITIES_SQL}))
+"""
+
 
 def _contract_text(column: str = KEY) -> Column:
     return F.col(column).cast("string").alias("numero_contrato")
