@@ -32,11 +32,12 @@ BORROWER, GUARANTOR = "tomador", "garantidor"
 
 KEY = "numero_contrato_servico"
 
-# Public-entity participants in DuckDB SQL over the raw tables: current participants
-# (distinct person and role of each contract's latest snapshot), current tax id
-# (latest snapshot day, smallest non-NULL number), persons with exactly one distinct
-# registry row in sectors 1000, 2000 or 2001.
-PUBLIC_ENTITIES_SQL = """
+# Public-entity participant rows in DuckDB SQL over the raw tables: current
+# participants (distinct person and role of each contract's latest snapshot), current
+# tax id (latest snapshot day, smallest non-NULL number), persons with exactly one
+# distinct registry row in sectors 1000, 2000 or 2001, and the city and state of the
+# first address holding purpose 1, else purpose 2.
+PUBLIC_ENTITY_ROWS_SQL = """
 WITH latest AS (
     SELECT numero_contrato_servico, max(anomesdia) AS anomesdia FROM participantes GROUP BY 1),
 current_participants AS (
@@ -50,16 +51,34 @@ tax_ids AS (
       ON i.cod_ident_pess = l.cod_ident_pess AND CAST(i.ano_mes_dia AS BIGINT) = l.dia
     GROUP BY 1),
 registry AS (
-    SELECT identificacao_pessoa AS id_pessoa, min(setor_empresa) AS setor_empresa
+    SELECT identificacao_pessoa AS id_pessoa, min(setor_empresa) AS setor_empresa,
+           coalesce(
+               list_filter(any_value(enderecos), lambda a: a IS NOT NULL AND list_contains(a.proposito, 1))[1],
+               list_filter(any_value(enderecos), lambda a: a IS NOT NULL AND list_contains(a.proposito, 2))[1]
+           ) AS endereco
     FROM (SELECT DISTINCT * FROM dados_cadastrais) GROUP BY 1 HAVING count(*) = 1)
-SELECT CAST(c.numero_contrato_servico AS VARCHAR) AS numero_contrato, c.identificador_pessoa AS id_pessoa,
-       CAST(c.tipo_participante AS INTEGER) AS tipo, t.cnpj, CAST(r.setor_empresa AS VARCHAR) AS setor_empresa
+SELECT c.numero_contrato_servico, c.identificador_pessoa AS id_pessoa,
+       CAST(c.tipo_participante AS INTEGER) AS tipo, t.cnpj, CAST(r.setor_empresa AS VARCHAR) AS setor_empresa,
+       r.endereco.cidade AS municipio, r.endereco.estado AS uf
 FROM current_participants c
 JOIN tax_ids t ON t.id_pessoa = c.identificador_pessoa
 JOIN registry r ON r.id_pessoa = c.identificador_pessoa
 WHERE r.setor_empresa IN (1000, 2000, 2001)
 """
 
+# Public-entity participants with tax id and sector.
+PUBLIC_ENTITIES_SQL = f"""
+SELECT CAST(numero_contrato_servico AS VARCHAR) AS numero_contrato, id_pessoa, tipo, cnpj, setor_empresa
+FROM ({PUBLIC_ENTITY_ROWS_SQL})
+"""
+
+# Public-entity participants with the city and state of their preferred address.
+PRIORITIZED_ENTITIES_SQL = f"""
+SELECT CAST(numero_contrato_servico AS VARCHAR) AS numero_contrato, id_pessoa, tipo AS tipo_participante,
+       municipio, uf
+FROM ({PUBLIC_ENTITY_ROWS_SQL})
+"""
+
 # Current contracts in DuckDB SQL: per number, the row of the greatest snapshot, then
 # the greatest amount, then the greatest signing date (NULL lowest).
 CURRENT_CONTRACTS_SQL = """
@@ -99,6 +118,23 @@ SELECT numero_contrato, id_pessoa, CASE tipo WHEN 1 THEN 'tomador' ELSE 'garanti
 FROM ({PUBLIC_ENTITIES_SQL}) WHERE tipo IN (1, 2)
 """
 
+# The contract dataset: positions and code of each current contract with a public
+# entity, plus its borrowers (role 1) and guarantors (role 2) sorted by person id.
+CONTRACT_DATASET_SQL = f"""
+WITH parties AS (
+    SELECT numero_contrato_servico,
+        list_filter(list(CASE WHEN tipo = 1 THEN {{'id_pessoa': id_pessoa, 'cnpj': cnpj, 'municipio': municipio,
+            'uf': uf}} END ORDER BY id_pessoa), lambda e: e IS NOT NULL) AS tomadores,
+        list_filter(list(CASE WHEN tipo = 2 THEN {{'id_pessoa': id_pessoa, 'cnpj': cnpj, 'municipio': municipio,
+            'uf': uf}} END ORDER BY id_pessoa), lambda e: e IS NOT NULL) AS garantidores
+    FROM ({PUBLIC_ENTITY_ROWS_SQL}) GROUP BY 1)
+SELECT k.numero_contrato, k.valor, k.data, p.data_posicao, p.valor_saldo_devedor, p.valor_atraso, k.codigo_ipoc,
+       parties.tomadores, parties.garantidores
+FROM ({CONTRACT_CODES_SQL}) k
+JOIN parties ON CAST(parties.numero_contrato_servico AS VARCHAR) = k.numero_contrato
+LEFT JOIN ({_CURRENT_POSITIONS_SQL}) p ON CAST(p.numero_contrato_servico AS VARCHAR) = k.numero_contrato
+"""
+
 # Current contracts with at least one public-entity participant.
 CONTRACTS_WITH_PUBLIC_ENTITY_SQL = f"""
 SELECT CAST(numero_contrato_servico AS VARCHAR) AS numero_contrato, {amount_text_sql("valor_contratacao")} AS valor,
