@@ -71,6 +71,59 @@ NORMALIZED_WHITE_SPACE_SQL = f"""
 SELECT doc_id, page_no, trim(regexp_replace(text, '{_RE2_WS}+', ' ', 'g'), ' ') AS text FROM paginas
 """
 
+# Non-white-space as a RE2 class.
+_RE2_NOT_WS = "[^" + _RE2_WS[1:]
+
+
+def _clean_sql(x: str) -> str:
+    """DuckDB expression for the five cleaning steps of ``clean_for_speech``."""
+    emails = f"regexp_replace({x}, '(^|{_RE2_WS}){_RE2_NOT_WS}+@{_RE2_NOT_WS}+', '\\1', 'g')"
+    ips = f"regexp_replace({emails}, 'IP:{_RE2_WS}*\\p{{Nd}}+\\.\\p{{Nd}}+\\.\\p{{Nd}}+\\.\\p{{Nd}}+', '', 'g')"
+    marker = f"regexp_replace({ips}, 'Licenciado para[^\\n]*', '', 'g')"
+    dots = f"regexp_replace({marker}, '\\.{{2,}}', '.', 'g')"
+    return f"trim(regexp_replace({dots}, '{_RE2_WS}+', ' ', 'g'), ' ')"
+
+
+# Page text without e-mail-like tokens.
+STRIPPED_EMAILS_SQL = f"""
+SELECT doc_id, page_no, regexp_replace(text, '(^|{_RE2_WS}){_RE2_NOT_WS}+@{_RE2_NOT_WS}+', '\\1', 'g') AS text
+FROM paginas
+"""
+
+# Page text without 'IP:'-labelled dotted addresses.
+STRIPPED_LABELLED_IPS_SQL = f"""
+SELECT doc_id, page_no,
+       regexp_replace(text, 'IP:{_RE2_WS}*\\p{{Nd}}+\\.\\p{{Nd}}+\\.\\p{{Nd}}+\\.\\p{{Nd}}+', '', 'g') AS text
+FROM paginas
+"""
+
+# Page text without the watermark marker and the rest of its line.
+STRIPPED_MARKER_SQL = """
+SELECT doc_id, page_no, regexp_replace(text, 'Licenciado para[^\\n]*', '', 'g') AS text FROM paginas
+"""
+
+# Assembled documents (line feed between pages) cleaned for speech.
+CLEANED_DOCUMENTS_SQL = f"""
+SELECT doc_id, {_clean_sql("text")} AS text FROM ({ASSEMBLED_PAGES_KEEP_EMPTY_SQL})
+"""
+
+# Cleaned documents cut into 3,000-code-point chunks.
+FULL_CHUNKS_SQL = f"""
+SELECT doc_id, CAST(k AS INTEGER) AS chunk_no, substring(text, k * 3000 + 1, 3000) AS text
+FROM (SELECT doc_id, text, unnest(range(0, CAST(ceil(length(text) / 3000.0) AS BIGINT))) AS k
+      FROM ({CLEANED_DOCUMENTS_SQL}) WHERE length(text) > 0)
+"""
+
+# Non-empty pages with a line feed after each, line feeds turned into spaces, ends
+# stripped, cut into 5,000-code-point chunks.
+LIGHT_CHUNKS_SQL = f"""
+SELECT doc_id, CAST(k AS INTEGER) AS chunk_no, substring(text, k * 5000 + 1, 5000) AS text
+FROM (SELECT doc_id, text, unnest(range(0, CAST(ceil(length(text) / 5000.0) AS BIGINT))) AS k
+      FROM (SELECT doc_id, regexp_replace(replace(text, chr(10), ' '), '^{_RE2_WS}+|{_RE2_WS}+$', '', 'g') AS text
+            FROM ({ASSEMBLED_PAGES_SKIP_EMPTY_SQL}))
+      WHERE length(text) > 0)
+"""
+
 # Page text with line feeds turned into spaces and the ends stripped.
 FLATTENED_NEWLINES_SQL = f"""
 SELECT doc_id, page_no, regexp_replace(replace(text, chr(10), ' '), '^{_RE2_WS}+|{_RE2_WS}+$', '', 'g') AS text
