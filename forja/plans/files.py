@@ -25,6 +25,20 @@ CONTRACTS_JSON = ("anomesdia BIGINT, data_contratacao STRING, numero_contrato_se
 POSITIONS_BY_DAY = tables.POSICOES_DIARIAS + ", ano STRING, mes STRING, dia STRING"
 # Account holders read back from delimited text: every column as text.
 HOLDERS_TEXT = "num_doc STRING, tipo_pessoa STRING, nome STRING"
+# What the file jobs return, in DuckDB SQL over the raw tables.
+# Every position row twice (written in overwrite, overwrite, append and ignore modes).
+ROUND_TRIP_POSITIONS_SQL = """
+SELECT * FROM posicoes_diarias UNION ALL SELECT * FROM posicoes_diarias
+"""
+# Account holders unchanged.
+HOLDERS_ROUND_TRIP_SQL = """
+SELECT num_doc, tipo_pessoa, nome FROM correntistas
+"""
+# Positions of 2026-01-15 with their zero-padded partition values.
+POSITIONS_OF_2026_01_15_SQL = """
+SELECT *, '2026' AS ano, '01' AS mes, '15' AS dia FROM posicoes_diarias WHERE data_posicao = '2026-01-15'
+"""
+
 # Options that keep values byte-for-byte when writing delimited text (Spark trims
 # leading and trailing spaces on write by default).
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}

@@ -24,6 +24,14 @@ from forja.operators.snapshots import current_positions
 from forja.session import checkpoint_root, stream_table_path, work_path
 
 KEYS = ["numero_contrato_servico", "data_posicao"]
+
+# The drained target in DuckDB SQL: per (contract, day), the row of the greatest
+# snapshot, then the greatest balance, then the greatest overdue amount (NULL lowest).
+CURRENT_POSITIONS_SQL = """
+SELECT * FROM posicoes_diarias
+QUALIFY row_number() OVER (PARTITION BY numero_contrato_servico, data_posicao
+    ORDER BY anomesdia DESC, valor_saldo_devedor DESC NULLS LAST, valor_atraso DESC NULLS LAST) = 1
+"""
 ORDER = ["anomesdia", "valor_saldo_devedor", "valor_atraso"]
 
 
