@@ -225,6 +225,8 @@ def full_chunks(paginas: DataFrame, marker: str = WATERMARK_MARKER, width: int =
         F.when(cleaned_text != "", F.concat(F.lit(" "), cleaned_text)).otherwise(F.lit("")).alias("piece"),
     ).checkpoint(eager=True)
     by_page = chunks.chunk_pieces(cleaned, width, skip_leading=1)
+    if cleaned.where("exclude").isEmpty():
+        return by_page
     whole_docs = cleaned.where("exclude").select("doc_id").distinct()
     whole = cleaned.join(whole_docs, "doc_id", "left_semi").select("doc_id", "page_no", F.col("tie").alias("text"))
     by_doc = chunks.chunk_text(clean_document_texts(pages_op.assemble_pages_keep_empty(whole), marker), width)
