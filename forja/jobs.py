@@ -24,6 +24,7 @@ JOBS = {
     "contract_dataset": contracts.contract_dataset,
     "upsert_contract_snapshots": contracts.upsert_contract_snapshots,
     "contract_snapshot_history": contracts.contract_snapshot_history,
+    "late_positions": contracts.late_positions,
     "registro1_records": delivery.registro1_records,
     "snp_notifications": delivery.snp_notifications,
     "collapse_spaces": documents.collapse_spaces,

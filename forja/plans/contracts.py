@@ -372,3 +372,31 @@ def snapshot_changes(contratos: DataFrame) -> DataFrame:
 def contract_snapshot_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Snapshot days on which a contract's amount or signing date changed."""
     return snapshot_changes(read_table(spark, tables_dir, "contratos"))
+
+
+# Positions that arrived after their position day, per snapshot day, in DuckDB SQL.
+LATE_POSITIONS_SQL = """
+SELECT anomesdia, count(*) AS n_late, count(DISTINCT numero_contrato_servico) AS n_contracts,
+       CAST(max(strptime(CAST(anomesdia AS VARCHAR), '%Y%m%d')::DATE - CAST(data_posicao AS DATE)) AS INTEGER)
+           AS max_days_late
+FROM (SELECT DISTINCT * FROM posicoes_diarias)
+WHERE strptime(CAST(anomesdia AS VARCHAR), '%Y%m%d')::DATE > CAST(data_posicao AS DATE)
+GROUP BY anomesdia ORDER BY anomesdia
+"""
+
+
+def late_arrivals(positions: DataFrame) -> DataFrame:
+    """Per snapshot day, the distinct position rows that arrived after their position
+    day: how many, for how many contracts, and the largest delay in days."""
+    arrival = F.to_date(F.col("anomesdia").cast("string"), "yyyyMMdd")
+    day = F.to_date(F.col("data_posicao"), "yyyy-MM-dd")
+    late = positions.distinct().where(arrival > day).withColumn("_days", F.datediff(arrival, day))
+    return (late.groupBy("anomesdia")
+            .agg(F.count(F.lit(1)).alias("n_late"), F.count_distinct(KEY).alias("n_contracts"),
+                 F.max("_days").cast("int").alias("max_days_late"))
+            .orderBy("anomesdia"))
+
+
+def late_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Positions delivered after their position day, summarised per snapshot day."""
+    return late_arrivals(read_table(spark, tables_dir, "posicoes_diarias"))

@@ -318,3 +318,17 @@ def test_contract_snapshot_history(spark, tables_dir):
                 want.append((str(n), day, py_amount(v0), py_amount(v1), d0, d1))
     assert same_multiset(got, want), diff(got, want)
     assert want
+
+
+def test_late_positions(spark, tables_dir):
+    from datetime import date, datetime
+    got = rows(contracts.late_positions(spark, tables_dir))
+    per_day = defaultdict(list)
+    for r in {tuple(sorted(r.items())) for r in read_pylist(tables_dir, "posicoes_diarias")}:
+        r = dict(r)
+        arrival = datetime.strptime(str(r["anomesdia"]), "%Y%m%d").date()
+        day = date.fromisoformat(r["data_posicao"])
+        if arrival > day:
+            per_day[r["anomesdia"]].append((r["numero_contrato_servico"], (arrival - day).days))
+    want = [(d, len(v), len({c for c, _ in v}), max(x for _, x in v)) for d, v in sorted(per_day.items())]
+    assert got == want and want
