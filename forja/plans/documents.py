@@ -198,41 +198,81 @@ def clean_document_texts(documents: DataFrame, marker: str = WATERMARK_MARKER) -
 
 
 def clean_documents(spark: SparkSession, tables_dir: str, marker: str = WATERMARK_MARKER) -> DataFrame:
-    """Assembled documents cleaned for speech."""
+    """Assembled documents cleaned for speech.
+
+    Each document's text is one output value, so it is assembled and cleaned in one
+    task; that needs one shuffle of the page text. ``clean_documents_from_pages``
+    spreads the cleaning over page tasks instead, at the cost of a checkpoint of the
+    cleaned pages, which pays off only for documents with very many pages.
+    """
     return clean_document_texts(assemble_pages_keep_empty(spark, tables_dir), marker)
 
 
-def full_chunks(paginas: DataFrame, marker: str = WATERMARK_MARKER, width: int = FULL_WIDTH) -> DataFrame:
-    """Pages -> cleaned document text (pages joined by line feeds) -> chunks.
+def cleaned_page_pieces(paginas: DataFrame, marker: str = WATERMARK_MARKER) -> DataFrame:
+    """Each distinct non-NULL page cleaned on its own, as a piece of its document.
 
     Every cleaning step stays within a line except one: an 'IP:' label at the very
-    end of a page whose address starts the next page. So pages are cleaned one by
-    one and the cleaned pages (white space collapsed, ends stripped) are joined by
-    single spaces, which is exactly what cleaning the joined document gives. The
-    chunks are cut from the pages' pieces without building the document text.
-    Documents with a page ending in such a label are cleaned whole instead.
+    end of a page whose address starts the next page. So the cleaned document is the
+    cleaned pages (white space collapsed, ends stripped) joined by single spaces:
+    each non-empty cleaned page becomes the piece ' ' + text, and the document is the
+    pieces in page order without its first character. Pages ending in such a label
+    are flagged (``exclude``); their documents must be cleaned whole.
+
+    The pieces feed several consumers, so they are checkpointed (to the session's
+    checkpoint folder): the regular expressions run once per page, and the
+    checkpoint keeps the clustering by (document, block).
     """
     pages = paginas.select("doc_id", "page_no", "text").where(F.col("text").isNotNull())
     split_label = T.strip_emails(F.col("text")).rlike(f"IP:{T.WS}*\\z")
     cleaned_text = T.clean_for_speech(F.col("text"), marker)
-    # The cleaned pieces feed the block totals, the cut and the fallback. They are
-    # checkpointed (to the session's checkpoint folder) so that the regular
-    # expressions run once per page; the checkpoint keeps the clustering by
-    # (document, block), so no later step shuffles them again.
     checkpoint_root(paginas.sparkSession)
-    cleaned = chunks.with_blocks(pages).select(
+    return chunks.with_blocks(pages).select(
         "doc_id", "page_no", "_block", F.col("text").alias("tie"), split_label.alias("exclude"),
         F.when(cleaned_text != "", F.concat(F.lit(" "), cleaned_text)).otherwise(F.lit("")).alias("piece"),
     ).checkpoint(eager=True)
-    by_page = chunks.chunk_pieces(cleaned, width, skip_leading=1)
+
+
+def _whole_document_pages(cleaned: DataFrame) -> DataFrame | None:
+    """Raw pages of the documents that must be cleaned whole, or None if there are none."""
     if cleaned.where("exclude").isEmpty():
-        return by_page
+        return None
     whole_docs = cleaned.where("exclude").select("doc_id").distinct()
-    whole = cleaned.join(whole_docs, "doc_id", "left_semi").select("doc_id", "page_no", F.col("tie").alias("text"))
+    return cleaned.join(whole_docs, "doc_id", "left_semi").select("doc_id", "page_no", F.col("tie").alias("text"))
+
+
+def full_chunks(paginas: DataFrame, marker: str = WATERMARK_MARKER, width: int = FULL_WIDTH) -> DataFrame:
+    """Pages -> cleaned document text (pages joined by line feeds) -> chunks.
+
+    Chunks are cut from the cleaned pages' pieces without building the document text
+    (see ``cleaned_page_pieces``); documents flagged there are cleaned whole instead.
+    """
+    cleaned = cleaned_page_pieces(paginas, marker)
+    by_page = chunks.chunk_pieces(cleaned, width, skip_leading=1)
+    whole = _whole_document_pages(cleaned)
+    if whole is None:
+        return by_page
     by_doc = chunks.chunk_text(clean_document_texts(pages_op.assemble_pages_keep_empty(whole), marker), width)
     return by_page.unionByName(by_doc)
 
 
+def clean_documents_from_pages(paginas: DataFrame, marker: str = WATERMARK_MARKER) -> DataFrame:
+    """Assembled documents cleaned for speech, with the cleaning done page by page.
+
+    Gives the same rows as cleaning whole documents. The regular expressions run per
+    page, spread over many tasks; only the final concatenation of each document's
+    cleaned pieces happens per document.
+    """
+    cleaned = cleaned_page_pieces(paginas, marker)
+    whole = _whole_document_pages(cleaned)
+    pieces = cleaned if whole is None else cleaned.join(whole.select("doc_id").distinct(), "doc_id", "left_anti")
+    joined = pieces.groupBy("doc_id").agg(
+        F.expr("listagg(piece, '') WITHIN GROUP (ORDER BY page_no, tie)").alias("text"))
+    by_page = joined.select("doc_id", F.expr("substr(text, 2)").alias("text"))
+    if whole is None:
+        return by_page
+    return by_page.unionByName(clean_document_texts(pages_op.assemble_pages_keep_empty(whole), marker))
+
+
 def light_chunks(paginas: DataFrame, width: int = LIGHT_WIDTH) -> DataFrame:
     """Pages -> non-empty pages, each followed by a line feed -> line feeds turned
     into spaces and the ends stripped -> chunks.

@@ -262,3 +262,13 @@ def test_audio_header_beyond_prefix(spark):
     small = make_wav(seg(10))
     got, want = _check_audio(spark, [(4, 0, big_meta), (4, 1, small)])
     assert got == want and got[4][5] == 2
+
+
+@pytest.mark.parametrize("seed", [4, 5])
+def test_page_wise_cleaning_matches_whole_documents(spark, seed):
+    page_rows = _random_pages(seed)
+    df = spark.createDataFrame(page_rows, "doc_id long, page_no int, text string").repartition(3)
+    dicts = [dict(zip(["doc_id", "page_no", "text"], r)) for r in page_rows]
+    got = dict(rows(documents.clean_documents_from_pages(df)))
+    want = {d: py_clean(t) for d, t in py_keep_empty(dicts).items()}
+    assert got == want
