@@ -25,6 +25,7 @@ JOBS = {
     "upsert_contract_snapshots": contracts.upsert_contract_snapshots,
     "contract_snapshot_history": contracts.contract_snapshot_history,
     "late_positions": contracts.late_positions,
+    "public_entity_exposure": contracts.public_entity_exposure,
     "registro1_records": delivery.registro1_records,
     "snp_notifications": delivery.snp_notifications,
     "collapse_spaces": documents.collapse_spaces,

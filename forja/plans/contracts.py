@@ -400,3 +400,45 @@ def late_arrivals(positions: DataFrame) -> DataFrame:
 def late_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Positions delivered after their position day, summarised per snapshot day."""
     return late_arrivals(read_table(spark, tables_dir, "posicoes_diarias"))
+
+
+# Exposure of each public entity, in DuckDB SQL: per person and role, the number of
+# current contracts and the exact sum of their balances on each contract's latest
+# position day.
+PUBLIC_ENTITY_EXPOSURE_SQL = f"""
+WITH latest_position AS (
+    SELECT numero_contrato_servico, valor_saldo_devedor FROM ({_CURRENT_POSITIONS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY numero_contrato_servico ORDER BY data_posicao DESC) = 1)
+SELECT e.id_pessoa, e.cnpj, CASE e.tipo WHEN 1 THEN 'tomador' ELSE 'garantidor' END AS papel,
+       count(*) AS n_contratos,
+       CAST(coalesce(sum(CAST(p.valor_saldo_devedor AS DECIMAL(38, 2))), 0) AS DECIMAL(38, 2)) AS saldo_devedor_total
+FROM ({PUBLIC_ENTITY_ROWS_SQL}) e
+JOIN ({CURRENT_CONTRACTS_SQL}) c USING (numero_contrato_servico)
+LEFT JOIN latest_position p USING (numero_contrato_servico)
+WHERE e.tipo IN (1, 2)
+GROUP BY e.id_pessoa, e.cnpj, e.tipo
+"""
+
+
+def entity_exposure(rows: DataFrame, contratos: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per public entity and role, its current contracts and their total balance on
+    each contract's latest position day (an exact decimal sum).
+
+    The per-person aggregation is partially aggregated before its shuffle, so a
+    person on a large share of the contracts costs no more than others.
+    """
+    latest = snapshots.current_positions(positions.repartition(KEY))
+    last_day = F.max_by(F.col("valor_saldo_devedor"), F.col("data_posicao")).alias("saldo")
+    balance = latest.groupBy(KEY).agg(last_day)
+    current = snapshots.current_contracts(contratos).select(KEY)
+    parties = split_parties(rows).join(current, KEY, "left_semi").join(balance, KEY, "left")
+    total = F.sum(F.col("saldo").cast("decimal(38,2)"))
+    return parties.groupBy("id_pessoa", "cnpj", "papel").agg(
+        F.count(F.lit(1)).alias("n_contratos"),
+        F.coalesce(total, F.lit(0).cast("decimal(38,2)")).cast("decimal(38,2)").alias("saldo_devedor_total"))
+
+
+def public_entity_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each public entity's current contracts by role and their outstanding balance."""
+    return entity_exposure(_read_entities(spark, tables_dir), read_table(spark, tables_dir, "contratos"),
+                           read_table(spark, tables_dir, "posicoes_diarias"))
