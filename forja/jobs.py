@@ -26,6 +26,7 @@ JOBS = {
     "contract_snapshot_history": contracts.contract_snapshot_history,
     "late_positions": contracts.late_positions,
     "public_entity_exposure": contracts.public_entity_exposure,
+    "overdue_by_state": contracts.overdue_by_state,
     "registro1_records": delivery.registro1_records,
     "snp_notifications": delivery.snp_notifications,
     "collapse_spaces": documents.collapse_spaces,

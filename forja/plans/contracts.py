@@ -442,3 +442,41 @@ def public_entity_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each public entity's current contracts by role and their outstanding balance."""
     return entity_exposure(_read_entities(spark, tables_dir), read_table(spark, tables_dir, "contratos"),
                            read_table(spark, tables_dir, "posicoes_diarias"))
+
+
+# Overdue contracts per state of their public-entity borrowers, in DuckDB SQL: a
+# contract counts once per state when its latest position has an overdue amount.
+OVERDUE_BY_STATE_SQL = f"""
+WITH latest_position AS (
+    SELECT numero_contrato_servico, valor_atraso FROM ({_CURRENT_POSITIONS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY numero_contrato_servico ORDER BY data_posicao DESC) = 1),
+borrower_states AS (
+    SELECT DISTINCT numero_contrato_servico, uf FROM ({PUBLIC_ENTITY_ROWS_SQL}) WHERE tipo = 1)
+SELECT b.uf, count(*) AS n_contratos_em_atraso,
+       CAST(sum(CAST(p.valor_atraso AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS valor_atraso_total
+FROM borrower_states b
+JOIN ({CURRENT_CONTRACTS_SQL}) c USING (numero_contrato_servico)
+JOIN latest_position p USING (numero_contrato_servico)
+WHERE p.valor_atraso > 0
+GROUP BY b.uf
+"""
+
+
+def overdue_by_borrower_state(rows: DataFrame, contratos: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per state (uf) of the public-entity borrowers, the current contracts whose latest
+    position has an overdue amount, and the exact total of those amounts."""
+    latest = snapshots.current_positions(positions.repartition(KEY))
+    overdue = (latest.groupBy(KEY).agg(F.max_by(F.col("valor_atraso"), F.col("data_posicao")).alias("atraso"))
+               .where(F.col("atraso") > 0))
+    states = split_parties(rows).where(F.col("papel") == BORROWER).select(KEY, "uf").distinct()
+    current = snapshots.current_contracts(contratos).select(KEY)
+    joined = states.join(current, KEY, "left_semi").join(overdue, KEY)
+    return joined.groupBy("uf").agg(
+        F.count(F.lit(1)).alias("n_contratos_em_atraso"),
+        F.sum(F.col("atraso").cast("decimal(38,2)")).cast("decimal(38,2)").alias("valor_atraso_total"))
+
+
+def overdue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Overdue current contracts and amounts per state of their public-entity borrowers."""
+    return overdue_by_borrower_state(_read_entities(spark, tables_dir), read_table(spark, tables_dir, "contratos"),
+                                     read_table(spark, tables_dir, "posicoes_diarias"))
