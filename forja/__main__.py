@@ -1,6 +1,7 @@
 """Command line: run one job over a folder of tables and write its result.
 
     python -m forja JOB TABLES_DIR OUTPUT [--master local[*]] [--format parquet]
+    spark-submit --py-files forja.zip forja/__main__.py JOB TABLES_DIR OUTPUT
 
 ``TABLES_DIR`` holds one ``<table>.parquet`` per raw table. Jobs that write their own
 tables (round trips, chunk tables, streaming targets) write below the folder named
@@ -22,7 +23,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output", nargs="?")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master", default=None,
+                        help="Spark master; by default the launcher's (local[*] when run with python)")
     parser.add_argument("--format", default="parquet")
     parser.add_argument("--shuffle-partitions", type=int, default=200)
     parser.add_argument("--list", action="store_true")

@@ -30,10 +30,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "forja",
+def build_session(master: str | None = "local[*]", app_name: str = "forja",
                   shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the package's defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the package's defaults.
+
+    With ``master=None`` the master comes from the launcher (``spark-submit``).
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master is not None:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
