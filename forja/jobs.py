@@ -27,6 +27,7 @@ JOBS = {
     "late_positions": contracts.late_positions,
     "public_entity_exposure": contracts.public_entity_exposure,
     "overdue_by_state": contracts.overdue_by_state,
+    "guarantor_concentration": contracts.guarantor_concentration,
     "registro1_records": delivery.registro1_records,
     "snp_notifications": delivery.snp_notifications,
     "collapse_spaces": documents.collapse_spaces,

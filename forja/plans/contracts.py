@@ -480,3 +480,56 @@ def overdue_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Overdue current contracts and amounts per state of their public-entity borrowers."""
     return overdue_by_borrower_state(_read_entities(spark, tables_dir), read_table(spark, tables_dir, "contratos"),
                                      read_table(spark, tables_dir, "posicoes_diarias"))
+
+
+# Guarantee concentration, in DuckDB SQL: each public-entity guarantor's share of the
+# outstanding balance (latest position day) of the current contracts with a public
+# entity.
+GUARANTOR_CONCENTRATION_SQL = f"""
+WITH latest_position AS (
+    SELECT numero_contrato_servico, valor_saldo_devedor FROM ({_CURRENT_POSITIONS_SQL})
+    QUALIFY row_number() OVER (PARTITION BY numero_contrato_servico ORDER BY data_posicao DESC) = 1),
+entity_rows AS ({PUBLIC_ENTITY_ROWS_SQL}),
+base AS (
+    SELECT c.numero_contrato_servico, p.valor_saldo_devedor AS saldo
+    FROM ({CURRENT_CONTRACTS_SQL}) c LEFT JOIN latest_position p USING (numero_contrato_servico)
+    WHERE c.numero_contrato_servico IN (SELECT numero_contrato_servico FROM entity_rows)),
+total AS (SELECT CAST(sum(CAST(saldo AS DECIMAL(38, 2))) AS DECIMAL(38, 2)) AS t FROM base),
+per_guarantor AS (
+    SELECT e.id_pessoa, e.cnpj, count(*) AS n_contratos,
+           CAST(coalesce(sum(CAST(b.saldo AS DECIMAL(38, 2))), 0) AS DECIMAL(38, 2)) AS saldo_garantido
+    FROM entity_rows e JOIN base b USING (numero_contrato_servico)
+    WHERE e.tipo = 2 GROUP BY e.id_pessoa, e.cnpj)
+SELECT g.id_pessoa, g.cnpj, g.n_contratos, g.saldo_garantido,
+       CASE WHEN t.t IS NULL OR t.t = 0 THEN NULL
+            ELSE CAST(g.saldo_garantido AS DOUBLE) / CAST(t.t AS DOUBLE) END AS participacao
+FROM per_guarantor g, total t
+"""
+
+
+def guarantee_concentration(rows: DataFrame, contratos: DataFrame, positions: DataFrame) -> DataFrame:
+    """Per public-entity guarantor: its current contracts (among those with a public
+    entity), their exact total balance on each contract's latest position day, and
+    that total's share of the balance of all those contracts.
+
+    The overall total is one aggregate value, read once on the driver.
+    """
+    latest = snapshots.current_positions(positions.repartition(KEY))
+    balance = latest.groupBy(KEY).agg(F.max_by(F.col("valor_saldo_devedor"), F.col("data_posicao")).alias("saldo"))
+    base = (snapshots.current_contracts(contratos).select(KEY)
+            .join(rows.select(KEY), KEY, "left_semi").join(balance, KEY, "left"))
+    total = base.agg(F.sum(F.col("saldo").cast("decimal(38,2)"))).first()[0]
+    guarantors = split_parties(rows).where(F.col("papel") == GUARANTOR).select(KEY, "id_pessoa", "cnpj")
+    per_person = guarantors.join(base, KEY).groupBy("id_pessoa", "cnpj").agg(
+        F.count(F.lit(1)).alias("n_contratos"),
+        F.coalesce(F.sum(F.col("saldo").cast("decimal(38,2)")), F.lit(0).cast("decimal(38,2)"))
+        .cast("decimal(38,2)").alias("saldo_garantido"))
+    share = (F.col("saldo_garantido").cast("double") / F.lit(float(total))) if total else F.lit(None).cast("double")
+    return per_person.withColumn("participacao", share)
+
+
+def guarantor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each public-entity guarantor's share of the outstanding balance of current
+    contracts with a public entity."""
+    return guarantee_concentration(_read_entities(spark, tables_dir), read_table(spark, tables_dir, "contratos"),
+                                   read_table(spark, tables_dir, "posicoes_diarias"))
