@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forja.functions import text as T
-from forja.operators import audio, chunks, pages
+from forja.operators import audio, chunks
 from forja.operators import pages as pages_op
 from forja.session import checkpoint_root, work_path
 from forja.tables import read_table
@@ -173,23 +173,23 @@ def normalize_whitespace(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def assemble_pages_keep_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with pages joined by line feeds, empty pages kept."""
-    return pages.assemble_pages_keep_empty(read_table(spark, tables_dir, "paginas"))
+    return pages_op.assemble_pages_keep_empty(read_table(spark, tables_dir, "paginas"))
 
 
 def assemble_pages_skip_empty(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with each non-empty page followed by a line feed."""
-    return pages.assemble_pages_skip_empty(read_table(spark, tables_dir, "paginas"))
+    return pages_op.assemble_pages_skip_empty(read_table(spark, tables_dir, "paginas"))
 
 
 def assemble_pages_plain(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents with page texts concatenated without separator."""
-    return pages.assemble_pages_plain(read_table(spark, tables_dir, "paginas"))
+    return pages_op.assemble_pages_plain(read_table(spark, tables_dir, "paginas"))
 
 
 def filter_page_range(spark: SparkSession, tables_dir: str, start: int | None = 3,
                       stop: int | None = 10) -> DataFrame:
     """Each document's text for pages ``start`` to ``stop`` (1-based, inclusive)."""
-    return pages.page_range_text(read_table(spark, tables_dir, "paginas"), start, stop)
+    return pages_op.page_range_text(read_table(spark, tables_dir, "paginas"), start, stop)
 
 
 def clean_document_texts(documents: DataFrame, marker: str = WATERMARK_MARKER) -> DataFrame:
