@@ -28,6 +28,7 @@ JOBS = {
     "public_entity_exposure": contracts.public_entity_exposure,
     "overdue_by_state": contracts.overdue_by_state,
     "guarantor_concentration": contracts.guarantor_concentration,
+    "position_gaps": contracts.position_gaps,
     "registro1_records": delivery.registro1_records,
     "snp_notifications": delivery.snp_notifications,
     "collapse_spaces": documents.collapse_spaces,

@@ -533,3 +533,38 @@ def guarantor_concentration(spark: SparkSession, tables_dir: str) -> DataFrame:
     contracts with a public entity."""
     return guarantee_concentration(_read_entities(spark, tables_dir), read_table(spark, tables_dir, "contratos"),
                                    read_table(spark, tables_dir, "posicoes_diarias"))
+
+
+# Missing position days in DuckDB SQL: for each current contract, every calendar day
+# between its first and last position day that has no position row.
+POSITION_GAPS_SQL = f"""
+WITH days AS (
+    SELECT DISTINCT p.numero_contrato_servico, CAST(p.data_posicao AS DATE) AS dia
+    FROM posicoes_diarias p JOIN ({CURRENT_CONTRACTS_SQL}) c USING (numero_contrato_servico)),
+spans AS (
+    SELECT numero_contrato_servico, unnest(generate_series(min(dia), max(dia), INTERVAL 1 DAY)) AS dia
+    FROM days GROUP BY 1)
+SELECT CAST(s.numero_contrato_servico AS VARCHAR) AS numero_contrato, strftime(s.dia, '%Y-%m-%d') AS dia_sem_posicao
+FROM spans s ANTI JOIN days d ON d.numero_contrato_servico = s.numero_contrato_servico AND d.dia = s.dia
+"""
+
+
+def missing_position_days(contratos: DataFrame, positions: DataFrame) -> DataFrame:
+    """For each current contract, the calendar days between its first and last
+    position day that have no position row.
+
+    The day sequence of a contract is bounded by its span of days, not by its rows.
+    """
+    current = snapshots.current_contracts(contratos).select(KEY)
+    days = (positions.select(KEY, F.to_date("data_posicao", "yyyy-MM-dd").alias("dia")).distinct()
+            .join(current, KEY, "left_semi"))
+    spans = days.groupBy(KEY).agg(F.min("dia").alias("first"), F.max("dia").alias("last"))
+    every_day = spans.select(KEY, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("dia"))
+    missing = every_day.join(days, [KEY, "dia"], "left_anti")
+    return missing.select(_contract_text(), F.date_format("dia", "yyyy-MM-dd").alias("dia_sem_posicao"))
+
+
+def position_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calendar days without a position inside each current contract's position span."""
+    return missing_position_days(read_table(spark, tables_dir, "contratos"),
+                                 read_table(spark, tables_dir, "posicoes_diarias"))
