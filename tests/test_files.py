@@ -185,3 +185,21 @@ def test_parquet_filter_is_pushed(spark, sf001):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [IsNotNull(idade), GreaterThan(idade,30)]" in plan
     assert "ReadSchema: struct<nome:string,idade:int>" in plan
+
+
+def test_hot_day_is_written_by_several_tasks(spark, scratch):
+    # Made-up positions: nine in ten fall on one day.
+    n = 40000
+    rows_ = [(10 ** 9 + i, "2026-01-05" if i % 10 else f"2026-01-{1 + i % 28:02d}", float(i), 0.0, 20260105)
+             for i in range(n)]
+    df = spark.createDataFrame(rows_, tables.POSICOES_DIARIAS).repartition(8)
+    before = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        writers.write_partitioned_by_day(df, f"{scratch}/store", "data_posicao", "overwrite")
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", before)
+    hot = os.path.join(scratch, "store", "ano=2026", "mes=01", "dia=05")
+    files_written = [f for f in os.listdir(hot) if f.endswith(".parquet")]
+    assert len(files_written) > 1
+    assert spark.read.parquet(f"{scratch}/store").count() == n
