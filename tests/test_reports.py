@@ -61,3 +61,25 @@ def test_preview_matches_sql(spark, tables_dir):
 def test_preview_uses_top_n_not_global_sort(spark, sf001):
     plan = reports.preview_rows(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "TakeOrderedAndProject" in plan
+
+
+def test_hot_tax_id_spreads_over_sort_partitions(spark, scratch):
+    # Ratings and holders made up for the test: one tax id holds most of the report.
+    from pyspark.sql import functions as F
+    ratings = spark.createDataFrame([("11.111.111/0001-11", f"seg{i % 50}", "A") for i in range(60)] +
+                                    [(f"{i:011d}", "x", "B") for i in range(200)],
+                                    "cpfcnpj string, segmento string, classificacao string")
+    holders = spark.createDataFrame([("11.111.111/0001-11", "j", f"Nome {i}") for i in range(60)] +
+                                    [(f"{i:011d}", "f", "Outro") for i in range(200)],
+                                    "num_doc string, tipo_pessoa string, nome string")
+    for name, df in (("classificacoes", ratings), ("correntistas", holders)):
+        df.write.parquet(f"{scratch}/{name}.parquet")
+    before = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        report = reports.tax_id_rating_report(spark, scratch)
+        hot = report.withColumn("p", F.spark_partition_id()).where(F.col("documento") == "11.111.111/0001-11")
+        assert hot.select("p").distinct().count() > 1
+        assert report.count() == 60 * 60 + 200
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", before)
