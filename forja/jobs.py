@@ -29,6 +29,7 @@ JOBS = {
     "overdue_by_state": contracts.overdue_by_state,
     "guarantor_concentration": contracts.guarantor_concentration,
     "position_gaps": contracts.position_gaps,
+    "restated_positions": contracts.restated_positions,
     "registro1_records": delivery.registro1_records,
     "snp_notifications": delivery.snp_notifications,
     "collapse_spaces": documents.collapse_spaces,

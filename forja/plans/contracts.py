@@ -568,3 +568,43 @@ def position_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calendar days without a position inside each current contract's position span."""
     return missing_position_days(read_table(spark, tables_dir, "contratos"),
                                  read_table(spark, tables_dir, "posicoes_diarias"))
+
+
+# Restated positions in DuckDB SQL: a (contract, position day) whose balance in a
+# snapshot differs from its balance in the previous snapshot that carried it.
+RESTATED_POSITIONS_SQL = """
+WITH per_snapshot AS (
+    SELECT * FROM posicoes_diarias
+    QUALIFY row_number() OVER (PARTITION BY numero_contrato_servico, data_posicao, anomesdia
+        ORDER BY valor_saldo_devedor DESC NULLS LAST, valor_atraso DESC NULLS LAST) = 1),
+ordered AS (
+    SELECT *, lag(anomesdia) OVER w AS anomesdia_anterior, lag(valor_saldo_devedor) OVER w AS saldo_anterior
+    FROM per_snapshot
+    WINDOW w AS (PARTITION BY numero_contrato_servico, data_posicao ORDER BY anomesdia))
+SELECT CAST(numero_contrato_servico AS VARCHAR) AS numero_contrato, data_posicao, anomesdia_anterior, anomesdia,
+       saldo_anterior, valor_saldo_devedor AS saldo
+FROM ordered
+WHERE anomesdia_anterior IS NOT NULL AND saldo_anterior IS DISTINCT FROM valor_saldo_devedor
+"""
+
+
+def restated_balances(positions: DataFrame) -> DataFrame:
+    """Positions whose balance changed from one snapshot carrying them to the next.
+
+    Each (contract, day, snapshot) is first reduced to one row with the usual tie
+    rule; the window then runs over one position's snapshots.
+    """
+    keys = [KEY, "data_posicao"]
+    per_snapshot = snapshots.latest_by_key(positions, keys + ["anomesdia"], ["valor_saldo_devedor", "valor_atraso"])
+    order = Window.partitionBy(*keys).orderBy("anomesdia")
+    ordered = per_snapshot.withColumns({"anomesdia_anterior": F.lag("anomesdia").over(order),
+                                        "saldo_anterior": F.lag("valor_saldo_devedor").over(order)})
+    changed = ordered.where(F.col("anomesdia_anterior").isNotNull()
+                            & ~F.col("saldo_anterior").eqNullSafe(F.col("valor_saldo_devedor")))
+    return changed.select(_contract_text(), "data_posicao", "anomesdia_anterior", "anomesdia", "saldo_anterior",
+                          F.col("valor_saldo_devedor").alias("saldo"))
+
+
+def restated_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Position balances restated in a later snapshot, with old and new values."""
+    return restated_balances(read_table(spark, tables_dir, "posicoes_diarias"))
