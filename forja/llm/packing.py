@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forja.llm.common import materialise, running_totals
-from forja.llm.tokens import batch, encoder
+from forja.llm.tokens import batch, encoded
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
@@ -64,11 +64,10 @@ def _cut(contents: str, capacity: int, end_id: int, keep_ids: bool):
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(contents).encode
         for rows in batches:
             out = []
-            for doc_id, text in zip(rows[0].to_pylist(), rows[1].to_pylist()):
-                ids = encode(text) + end
+            for doc_id, ids in encoded(contents, rows):
+                ids += end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
                     out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))

@@ -11,18 +11,31 @@ from __future__ import annotations
 import json
 import re
 from collections.abc import Iterator
+from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forja.llm.tokens import LONGEST, REMEMBERED, batch, cutter
+from forja.llm.tokens import LONGEST, MARKS, REMEMBERED, cutter
 
+# Texts counted together, and the size of the pair table.
+TOGETHER = 500
+TABLE_BITS = 18
 NONE = np.iinfo(np.int64).max
 _WORKER: dict = {}
 
 
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies: printable
+    Latin-1 characters stand for themselves, the other bytes for the characters from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
+
+
 class PairMerger:
     """Counts the tokens of words under the merge ranks of a byte-pair tokenizer file."""
 
@@ -40,12 +53,12 @@ class PairMerger:
         special = [re.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = re.compile("|".join(special)) if special else None
         vocab, suffix = model["vocab"], model.get("end_of_word_suffix") or ""
-        single = {c: i for c, i in vocab.items() if len(c) == 1}
-        self.inner = np.full(1 + max(map(ord, single)), -1, np.int64)
-        self.final = self.inner.copy()
-        for char, i in single.items():
-            self.inner[ord(char)] = i
-            self.final[ord(char)] = vocab.get(char + suffix, -1)
+        # These tokenizers write each byte as one character.
+        self.byte = {c: b for b, c in enumerate(byte_characters())}
+        self.inner = np.array([vocab[c] for c in self.byte], np.int64)
+        self.final = np.array([vocab[c + suffix] for c in self.byte], np.int64)
+        steps = (spec.get("normalizer") or {}).get("normalizers", [])
+        self.plain_words = any(n["type"] == "Lowercase" for n in steps)
         merges = [m if isinstance(m, list) else m.split(" ") for m in model["merges"]]
         left, right = (np.array([vocab[m[side]] for m in merges], np.int64) for side in (0, 1))
         self.result = np.array([vocab[a + b] for a, b in merges], np.int64)
@@ -53,6 +66,12 @@ class PairMerger:
         keys = left * self.width + right
         self.order = np.argsort(keys, kind="stable")
         self.keys = keys[self.order]
+        # Pairs are looked up by a hash; slots that several pairs share are searched instead.
+        slot = self._slot(self.keys)
+        self.table = np.full(1 << TABLE_BITS, -1, np.int32)
+        self.table[slot] = np.arange(len(slot))
+        shared, times = np.unique(slot, return_counts=True)
+        self.table[shared[times > 1]] = -2
         # A merge is applied to all its occurrences in a word at once unless its result takes
         # part in a lower-ranked merge, which would then come before the next occurrence.
         first_use = np.full(self.width, NONE)
@@ -62,42 +81,63 @@ class PairMerger:
         self.at_once = first_use[self.result] > ranks
         self.known: dict[str, int] = {}
 
-    def count(self, text: str | None) -> int:
-        pieces = self.pieces(text or "")
-        try:
-            return sum(map(self.known.__getitem__, pieces))
-        except KeyError:
-            return self._learn(pieces)
-
-    def _learn(self, pieces: list[str]) -> int:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        words, owner, counts = [], [], np.zeros(len(new), np.int64)
+    def count(self, texts: list[str | None]) -> list[int]:
+        """Tokens of each text. Texts are taken together so that their new words merge together."""
+        cut = [self.pieces(t or "") for t in texts]
+        known = self.known
+        new = list(set(chain.from_iterable(cut)).difference(known))
+        known.update(self._learn(new))
+        counts = [sum(map(known.__getitem__, pieces)) for pieces in cut]
+        full = len(known) > REMEMBERED  # frequent pieces come early, so the first ones are kept
+        for piece in new:
+            if full or len(piece) > LONGEST:
+                del known[piece]
+        return counts
+
+    def _learn(self, new: list[str]) -> dict[str, int]:
+        """Tokens of pieces not met before."""
+        words, owner, counts = {}, [], np.zeros(len(new), np.int64)
+        which = []
         for i, piece in enumerate(new):
-            parts = [piece]
-            if self.special and self.special.search(piece):
-                counts[i] = len(self.special.findall(piece))
-                parts = self.special.split(piece)
-            for part in parts:
-                found = [w for w, _ in self.split(self.normalise(part))] if part else []
-                words += found
-                owner += [i] * len(found)
-        np.add.at(counts, np.array(owner, np.int64), self.merge(words))
-        new_counts = dict(zip(new, counts.tolist()))
-        self.known.update((p, n) for p, n in new_counts.items() if len(p) <= LONGEST)
-        return sum(new_counts[p] if p in new_counts else self.known[p] for p in pieces)
-
-    def merge(self, words: list[str]) -> np.ndarray:
-        """Number of tokens of each word, given as the model's characters."""
+            for word in self._words(piece):
+                if word is None:
+                    counts[i] += 1
+                else:
+                    owner.append(i)
+                    which.append(words.setdefault(word, len(words)))
+        if words:
+            np.add.at(counts, owner, self.merge(list(words))[which])
+        return dict(zip(new, counts.tolist()))
+
+    def _words(self, piece: str) -> list[bytes | None]:
+        """The words of a piece in UTF-8, as the tokenizer splits it; None for a special token."""
+        if self.plain_words:
+            low = piece.lower()
+            mark = low[-1:] if low[-1:] in MARKS else ""
+            stem = low[:-1] if mark else low
+            # A run of letters is one word; beyond ASCII the library decides on case and accents.
+            if stem.isalpha() and (stem.isascii() or stem == piece[:len(stem)] and is_normalized("NFC", stem)):
+                return [stem.encode(), mark.encode()] if mark else [stem.encode()]
+        found: list[bytes | None] = []
+        at = 0
+        for special in self.special.finditer(piece) if self.special else ():
+            found += self._split(piece[at:special.start()]) + [None]
+            at = special.end()
+        return found + self._split(piece[at:])
+
+    def _split(self, text: str) -> list[bytes]:
+        words = self.split(self.normalise(text)) if text else []
+        return [bytes(map(self.byte.__getitem__, w)) for w, _ in words]
+
+    def merge(self, words: list[bytes]) -> np.ndarray:
+        """Number of tokens of each word."""
         counts = np.zeros(len(words), np.int64)
         lengths = np.array([len(w) for w in words], np.int64)
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), "<u4")
+        chars = np.frombuffer(b"".join(words), np.uint8)
         symbol = self.inner[chars]
         ends = np.cumsum(lengths[lengths > 0]) - 1
         symbol[ends] = self.final[chars[ends]]
         word = np.repeat(np.arange(len(words)), lengths)
-        word, symbol = word[symbol >= 0], symbol[symbol >= 0]  # characters without a token vanish
         while len(symbol):
             starts = np.flatnonzero(np.r_[True, word[1:] != word[:-1]])
             rank = self._ranks(symbol, word)
@@ -119,11 +159,18 @@ class PairMerger:
         rank = np.full(len(symbol), NONE)
         if len(symbol) > 1:
             pair = symbol[:-1] * self.width + symbol[1:]
-            found = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            hit = (self.keys[found] == pair) & (word[1:] == word[:-1])
-            rank[:-1][hit] = self.order[found[hit]]
+            found = self.table[self._slot(pair)]
+            crowded = np.flatnonzero(found == -2)
+            found[crowded] = np.minimum(np.searchsorted(self.keys, pair[crowded]), len(self.keys) - 1)
+            hit = np.flatnonzero((found >= 0) & (word[1:] == word[:-1]))
+            hit = hit[self.keys[found[hit]] == pair[hit]]
+            rank[hit] = self.order[found[hit]]
         return rank
 
+    @staticmethod
+    def _slot(pair: np.ndarray) -> np.ndarray:
+        return (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - TABLE_BITS)
+
     def _apart(self, at: np.ndarray, rank: np.ndarray, word: np.ndarray) -> np.ndarray:
         """The occurrences to merge now: every other one of a run such as ``aaaa``, from the left."""
         if not len(at):
@@ -147,8 +194,10 @@ def _count(contents: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         count = merger(contents).count
         for rows in batches:
-            yield batch({"doc_id": (rows[0], pa.int64()), "n_bytes": (rows[1], pa.int64()),
-                         "n_tokens": ([count(t) for t in rows[2].to_pylist()], pa.int64())})
+            for at in range(0, rows.num_rows, TOGETHER):
+                part = rows.slice(at, TOGETHER)
+                yield pa.RecordBatch.from_arrays([part[0], part[1], pa.array(count(part[2].to_pylist()), pa.int64())],
+                                                 ["doc_id", "n_bytes", "n_tokens"])
 
     return run
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from forja.llm.common import materialise
-from forja.llm.tokens import batch, encoder
+from forja.llm.tokens import batch, encoded
 
 LANES = 1024            # most lanes of a block
 STEPS = 256             # tokens per lane between checkpoints
@@ -109,12 +109,12 @@ def _runs(contents: str, end_id: int):
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, part, at = encoder(contents).encode, TaskContext.get().partitionId(), 0
+        part, at = TaskContext.get().partitionId(), 0
         doc_ids, coded, size = [], [], 0
         for rows in batches:
-            for doc_id, text in zip(rows[0].to_pylist(), rows[1].to_pylist()):
+            for doc_id, ids in encoded(contents, rows):
                 doc_ids.append(doc_id)
-                coded.append(encode(text) + end)
+                coded.append(ids + end)
                 size += len(coded[-1]) // 4
                 if size >= BLOCK_TOKENS:
                     yield _run(part, at, doc_ids, coded)

@@ -11,13 +11,16 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Callable
+from array import array
+from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 
 # Pieces a worker remembers (about 200 bytes each) and the longest piece worth remembering.
-REMEMBERED = 400_000
+REMEMBERED = 600_000
 LONGEST = 100
+MARKS = (".", ",", ";", ":", "!", "?")
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
 _ODD_WHITE = re.compile("[\x1c-\x1f]")
@@ -59,27 +62,40 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(contents)
-        self.pieces = cutter(json.loads(contents))
+        spec = json.loads(contents)
+        self.pieces = cutter(spec)
+        self.special = [t["content"] for t in spec["added_tokens"]]
+        normaliser = spec.get("normalizer") or {}
+        self.ignores_case = any(n["type"] == "Lowercase" for n in normaliser.get("normalizers", [normaliser]) if n)
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str | None) -> bytes:
-        pieces = self.pieces(text or "")
-        try:
-            return b"".join(map(self.known.__getitem__, pieces))
-        except KeyError:
-            return self._learn(pieces)
-
-    def _learn(self, pieces: list[str]) -> bytes:
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        new = [p for p in dict.fromkeys(pieces) if p not in self.known]
-        ids = dict(zip(new, (_bytes(e.ids) for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        self.known.update((p, b) for p, b in ids.items() if len(p) <= LONGEST)
-        return b"".join([ids[p] if p in ids else self.known[p] for p in pieces])
-
-
-def _bytes(ids: list[int]) -> bytes:
-    return b"".join([i.to_bytes(4, "little") for i in ids])
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of each text. Texts are taken together so that the library is called once for all."""
+        cut = [self.pieces(t or "") for t in texts]
+        known = self.known
+        new = set(chain.from_iterable(cut)).difference(known)
+        stems = {p: self._stem(p) for p in new}
+        unseen = list(set(chain.from_iterable(stems.values())).difference(known))
+        for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
+            known[word] = array("I", found.ids).tobytes()
+        for piece, words in stems.items():
+            if len(words) > 1 or words[0] is not piece:
+                known[piece] = b"".join([known[w] for w in words])
+        coded = [b"".join(map(known.__getitem__, pieces)) for pieces in cut]
+        full = len(known) > REMEMBERED  # frequent pieces come early, so the first ones are kept
+        for piece in new.union(unseen):
+            if full or len(piece) > LONGEST:
+                del known[piece]
+        return coded
+
+    def _stem(self, piece: str) -> tuple[str, ...]:
+        """A word and the mark after it have ids of their own; so has a word in lower case
+        where the tokenizer ignores case."""
+        if self.ignores_case and piece.isascii() and not any(s in piece for s in self.special):
+            piece = piece.lower()
+        if piece[-1:] in MARKS and piece[-2:-1].isalnum():
+            return piece[:-1], piece[-1]
+        return (piece,)
 
 
 def encoder(contents: str) -> Encoder:
@@ -91,6 +107,14 @@ def encoder(contents: str) -> Encoder:
     return _WORKER[key]
 
 
+def encoded(contents: str, rows: pa.RecordBatch, together: int = 200) -> Iterator[tuple[int | None, bytes]]:
+    """Each row's id with the ids of its text; ``rows`` holds ids and texts."""
+    encode = encoder(contents).encode
+    for at in range(0, rows.num_rows, together):
+        part = rows.slice(at, together)
+        yield from zip(part[0].to_pylist(), encode(part[1].to_pylist()))
+
+
 def batch(columns: dict[str, tuple[list, pa.DataType]]) -> pa.RecordBatch:
     """A record batch from named lists with their types."""
     return pa.RecordBatch.from_arrays([pa.array(v, t) for v, t in columns.values()], list(columns))

@@ -26,7 +26,7 @@ LIBRARY = {name: Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], n
 ENCODER = {name: Encoder(SPEC[name]) for name in SPEC}
 MERGER = {name: PairMerger(SPEC[name]) for name in SPEC}
 SNIPPETS = ["the", "The", "don't", " ", "  ", "\n", "\r\n", "\t", "aaaaaaaaaaa", "<|endoftext|>", "<|startoftext|>", "<|end",
-            "é", "é", "́", "İ", "ΟΔΟΣ", "東京", "🙂", "1234", "...", "\x1c", "\x85", " ", " ", "'s", "banana", "x" * 150]
+            "é", "é", "́", "İ", "ΟΔΟΣ", "東京", "🙂", "1234", "...", "\x1c", "\x85", " ", " ", "'s", "banana", "x" * 150, "Été.", "WORD,", "ß", "ΣΣ.", "ǅ", "²", "a1."]
 texts = st.lists(st.one_of(st.sampled_from(SNIPPETS), st.text(max_size=6)), max_size=20).map("".join)
 
 
@@ -39,8 +39,8 @@ def library_ids(name: str, text: str | None) -> list[int]:
 @settings(max_examples=600, deadline=None)
 def test_ids_and_counts_are_the_library_s(name, text):
     want = library_ids(name, text)
-    assert np.frombuffer(ENCODER[name].encode(text), "<u4").tolist() == want
-    assert MERGER[name].count(text) == len(want)
+    assert [np.frombuffer(b, "<u4").tolist() for b in ENCODER[name].encode([text, text])] == [want] * 2
+    assert MERGER[name].count([text, text]) == [len(want)] * 2
 
 
 def test_counts_of_long_words():
@@ -48,7 +48,7 @@ def test_counts_of_long_words():
     for alphabet in ("ab", "aeinst", "0", "é"):
         word = "".join(rng.choice(alphabet) for _ in range(5_000))
         for name in SPEC:
-            assert MERGER[name].count(word) == len(library_ids(name, word))
+            assert MERGER[name].count([word]) == [len(library_ids(name, word))]
 
 
 def test_count_tokens(spark):
