@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -106,3 +107,26 @@ def _fingerprint(links: DataFrame) -> tuple:
     row = links.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b")),
                     F.bit_xor(F.xxhash64("b", "a"))).first()
     return row[0], row[1], row[2]
+
+
+def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` nodes the smallest node it is linked with, through any chain of links."""
+    root = np.arange(n)
+    while len(a):
+        low = np.minimum(root[a], root[b])
+        np.minimum.at(root, root[a], low)
+        np.minimum.at(root, root[b], low)
+        while (root != root[root]).any():
+            root = root[root]
+        apart = root[a] != root[b]
+        a, b = a[apart], b[apart]
+    return root
+
+
+def thin_links(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Fewest links that connect what ``pairs`` connect."""
+    a, b = (np.concatenate(side) for side in zip(*pairs))
+    nodes, index = np.unique(np.concatenate([a, b]), return_inverse=True)
+    root = forest(len(nodes), index[:len(a)], index[len(a):])
+    hung = np.flatnonzero(root != np.arange(len(nodes)))
+    return nodes[hung], nodes[root[hung]]

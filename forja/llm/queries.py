@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forja.llm import exact, mixing, packing, token_counts, token_files
+from forja.llm import (embeddings, exact, line_templates, mixing, packing, repeats, simhash, token_counts, token_files,
+                       toxicity)
 from forja.llm.common import read_corpus
 from forja.llm.tokens import tokenizer_file
 from forja.session import work_path
@@ -41,3 +42,28 @@ def token_file_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token counts of all documents, marking those over 2048 tokens."""
     return token_counts.count_tokens(read_corpus(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vector with the number of vectors at a cosine of 0.95 or more, and its group."""
+    return embeddings.embedding_links(read_corpus(spark, tables_dir, "embeddings"), cosine=0.95)
+
+
+def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SimHash fingerprint and group of near copies."""
+    return simhash.simhash_groups(read_corpus(spark, tables_dir, "documents"), words=4, distance=4)
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What stays of each document without passages of 100 bytes that occur earlier."""
+    return repeats.remove_repeats(read_corpus(spark, tables_dir, "documents")).drop("kept")
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A toxicity score for every document."""
+    return toxicity.score_toxicity(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "labels"))
+
+
+def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without boilerplate lines."""
+    return line_templates.drop_recurring_lines(read_corpus(spark, tables_dir, "documents"))

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forja.llm.common import linked_groups, materialise, without
+from forja.llm.common import linked_groups, materialise, thin_links, without
 
 GROUP = 2_000        # fingerprints under one key that are compared in one block
 CHUNK = 1_000_000    # index rows a task holds at a time
@@ -75,20 +75,6 @@ def _variants(distance: int):
     return run
 
 
-def forest(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``n`` nodes the smallest node it is linked with, through any chain of links."""
-    root = np.arange(n)
-    while len(a):
-        low = np.minimum(root[a], root[b])
-        np.minimum.at(root, root[a], low)
-        np.minimum.at(root, root[b], low)
-        while (root != root[root]).any():
-            root = root[root]
-        apart = root[a] != root[b]
-        a, b = a[apart], b[apart]
-    return root
-
-
 def _links(distance: int):
     """Links between fingerprints under equal keys; rows come sorted by key and block."""
 
@@ -104,9 +90,9 @@ def _links(distance: int):
             near = row[np.bitwise_count(prints[row] ^ prints[row + gap]) <= distance]
             pairs.append((prints[near], prints[near + gap]))
             if len(pairs) > 50:
-                pairs = [_thin(pairs)]
+                pairs = [thin_links(pairs)]
             gap += 1
-        return _thin(pairs) if pairs else (prints[:0], prints[:0])
+        return thin_links(pairs) if pairs else (prints[:0], prints[:0])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         keys, prints = np.empty((0, 2), np.int64), np.empty(0, np.uint64)
@@ -123,15 +109,6 @@ def _links(distance: int):
     return run
 
 
-def _thin(pairs: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    """Fewest links that connect what ``pairs`` connect."""
-    a, b = (np.concatenate(side) for side in zip(*pairs))
-    nodes, index = np.unique(np.concatenate([a, b]), return_inverse=True)
-    root = forest(len(nodes), index[:len(a)], index[len(a):])
-    hung = np.flatnonzero(root != np.arange(len(nodes)))
-    return nodes[hung], nodes[root[hung]]
-
-
 def _edges(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 

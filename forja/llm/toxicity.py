@@ -30,6 +30,7 @@ DISGUISE = str.maketrans("013457@$", "oieastas")
 PATTERNS = ("shouting", "exclamations", "disguised insult")
 
 LABELLED_ROWS = 20_000  # most labelled documents the model is fitted on
+LABEL_ACCURACY = 0.98   # how often a given label is taken to be right
 MINED_TERMS = 400       # most lexicon entries taken from them
 
 
@@ -74,22 +75,23 @@ def mine_lexicon(sample: DataFrame, n_toxic: int, n_clean: int) -> list[str]:
 def label_posteriors(fired: np.ndarray, labels: np.ndarray, rounds: int = 25) -> np.ndarray:
     """Probability that each sampled text is toxic, from its votes and its given label.
 
-    ``fired`` is texts by voters. Expectation maximisation alternates between each voter's
-    firing rate in either class and the posteriors. Voters that fire together within a
-    class share their weight.
+    ``fired`` is texts by voters; a voter that does not fire abstains. Expectation maximisation
+    alternates between each voter's firing rate in either class and the posteriors. Voters
+    that fire together within a class share their weight. Given labels are right at the rate
+    ``LABEL_ACCURACY``.
     """
-    ballots = np.column_stack([fired, labels]).astype(np.float64)
-    p = np.clip(labels.astype(np.float64), 0.05, 0.95)
+    fired = fired.astype(np.float64)
+    given = np.where(labels == 1, 1, -1) * np.log(LABEL_ACCURACY / (1 - LABEL_ACCURACY))
+    p = np.where(labels == 1, LABEL_ACCURACY, 1 - LABEL_ACCURACY)
     for _ in range(rounds):
-        toxic = (p @ ballots + 0.5) / (p.sum() + 1)
-        clean = ((1 - p) @ ballots + 0.5) / ((1 - p).sum() + 1)
-        rest = ballots - np.outer(p, toxic) - np.outer(1 - p, clean)
+        toxic = (p @ fired + 0.5) / (p.sum() + 1)
+        clean = ((1 - p) @ fired + 0.5) / ((1 - p).sum() + 1)
+        rest = fired - np.outer(p, toxic) - np.outer(1 - p, clean)
         spread = np.sqrt((rest ** 2).mean(axis=0)) + 1e-9
         together = np.clip(rest.T @ rest / len(rest) / np.outer(spread, spread), 0, 1)
         weight = 1 / np.maximum(together.sum(axis=0), 1)
-        odds = (ballots @ (weight * np.log(toxic / clean))
-                + (1 - ballots) @ (weight * np.log((1 - toxic) / (1 - clean))) + np.log(p.mean() / (1 - p.mean())))
-        p = np.clip(1 / (1 + np.exp(-np.clip(odds, -30, 30))), 1e-4, 1 - 1e-4)
+        odds = fired @ (weight * np.log(toxic / clean)) + given + np.log(p.mean() / (1 - p.mean()))
+        p = 1 / (1 + np.exp(-np.clip(odds, -9, 9)))
     return p
 
 
