@@ -108,13 +108,12 @@ def _sampled(offsets: np.ndarray, begins: np.ndarray, lengths: np.ndarray) -> np
 def _sample_rows(bits: int, block: int, blocks: int, sizes: tuple[int, int]):
     """Sampled hashes of a block by bucket, at most two of each: two are enough to be repeated.
 
-    Pieces of one document overlap, so strings of the overlap are left to the later piece.
+    Where pieces of a long document overlap, strings count twice; the sort tells them apart.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, _, offsets, begins, lengths in _chunks(batches, sizes):
-            own = np.where(lengths == sizes[0] + LENGTH - 1, sizes[0] + SAMPLE - 1, lengths)
-            found = np.sort(_in_block(Hashes(text).of(SAMPLE)[_sampled(offsets, begins, own)], block, blocks))
+            found = np.sort(_in_block(Hashes(text).of(SAMPLE)[_sampled(offsets, begins, lengths)], block, blocks))
             found = found[np.r_[True, True, found[2:] != found[:-2]][:len(found)]]
             bucket = (found >> np.uint64(64 - bits)).astype(np.int64)
             cuts = np.flatnonzero(np.r_[True, bucket[1:] != bucket[:-1]]) if len(found) else np.empty(0, int)
@@ -224,7 +223,7 @@ def _suspects(filter_words, block: int, blocks: int, sizes: tuple[int, int]):
                 low = np.minimum(low[:-step], low[step:])
             at, doc_id, start = at[~later], doc_id[~later], start[~later]
             anchor = np.minimum(low[at], low[at + PERIOD - 32]).view(np.int64)
-            first, n = _runs(start, doc_id, anchor)
+            first, n = _runs(at, anchor)  # places in the chunk, where pieces lie apart
             raw = text.tobytes()
             bodies = [raw[a:a + k + LENGTH - 1] for a, k in zip(at[first].tolist(), n.tolist())]
             for i in range(0, len(first), 50_000):
