@@ -129,8 +129,17 @@ def _in_block(hashes: np.ndarray, block: int, blocks: int) -> np.ndarray:
     return hashes if blocks == 1 else hashes[hashes % np.uint64(blocks) == np.uint64(block)]
 
 
+def _marks(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Word of the filter that stands for each hash, and the four bits it sets there."""
+    shift = 64 - (FILTER_BITS - 6)
+    marks = np.zeros(len(hashes), np.uint64)
+    for i in range(1, 5):
+        marks |= np.uint64(1) << ((hashes >> np.uint64(shift - 6 * i)) & np.uint64(63))
+    return (hashes >> np.uint64(shift)).astype(np.int64), marks
+
+
 def _repeated(bits: int):
-    """Filter positions of the hashes that a bucket holds more than once; rows come by bucket."""
+    """Filter words for the hashes that a bucket holds more than once; rows come by bucket."""
 
     def positions(bucket: int, parts: list[bytes]) -> pa.RecordBatch:
         rows = np.frombuffer(b"".join(parts), np.uint8).reshape(-1, 6)
@@ -138,11 +147,10 @@ def _repeated(bits: int):
         wide[:, :6] = rows
         found = np.sort(wide.view(">u8").ravel().astype(np.uint64))
         twice = np.unique(found[1:][found[1:] == found[:-1]])
-        place = ((np.uint64(bucket) << np.uint64(64 - bits)) | (twice >> np.uint64(bits))) >> np.uint64(64 - FILTER_BITS)
-        place = np.unique(place).astype(np.int64)
-        words, at = np.unique(place >> 6, return_inverse=True)
+        word, marks = _marks((np.uint64(bucket) << np.uint64(64 - bits)) | (twice >> np.uint64(bits)))
+        words, at = np.unique(word, return_inverse=True)
         values = np.zeros(len(words), np.uint64)
-        np.bitwise_or.at(values, at, np.uint64(1) << (place & 63).astype(np.uint64))
+        np.bitwise_or.at(values, at, marks)
         return pa.RecordBatch.from_arrays([pa.array(words), pa.array(values.view(np.int64))], ["word", "bits"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -204,8 +212,8 @@ def _suspects(filter_words, block: int, blocks: int, sizes: tuple[int, int]):
             sample = _sampled(offsets, begins, lengths)
             if blocks > 1:
                 sample = sample[short[sample] % np.uint64(blocks) == np.uint64(block)]
-            place = (short[sample] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
-            hit = (words[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) > 0
+            word, marks = _marks(short[sample])
+            hit = words[word] & marks == marks
             count = np.zeros(len(text) + 1, np.int32)
             count[sample[hit] + 1] = 1
             count = np.cumsum(count, dtype=np.int32)
