@@ -79,7 +79,7 @@ def is_integral_number(value: Column) -> Column:
     return (k == INTEGER) | ((k == NUMBER) & d.isNotNull() & ~F.isnan(d) & ((d % 1) == 0))
 
 
-DIGITS = "^[0-9]+$"
+DIGITS = "\\A[0-9]+\\z"
 
 
 def lax_integer(value: Column) -> Column:

@@ -28,6 +28,8 @@ HEADER_SCHEMA = StructType([StructField("readable", BooleanType()), StructField(
 # Bytes of each file handed to the header parser: enough for the RIFF header, the
 # format chunk and any metadata chunks that precede the data chunk.
 HEADER_PREFIX = 65536
+# Format tag of files that name their format in an extension.
+EXTENSIBLE = 0xFFFE
 
 
 def parse_wav_header(blob: bytes | None, total_length: int | None = None) -> dict:
@@ -35,7 +37,8 @@ def parse_wav_header(blob: bytes | None, total_length: int | None = None) -> dic
 
     ``blob`` may be only the first bytes of the file when ``total_length`` gives the
     full size; ``needs_more`` is then true when the headers run past those bytes and
-    the file must be parsed whole. A file is readable when it is PCM (format tag 1),
+    the file must be parsed whole. A file is readable when it is PCM (format tag 1, given
+    directly or in an extensible format chunk),
     names a positive channel count, sample width and rate, and holds its whole data
     chunk.
     """
@@ -55,6 +58,8 @@ def parse_wav_header(blob: bytes | None, total_length: int | None = None) -> dic
             if size < 16 or body + 16 > len(blob):
                 return dict(bad, needs_more=len(blob) < size_total and body + 16 <= size_total)
             tag, channels, rate, _, _, bits = struct.unpack_from("<HHIIHH", blob, body)
+            if tag == EXTENSIBLE and size >= 40:  # the format proper opens the subformat id
+                tag = int.from_bytes(blob[body + 24:body + 26], "little")
             fmt = (tag, channels, rate, bits)
         elif chunk_id == b"data":
             if fmt is None or body + size > size_total:

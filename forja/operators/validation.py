@@ -42,9 +42,10 @@ WORD = "\\p{L}\\p{Nd}_"
 EMAIL_PATTERN = f"\\A[{WORD}.\\-]+@[{WORD}.\\-]+\\.[{WORD}]+\\n?\\z"
 # E-mail syntax: LOCAL@DOMAIN. LOCAL has no white space and no '@'; DOMAIN is two or
 # more dot-separated labels of letters, digits or hyphens, never starting or ending
-# with a hyphen.
-_LABEL = "[\\p{L}\\p{Nd}](?:[\\p{L}\\p{Nd}\\-]*[\\p{L}\\p{Nd}])?"
-EMAIL_SYNTAX = f"(?i)\\A(?:(?!@){NOT_WS})+@{_LABEL}(?:\\.{_LABEL})+\\z"
+# with a hyphen. Each part is checked on its own by one character class, so that text of
+# any length gets a verdict.
+EMAIL_LOCAL = f"\\A{NOT_WS}++\\z"
+EMAIL_LABEL = "\\A[\\p{L}\\p{Nd}\\-]++\\z"
 
 # Messages of the sign-up rule set.
 SIGNUP_MESSAGES = {
@@ -223,7 +224,14 @@ def email_matches_pattern(email: Column) -> Column:
 
 
 def email_has_syntax(email: Column) -> Column:
-    return email.rlike(EMAIL_SYNTAX)
+    sides = F.split(email, "@", -1)
+    labels = F.split(F.get(sides, F.lit(1)), "\\.", -1)
+
+    def is_label(label: Column) -> Column:
+        return label.rlike(EMAIL_LABEL) & ~label.startswith("-") & ~label.endswith("-")
+
+    return (F.size(sides) == 2) & F.get(sides, F.lit(0)).rlike(EMAIL_LOCAL) & (F.size(labels) >= 2) \
+        & F.forall(labels, is_label)
 
 
 def email_pattern(records: DataFrame) -> DataFrame:
@@ -372,7 +380,7 @@ def _required_rules_errors() -> Column:
         .when(_k("email") != J.STRING, _err("email", "type", msg["email"], True))
         .when(~email_has_syntax(email), _err("email", "email", msg["email"], True)),
         F.when(_k("idade") == J.ABSENT, _err("idade", "required", msg["idade"], True))
-        .when(~J.lax_integer(_f("idade")), _err("idade", "type", msg["idade"], True))
+        .when(~J.lax_integer(_f("idade")) | J.lax_integer_long(_f("idade")).isNull(), _err("idade", "type", msg["idade"], True))
         .when(~(J.lax_integer_double(_f("idade")) > 0), _err("idade", "minimum", msg["idade"], True)),
     ]
     return F.when(F.col("_parsed"), F.array_sort(_errors(checks, PATH_RULE_MESSAGE))) \

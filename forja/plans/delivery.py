@@ -28,10 +28,17 @@ REGISTRO1_LAYOUT = (
     ("saldo_devedor", 17),
     ("valor_atraso", 17),
     ("codigo_ipoc", 24),
-    ("qtd_tomadores", 3),
-    ("qtd_garantidores", 3),
-    ("doc_tomador", 14),
-    ("doc_garantidor", 14),
+    ("qtd_tomadores", 9),
+    ("qtd_garantidores", 9),
+)
+# One detail record per borrower ("T") and guarantor ("G") follows each first record.
+DETAIL_LAYOUT = (
+    ("tipo_registro", 1),
+    ("numero_contrato", 20),
+    ("data_posicao", 8),
+    ("papel", 1),
+    ("documento", 20),
+    ("id_pessoa", 36),
 )
 REGISTRO1_WIDTH = sum(width for _, width in REGISTRO1_LAYOUT)
 
@@ -51,7 +58,7 @@ def _digits(text: Column, width: int, field: str) -> Column:
 
 def _cents(amount: Column, width: int, field: str) -> Column:
     """An amount in cents, zero-filled; a negative amount starts with '-'."""
-    cents = F.round(F.coalesce(amount, F.lit(0.0)) * 100).cast("bigint")
+    cents = (F.coalesce(amount, F.lit(0.0)).cast("decimal(24,2)") * 100).cast("bigint")
     body = _fit(F.abs(cents).cast("string"), width - 1, "0", True, field)
     return F.concat(F.when(cents < 0, F.lit("-")).otherwise(F.lit("0")), body)
 
@@ -71,25 +78,27 @@ def _count(items: Column, width: int, field: str) -> Column:
 
 
 def format_registro1(dataset: DataFrame) -> DataFrame:
-    """One fixed-width first record per contract-dataset row."""
-    def first_doc(items: Column) -> Column:
-        return F.try_element_at(items, F.lit(1))["cnpj"]
-
-    fields = [
-        F.lit("1"),
-        _digits(F.col("numero_contrato"), 20, "numero_contrato"),
-        _yyyymmdd(F.col("data_posicao")),
+    """Fixed-width records: one first record per contract-dataset row, and one detail record
+    for each of its borrowers and guarantors. Tax ids keep their letters and leading zeros."""
+    contract, day = _digits(F.col("numero_contrato"), 20, "numero_contrato"), _yyyymmdd(F.col("data_posicao"))
+    first = F.concat(
+        F.lit("1"), contract, day,
         _yyyymmdd(F.col("data")),
         _cents(F.col("valor").cast("double"), 17, "valor_contratacao"),
         _cents(F.col("valor_saldo_devedor"), 17, "saldo_devedor"),
         _cents(F.col("valor_atraso"), 17, "valor_atraso"),
         _text(F.col("codigo_ipoc"), 24, "codigo_ipoc"),
-        _count(F.col("tomadores"), 3, "qtd_tomadores"),
-        _count(F.col("garantidores"), 3, "qtd_garantidores"),
-        _digits(first_doc(F.col("tomadores")), 14, "doc_tomador"),
-        _digits(first_doc(F.col("garantidores")), 14, "doc_garantidor"),
-    ]
-    return dataset.select("numero_contrato", "data_posicao", F.concat(*fields).alias("registro"))
+        _count(F.col("tomadores"), 9, "qtd_tomadores"),
+        _count(F.col("garantidores"), 9, "qtd_garantidores"))
+
+    def details(parties: str, role: str) -> Column:
+        return F.transform(F.coalesce(F.col(parties), F.array()), lambda p: F.concat(
+            F.lit("2"), contract, day, F.lit(role),
+            _text(F.regexp_replace(p["cnpj"], "[^0-9A-Za-z]", ""), 20, "documento"),
+            _text(p["id_pessoa"], 36, "id_pessoa")))
+
+    records = F.concat(F.array(first), details("tomadores", "T"), details("garantidores", "G"))
+    return dataset.select("numero_contrato", "data_posicao", F.explode(records).alias("registro"))
 
 
 def registro1_records(spark: SparkSession, tables_dir: str) -> DataFrame:

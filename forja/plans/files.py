@@ -74,11 +74,10 @@ def csv_folders_age_filter_to_parquet(spark: SparkSession, folders: Sequence[str
 
 
 def count_json_records(spark: SparkSession, root: str) -> DataFrame:
-    """Number of JSON Lines records at or below ``root``; a malformed line still
-    counts as one record. The declared one-column schema avoids an inference pass."""
-    records = readers.scan_json(spark, root, schema="_raw STRING", recursive=True,
-                                mode="PERMISSIVE", columnNameOfCorruptRecord="_raw")
-    return records.agg(F.count(F.lit(1)).alias("n"))
+    """Number of JSON Lines records at or below ``root``: every line that is not blank is one,
+    whatever it holds."""
+    lines = spark.read.option("recursiveFileLookup", True).text(root)
+    return lines.where(F.trim("value") != "").agg(F.count(F.lit(1)).alias("n"))
 
 
 def read_headed_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
@@ -147,7 +146,7 @@ def parquet_round_trip_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_with_format_options(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Account holders written as semicolon-separated CSV with a header, read back."""
-    options = {"header": "true", "sep": ";", **KEEP_SPACES}
+    options = {"header": "true", "sep": ";", "escape": '"', "multiLine": "true", **KEEP_SPACES}
     return write_and_read_back(spark, read_table(spark, tables_dir, "correntistas"),
                                work_path(spark, "holders_csv"), "csv", options, "overwrite",
                                HOLDERS_TEXT)

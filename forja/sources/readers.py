@@ -25,12 +25,13 @@ def records_to_frame(spark: SparkSession, rows: Iterable, schema=None) -> DataFr
 
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None,
              recursive: bool = False, header: bool = True, **options) -> DataFrame:
-    """Read headed CSV files; types are inferred when no schema is given.
+    """Read headed CSV files; types are inferred when no schema is given. A quote inside a
+    quoted field is doubled, as standard CSV writes it.
 
     ``recursive`` reads every file below each listed folder, at any depth. Folder
     names then carry no partition columns into the result.
     """
-    reader = spark.read.option("header", header)
+    reader = spark.read.option("header", header).option("escape", '"')
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -8,9 +8,9 @@ from forja.plans import contracts, delivery
 from helpers import rows
 
 
-def _slice(record):
+def _slice(record, layout=delivery.REGISTRO1_LAYOUT):
     out, pos = {}, 0
-    for name, width in delivery.REGISTRO1_LAYOUT:
+    for name, width in layout:
         out[name] = record[pos:pos + width]
         pos += width
     return out
@@ -18,8 +18,13 @@ def _slice(record):
 
 def test_registro1_fields_decode_back(spark, tables_dir):
     dataset = {(r[0], r[3]): r for r in rows(contracts.contract_dataset_frame(spark, tables_dir))}
-    records = rows(delivery.registro1_records(spark, tables_dir))
+    every = rows(delivery.registro1_records(spark, tables_dir))
+    records = [r for r in every if r[2][0] == "1"]
     assert len(records) == len(dataset)
+    want = sorted((r[0], r[3] or "", role, "".join(filter(str.isalnum, p["cnpj"] or "")), p["id_pessoa"])
+                  for r in dataset.values() for i, role in ((7, "T"), (8, "G")) for p in map(dict, r[i]))
+    details = [(n, d or "", _slice(r, delivery.DETAIL_LAYOUT)) for n, d, r in every if r[0] == "2"]
+    assert sorted((n, d, f["papel"], f["documento"].rstrip(), f["id_pessoa"].rstrip()) for n, d, f in details) == want
     for numero, day, record in records:
         assert len(record) == delivery.REGISTRO1_WIDTH
         f = _slice(record)
@@ -60,3 +65,17 @@ def test_registro1_refuses_values_that_do_not_fit(spark):
         f"valor_atraso double, codigo_ipoc string, tomadores array<{party}>, garantidores array<{party}>")
     with pytest.raises(PySparkException):
         delivery.format_registro1(row).collect()
+
+
+def test_registro1_keeps_letters_and_every_party(spark):
+    """Made-up tax ids, one with letters."""
+    parties = [{"id_pessoa": str(i), "cnpj": "12.ABC.345/01DE-35", "municipio": None, "uf": None} for i in range(1_200)]
+    party = "struct<id_pessoa:string,cnpj:string,municipio:string,uf:string>"
+    row = spark.createDataFrame(
+        [("1", "0.29", None, None, 1.005, None, None, parties, [])],
+        f"numero_contrato string, valor string, data string, data_posicao string, valor_saldo_devedor double, "
+        f"valor_atraso double, codigo_ipoc string, tomadores array<{party}>, garantidores array<{party}>")
+    first, *details = [r[2] for r in rows(delivery.format_registro1(row))]
+    assert int(_slice(first)["valor_contratacao"]) == 29 and int(_slice(first)["qtd_tomadores"]) == 1_200
+    assert len(details) == 1_200
+    assert {_slice(d, delivery.DETAIL_LAYOUT)["documento"].rstrip() for d in details} == {"12ABC34501DE35"}

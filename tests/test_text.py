@@ -16,36 +16,71 @@ from helpers import diff, read_pylist, rows, same_multiset
 MARKER = "Licenciado para"
 
 
+def runs(s, belongs):
+    """Maximal runs of characters that all belong or all do not, each with that verdict."""
+    out = []
+    for c in s:
+        if out and out[-1][1] == belongs(c):
+            out[-1][0] += c
+        else:
+            out.append([c, belongs(c)])
+    return out
+
+
 def py_collapse_spaces(s):
-    return re.sub(r"[ \t\n\x0b\x0c\r]+", " ", s)
+    return "".join(" " if white else run for run, white in runs(s, lambda c: c in " \t\n\v\f\r"))
 
 
 def py_flatten(s):
-    return s.replace("\n", " ").strip()
+    return " ".join(s.split("\n")).strip()
 
 
 def py_strip_emails(s):
-    return re.sub(r"\S+@\S+", "", s)
+    """A token goes when an '@' stands somewhere between its first and last characters."""
+    return "".join(run for run, white in runs(s, str.isspace) if white or "@" not in run[1:-1])
 
 
 def py_strip_ips(s):
-    return re.sub(r"IP:\s*\d+\.\d+\.\d+\.\d+", "", s)
+    kept = ""
+    while s:
+        end = address_end(s)
+        kept, s = (kept, s[end:]) if end else (kept + s[0], s[1:])
+    return kept
+
+
+def address_end(s):
+    """End of the labelled address that ``s`` starts with, else 0."""
+    if not s.startswith("IP:"):
+        return 0
+    at = 3
+    while at < len(s) and s[at].isspace():
+        at += 1
+    for part in range(4):
+        start = at
+        while at < len(s) and s[at].isdecimal():
+            at += 1
+        if at == start or part < 3 and s[at:at + 1] != ".":
+            return 0
+        at += part < 3
+    return at
 
 
 def py_strip_marker(s):
-    return re.sub(re.escape(MARKER) + ".*", "", s)
+    return "\n".join(line.partition(MARKER)[0] for line in s.split("\n"))
 
 
 def py_collapse_dots(s):
-    return re.sub(r"\.{2,}", ".", s)
+    return "".join("." if dots else run for run, dots in runs(s, lambda c: c == "."))
 
 
 def py_normalize(s):
-    return re.sub(r"\s+", " ", s).strip()
+    return " ".join(s.split())
 
 
 def py_clean(s):
-    return py_normalize(py_collapse_dots(py_strip_marker(py_strip_ips(py_strip_emails(s)))))
+    for step in (py_strip_emails, py_strip_ips, py_strip_marker, py_collapse_dots, py_normalize):
+        s = step(s)
+    return s
 
 
 CASES = {
@@ -112,7 +147,12 @@ def test_clean_result_properties(spark, tables_dir):
 
 
 def py_chunks(s, width):
-    return [s[i:i + width] for i in range(0, len(s), width)]
+    """Cut off one chunk after the other."""
+    out = []
+    while s:
+        out.append(s[:width])
+        s = s[width:]
+    return out
 
 
 @pytest.mark.parametrize("width", [1, 2, 3, 5])

@@ -246,7 +246,7 @@ def required(rec):
     age_msg = "A idade deve ser maior que zero."
     if kind(age) == "absent":
         out.append(("idade", "required", age_msg))
-    elif not lax_int(age):
+    elif not lax_int(age) or not -2**63 <= int(age) < 2**63:
         out.append(("idade", "type", age_msg))
     elif not lax_value(age) > 0:
         out.append(("idade", "minimum", age_msg))
