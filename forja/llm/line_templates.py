@@ -12,20 +12,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forja.llm.common import WHITE, doc_key
+from forja.llm.common import WHITE, doc_key, materialise
 
 # A whole token with a digit in it; possessive, so that long tokens are read once.
 VARIABLE = r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*+"
 
 
-def template(line: Column, depth: int = 3) -> Column:
-    """A line's place in the template tree: its branch and a hash of the whole template.
+def templates(lines: Column, depth: int = 3) -> Column:
+    """Each line's place in the template tree: its branch and a hash of the whole template.
 
-    NULL for a line without tokens.
+    NULL for a line without tokens. Tokens are made in a step of their own, so that each
+    line is read once.
     """
-    tokens = F.filter(F.split(F.regexp_replace(line, VARIABLE, "<*>"), WHITE), lambda t: t != "")
-    branch = F.hash(F.size(tokens), F.slice(tokens, 1, depth))
-    return F.when(F.size(tokens) > 0, F.struct(branch.alias("branch"), F.xxhash64(tokens).alias("leaf")))
+    tokens = F.transform(lines, lambda x: F.array_remove(F.split(F.regexp_replace(x, VARIABLE, "<*>"), WHITE), ""))
+    return F.transform(tokens, lambda t: F.when(F.size(t) > 0, F.struct(
+        F.hash(F.size(t), F.slice(t, 1, depth)).alias("branch"), F.xxhash64(t).alias("leaf"))))
 
 
 def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, depth: int = 3) -> DataFrame:
@@ -36,14 +37,15 @@ def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, depth: int = 3) ->
     no lines; an empty one has one blank line. Rows that repeat an id are one document.
     """
     lines = F.split(F.col("text").cast("string"), "\n")
-    keyed = docs.select(doc_key().alias("doc"), F.explode(F.array_distinct(F.transform(lines, lambda x: template(x, depth))))
-                        .alias("template")).where("template IS NOT NULL")
+    keyed = materialise(docs.select(doc_key().alias("doc"), F.explode(F.array_distinct(templates(lines, depth))).alias("template"))
+                        .where("template IS NOT NULL"), "line-templates")
     recurring = (keyed.distinct().groupBy(F.col("template").alias("known"))
                  .agg(F.count("*").alias("n_docs"), F.min("doc").alias("first")).where(F.col("n_docs") >= min_docs))
     gone = (keyed.join(recurring, F.col("template") == F.col("known")).where(F.col("doc") != F.col("first"))
             .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("template").alias("_gone")))
     kept = F.when(F.col("_gone").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: ~F.coalesce(F.array_contains("_gone", template(x, depth)), F.lit(False))))
+        F.filter(F.zip_with(lines, templates(lines, depth), lambda x, t: F.when(
+            t.isNull() | ~F.array_contains("_gone", t), x)), lambda x: x.isNotNull()))
     n_lines = F.coalesce(F.size(lines), F.lit(0))
     return (docs.select("doc_id", "text", doc_key().alias("_key")).join(gone, F.col("_key") == F.col("_doc"), "left")
             .select("doc_id", kept.alias("_kept"), F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines"))
