@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from forja.plans import contracts, delivery, documents, entities, files, reports, users
-from forja.streaming import pages, positions
+from forja.plans import changes, contracts, delivery, documents, entities, files, quality, reports, speech, users
+from forja.streaming import pages, positions, rejections
 from forja.streaming import users as users_stream
 
 JOBS = {
@@ -71,4 +71,14 @@ JOBS = {
     "streaming_positions_upsert": positions.streaming_positions_upsert,
     "streaming_validate_users": users_stream.streaming_validate_users,
     "streaming_prepare_chunks": pages.streaming_prepare_chunks,
+    "deliver_contract_events": delivery.deliver_contract_events,
+    "contract_dataset_changes": changes.contract_dataset_changes,
+    "party_membership_spans": changes.party_membership_spans,
+    "ipoc_code_changes": changes.ipoc_code_changes,
+    "validate_contract_sources": quality.validate_contract_sources,
+    "tax_id_master": reports.tax_id_master,
+    "chunks_to_synthesize": speech.chunks_to_synthesize,
+    "segments_without_chunk": speech.segments_without_chunk,
+    "timed_transcript": speech.timed_transcript,
+    "streaming_rejection_rates": rejections.streaming_rejection_rates,
 }

@@ -109,9 +109,10 @@ def inspect_segments(segments: DataFrame) -> DataFrame:
     """
     length = F.octet_length(F.col("audio")).cast("long")
     distinct = segments.select("doc_id", "chunk_no", "audio").distinct()
-    first = distinct.withColumn("h", wav_header(F.substring(F.col("audio"), 1, HEADER_PREFIX), length))
-    again = first.where("h.needs_more").withColumn("h", wav_header(F.col("audio"), length))
-    return (first.where(~F.col("h.needs_more")).unionByName(again)
+    more = F.col("_first.needs_more")
+    return (distinct.withColumn("_first", wav_header(F.substring(F.col("audio"), 1, HEADER_PREFIX), length))
+            .withColumn("_whole", wav_header(F.when(more, F.col("audio")), length))
+            .withColumn("h", F.when(more, F.col("_whole")).otherwise(F.col("_first"))).drop("_first", "_whole")
             .withColumn("readable", F.coalesce(F.col("h.readable"), F.lit(False)))
             .withColumn("samples", F.when(F.col("readable"), F.substring(
                 F.col("audio"), F.col("h.data_offset") + 1, F.col("h.data_length")))))

@@ -62,3 +62,14 @@ def conform_registry(raw: DataFrame) -> DataFrame:
         F.col("setor_empresa").cast("string").alias("setor_empresa"),
         F.col("enderecos"),
     )
+
+
+def conform_positions(raw: DataFrame) -> DataFrame:
+    """numero_contrato as text, the position day and amounts as given; the snapshot day is dropped."""
+    return raw.select(F.col("numero_contrato_servico").cast("string").alias("numero_contrato"),
+                      "data_posicao", "valor_saldo_devedor", "valor_atraso")
+
+
+def conform_codes(raw: DataFrame) -> DataFrame:
+    """numero_contrato as text and the code as given."""
+    return raw.select(F.col("numero_contrato_servico").cast("string").alias("numero_contrato"), "codigo_ipoc")

@@ -333,17 +333,24 @@ def contract_dataset(spark: SparkSession, tables_dir: str, target: str | None =
     return spark.read.parquet(path)
 
 
-def upsert_contract_snapshots(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Merge the contract snapshots into the current-contracts table and write it.
+def merge_contract_day(current: DataFrame | None, contratos: DataFrame, day: int, target: str) -> DataFrame:
+    """The daily run: merge one snapshot day into the current-contracts table and write the
+    result to ``target``, which must not be where ``current`` lies. Only that day's rows are
+    read from the source, and running a day again changes nothing."""
+    snapshots.merge_contract_snapshot(current, contratos.where(F.col("anomesdia") == day)).write.mode("overwrite").parquet(target)
+    return contratos.sparkSession.read.parquet(target)
 
-    The merge is associative and idempotent, so merging all available days in one
-    pass gives the same table as applying them one day at a time; daily runs call
-    ``snapshots.merge_contract_snapshot`` with the current table and one day.
-    """
-    path = target or work_path(spark, "current_contracts")
-    current = snapshots.merge_contract_snapshot(None, read_table(spark, tables_dir, "contratos"))
-    current.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+
+def upsert_contract_snapshots(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Load the current-contracts table from all snapshot days but the last, then merge the last
+    as the daily run does. The merge does not depend on the order of days, so the first load
+    takes its days in one pass."""
+    root = target or work_path(spark, "current_contracts")
+    contratos = read_table(spark, tables_dir, "contratos")
+    last = contratos.agg(F.max("anomesdia")).first()[0]
+    snapshots.merge_contract_snapshot(None, contratos.where(F.col("anomesdia") < F.lit(last))) \
+        .write.mode("overwrite").parquet(f"{root}/first_load")
+    return merge_contract_day(spark.read.parquet(f"{root}/first_load"), contratos, last, f"{root}/current")
 
 
 def snapshot_changes(contratos: DataFrame) -> DataFrame:

@@ -11,10 +11,14 @@ most one shuffle to it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forja.plans.contracts import contract_dataset_frame
+from forja.plans.contracts import BORROWER, GUARANTOR, contract_dataset, contract_dataset_frame
+from forja.session import work_path
 
 # First-record layout: (field, width). Numbers are right-aligned and zero-filled,
 # text is left-aligned and space-filled; amounts are in cents. A value that does not
@@ -79,7 +83,8 @@ def _count(items: Column, width: int, field: str) -> Column:
 
 def format_registro1(dataset: DataFrame) -> DataFrame:
     """Fixed-width records: one first record per contract-dataset row, and one detail record
-    for each of its borrowers and guarantors. Tax ids keep their letters and leading zeros."""
+    for each of its borrowers and guarantors. Tax ids keep their letters and leading zeros.
+    ``parte`` names the party of a detail record, as the dataset gives it."""
     contract, day = _digits(F.col("numero_contrato"), 20, "numero_contrato"), _yyyymmdd(F.col("data_posicao"))
     first = F.concat(
         F.lit("1"), contract, day,
@@ -91,19 +96,22 @@ def format_registro1(dataset: DataFrame) -> DataFrame:
         _count(F.col("tomadores"), 9, "qtd_tomadores"),
         _count(F.col("garantidores"), 9, "qtd_garantidores"))
 
-    def details(parties: str, role: str) -> Column:
-        return F.transform(F.coalesce(F.col(parties), F.array()), lambda p: F.concat(
-            F.lit("2"), contract, day, F.lit(role),
-            _text(F.regexp_replace(p["cnpj"], "[^0-9A-Za-z]", ""), 20, "documento"),
-            _text(p["id_pessoa"], 36, "id_pessoa")))
+    def details(parties: str, role: str, code: str) -> Column:
+        return F.transform(F.col(parties), lambda p: F.struct(
+            F.concat(F.lit("2"), contract, day, F.lit(code),
+                     _text(F.regexp_replace(p["cnpj"], "[^0-9A-Za-z]", ""), 20, "documento"),
+                     _text(p["id_pessoa"], 36, "id_pessoa")).alias("registro"),
+            F.struct(F.lit(role).alias("papel"), p["id_pessoa"].alias("id_pessoa"), p["cnpj"].alias("cnpj")).alias("parte")))
 
-    records = F.concat(F.array(first), details("tomadores", "T"), details("garantidores", "G"))
-    return dataset.select("numero_contrato", "data_posicao", F.explode(records).alias("registro"))
+    head = F.struct(first.alias("registro"), F.lit(None).cast("struct<papel:string,id_pessoa:string,cnpj:string>").alias("parte"))
+    records = F.concat(F.array(head), details("tomadores", BORROWER, "T"), details("garantidores", GUARANTOR, "G"))
+    return dataset.select("numero_contrato", "data_posicao", F.explode(records).alias("r")).select(
+        "numero_contrato", "data_posicao", "r.registro", "r.parte")
 
 
 def registro1_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contract dataset in the first-record fixed-width layout."""
-    return format_registro1(contract_dataset_frame(spark, tables_dir))
+    return format_registro1(contract_dataset_frame(spark, tables_dir)).drop("parte")
 
 
 def format_notifications(dataset: DataFrame) -> DataFrame:
@@ -127,3 +135,47 @@ def format_notifications(dataset: DataFrame) -> DataFrame:
 def snp_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contract dataset as one notification message per contract."""
     return format_notifications(contract_dataset_frame(spark, tables_dir))
+
+
+PARTY = "struct<id_pessoa:string,cnpj:string>"
+
+
+def _registro1_parties(written: DataFrame) -> DataFrame:
+    """Contracts and parties of written first-record output. Each party has a detail record per
+    position day; contracts without parties have first records only."""
+    return written.groupBy("numero_contrato").agg(F.collect_set("parte").alias("partes"))
+
+
+def _snp_parties(written: DataFrame) -> DataFrame:
+    """Contracts and parties of written notifications, read from their messages."""
+    message = F.from_json("mensagem", f"tomadores array<{PARTY}>, garantidores array<{PARTY}>")
+
+    def parties(field: str, role: str) -> Column:
+        return F.transform(F.col(f"_m.{field}"), lambda p: F.struct(F.lit(role).alias("papel"), p["id_pessoa"].alias("id_pessoa"),
+                                                                    p["cnpj"].alias("cnpj")))
+
+    return written.withColumn("_m", message).select("numero_contrato", F.array_distinct(F.concat(
+        parties("tomadores", BORROWER), parties("garantidores", GUARANTOR))).alias("partes"))
+
+
+# Event name -> (formats the dataset, lists the contracts and parties of what was written).
+EVENTS = {"Registro1": (format_registro1, _registro1_parties), "SNP": (format_notifications, _snp_parties)}
+
+
+def deliver(dataset: DataFrame, events: Sequence[str], target: str) -> DataFrame:
+    """Write each event's output of one dataset below ``target`` and account for every party in
+    it: one row per event, contract and party, read back from the outputs."""
+    spark, accounts = dataset.sparkSession, []
+    for event in events:
+        layout, parties = EVENTS[event]
+        layout(dataset).write.parquet(f"{target}/{event}")
+        accounts.append(parties(spark.read.parquet(f"{target}/{event}"))
+                        .select(F.lit(event).alias("evento"), "numero_contrato", F.explode_outer("partes").alias("p"))
+                        .select("evento", "numero_contrato", "p.papel", "p.id_pessoa", "p.cnpj"))
+    return reduce(DataFrame.unionByName, accounts)
+
+
+def deliver_contract_events(spark: SparkSession, tables_dir: str, events: Sequence[str] = ("Registro1", "SNP"),
+                            target: str | None = None) -> DataFrame:
+    """Build the contract dataset once, deliver every event from it and list the parties delivered."""
+    return deliver(contract_dataset(spark, tables_dir), events, target or work_path(spark, "deliveries"))

@@ -86,3 +86,22 @@ def preview_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The first 20 rows of the rating report, repeatably."""
     return preview(rating_report(read_table(spark, tables_dir, "classificacoes"),
                                  read_table(spark, tables_dir, "correntistas")), 20)
+
+
+def merge_tax_ids(ratings: DataFrame, holders: DataFrame) -> DataFrame:
+    """One master record per tax id, however its rows punctuate it, with the distinct values
+    of both tables as sorted lists. Rows without a letter or digit in the tax id are dropped."""
+    def rows(df: DataFrame, tax_id: str, **values: str) -> DataFrame:
+        return df.select(F.upper(F.regexp_replace(tax_id, "[^0-9A-Za-z]", "")).alias("documento"), *[
+            F.expr(values.get(name, "CAST(NULL AS STRING)")).alias(name)
+            for name in ("nomes", "tipos_pessoa", "segmentos", "classificacoes")])
+
+    both = rows(ratings, "cpfcnpj", segmentos="segmento", classificacoes="upper(classificacao)").unionByName(
+        rows(holders, "num_doc", nomes="nome", tipos_pessoa="lower(tipo_pessoa)"))
+    return both.where("documento <> ''").groupBy("documento").agg(*[
+        F.sort_array(F.collect_set(name)).alias(name) for name in both.columns[1:]])
+
+
+def tax_id_master(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ratings and account holders merged into one record per tax id."""
+    return merge_tax_ids(read_table(spark, tables_dir, "classificacoes"), read_table(spark, tables_dir, "correntistas"))

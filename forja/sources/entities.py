@@ -8,6 +8,7 @@ declared schema, so the conformance step that follows cannot tell them apart.
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +24,8 @@ ENTITIES = {
     "identificacao_pessoas": ("identificacao_pessoas", tables.IDENTIFICACAO_PESSOAS,
                               conform.conform_identifications),
     "dados_cadastrais": ("dados_cadastrais", tables.DADOS_CADASTRAIS, conform.conform_registry),
+    "posicoes_diarias": ("posicoes_diarias", tables.POSICOES_DIARIAS, conform.conform_positions),
+    "ipocs": ("ipocs", tables.IPOCS, conform.conform_codes),
 }
 
 
@@ -87,11 +90,8 @@ class CatalogEntitySource(EntitySource):
         return frame.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in fields])
 
 
-def entity_row_counts(source: EntitySource) -> DataFrame:
-    """Rows per conformed entity: a cheap check that a source serves all four."""
-    frames = [source.extract(name).agg(F.count(F.lit(1)).alias("n_rows"))
-              .select(F.lit(name).alias("entity"), "n_rows") for name in ENTITIES]
-    result = frames[0]
-    for frame in frames[1:]:
-        result = result.unionByName(frame)
-    return result
+def extract_all(source: EntitySource) -> DataFrame:
+    """The conformed rows of every entity in one table, named in ``entidade``; columns that an
+    entity lacks are NULL."""
+    frames = [source.extract(name).select(F.lit(name).alias("entidade"), "*") for name in ENTITIES]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)

@@ -169,8 +169,10 @@ def test_catalog_and_file_entities_agree(spark, tables_dir):
         a, b = from_catalog.extract(name), from_files.extract(name)
         assert a.schema == b.schema
         assert same_multiset(rows(a), rows(b))
-    counts = dict(rows(entities.entity_row_counts(from_catalog)))
-    assert counts["contratos"] == len(read_pylist(tables_dir, "contratos"))
+    every = entities.extract_all(from_catalog)
+    for name in entities.ENTITIES:
+        one = from_files.extract(name)
+        assert same_multiset(rows(every.where(F.col("entidade") == name).select(one.columns)), rows(one))
 
 
 def test_json_entity_source(spark, tables_dir, scratch):
