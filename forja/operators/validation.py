@@ -299,10 +299,8 @@ def unknown_fields(records: DataFrame) -> DataFrame:
 def title_case_letter_runs(text: Column) -> Column:
     """Each run of letters starts upper case and continues lower case; other
     characters are kept."""
-    chars = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    cased = F.transform(chars, lambda c, i: F.when(
-        F.coalesce(F.get(chars, i - 1).rlike("\\A\\p{L}\\z"), F.lit(False)), F.lower(c))
-        .otherwise(F.upper(c)))
+    runs = F.regexp_extract_all(text, F.lit("\\p{L}+|\\P{L}+"), 0)
+    cased = F.transform(runs, lambda run: F.concat(F.upper(F.substring(run, 1, 1)), F.lower(F.substr(run, F.lit(2)))))
     return F.array_join(cased, "")
 
 

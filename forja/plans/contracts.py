@@ -560,14 +560,14 @@ def missing_position_days(contratos: DataFrame, positions: DataFrame) -> DataFra
     """For each current contract, the calendar days between its first and last
     position day that have no position row.
 
-    The day sequence of a contract is bounded by its span of days, not by its rows.
+    Each day is compared with the contract's next one, and only the days between are made.
     """
     current = snapshots.current_contracts(contratos).select(KEY)
-    days = (positions.select(KEY, F.to_date("data_posicao", "yyyy-MM-dd").alias("dia")).distinct()
-            .join(current, KEY, "left_semi"))
-    spans = days.groupBy(KEY).agg(F.min("dia").alias("first"), F.max("dia").alias("last"))
-    every_day = spans.select(KEY, F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))).alias("dia"))
-    missing = every_day.join(days, [KEY, "dia"], "left_anti")
+    following = F.lead("dia").over(Window.partitionBy(KEY).orderBy("dia"))
+    gaps = (positions.select(KEY, F.to_date("data_posicao", "yyyy-MM-dd").alias("dia")).distinct()
+            .join(current, KEY, "left_semi").withColumn("_next", following)
+            .where(F.datediff("_next", "dia") > 1))
+    missing = gaps.select(KEY, F.explode(F.sequence(F.date_add("dia", 1), F.date_sub("_next", 1))).alias("dia"))
     return missing.select(_contract_text(), F.date_format("dia", "yyyy-MM-dd").alias("dia_sem_posicao"))
 
 
