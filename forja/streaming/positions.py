@@ -1,17 +1,15 @@
 """Daily positions kept current as they arrive on a stream.
 
-The stream is reduced by a stateful aggregation, one state row per (contract,
-position day) holding the best row seen so far under the "greatest snapshot, then
-greatest balance, then greatest overdue amount" order. In update mode each
-micro-batch emits only the keys whose state it touched; those upserts are appended
-to a change log partitioned by batch id. The current table is the same reduction
-applied to the log, which is idempotent, so reading it never depends on how the
-input was split into batches.
-
-Restated and late rows may arrive at any time, so there is no watermark: the state
-holds one row per key. On a cluster, use the RocksDB state store provider
-(``spark.sql.streaming.stateStore.providerClass``) so that state lives on local
-disk rather than in executor memory.
+Each micro-batch is reduced to the best row per (contract, position day) under the
+"greatest snapshot, then greatest balance, then greatest overdue amount" order and
+appended to a change log partitioned by batch id. The current table is the same
+reduction applied to the log. It is associative and idempotent, so neither late and
+restated rows nor the way the input was split into batches matter, and the stream
+keeps no state.
+
+Every ``COMPACT_EVERY`` batches the log is folded into that batch's part, marked
+``whole``. Readers start from the last whole part that a later batch has followed, so
+they never depend on one still being written; parts before it may be archived.
 """
 
 from __future__ import annotations
@@ -23,7 +21,8 @@ from forja import tables
 from forja.operators.snapshots import current_positions
 from forja.session import checkpoint_root, stream_table_path, work_path
 
-KEYS = ["numero_contrato_servico", "data_posicao"]
+COMPACT_EVERY = 100
+LOG_SCHEMA = tables.POSICOES_DIARIAS + ", batch_id BIGINT, whole INT"
 
 # The drained target in DuckDB SQL: per (contract, day), the row of the greatest
 # snapshot, then the greatest balance, then the greatest overdue amount (NULL lowest).
@@ -32,30 +31,37 @@ SELECT * FROM posicoes_diarias
 QUALIFY row_number() OVER (PARTITION BY numero_contrato_servico, data_posicao
     ORDER BY anomesdia DESC, valor_saldo_devedor DESC NULLS LAST, valor_atraso DESC NULLS LAST) = 1
 """
-ORDER = ["anomesdia", "valor_saldo_devedor", "valor_atraso"]
 
 
-def best_position_per_key(stream: DataFrame) -> DataFrame:
-    """Stateful reduction of a positions stream to the best row per key."""
-    best = F.max(F.struct(*[F.col(c) for c in ORDER])).alias("_b")
-    return stream.groupBy(*KEYS).agg(best).select(*KEYS, *[F.col(f"_b.{c}").alias(c) for c in ORDER])
+def _change_log(spark: SparkSession, target: str, before: int | None = None) -> DataFrame:
+    """The parts of the log that hold every change, of the batches before ``before`` if given."""
+    log = spark.read.schema(LOG_SCHEMA).parquet(f"{target}/changes")
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    last = log.agg(F.max("batch_id")).first()[0]
+    start = log.where((F.col("whole") == 1) & (F.col("batch_id") < last)).agg(F.max("batch_id")).first()[0]
+    return log.where(F.col("batch_id") >= (start or 0)).drop("batch_id", "whole")
 
 
-def _write_changes(target: str):
+def _write_changes(target: str, compact_every: int = COMPACT_EVERY):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{target}/changes/batch_id={batch_id}")
+        changes = batch.select(*tables.POSICOES_DIARIAS_COLUMNS)
+        whole = batch_id > 0 and batch_id % compact_every == 0
+        if whole:
+            changes = changes.unionByName(_change_log(batch.sparkSession, target, before=batch_id))
+        current_positions(changes).write.mode("overwrite") \
+            .parquet(f"{target}/changes/batch_id={batch_id}/whole={int(whole)}")
     return write
 
 
 def read_current_positions(spark: SparkSession, target: str) -> DataFrame:
     """The current table: one row per (contract, position day) from the change log."""
-    log = spark.read.schema(tables.POSICOES_DIARIAS + ", batch_id BIGINT").parquet(f"{target}/changes")
-    return current_positions(log.drop("batch_id")).select(*tables.POSICOES_DIARIAS_COLUMNS)
+    return current_positions(_change_log(spark, target)).select(*tables.POSICOES_DIARIAS_COLUMNS)
 
 
 def run_positions_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
                          max_files_per_trigger: int | None = None, available_now: bool = True,
-                         schema: str = tables.POSICOES_DIARIAS):
+                         schema: str = tables.POSICOES_DIARIAS, compact_every: int = COMPACT_EVERY):
     """Start (or resume) the upsert stream from Parquet files at ``source``.
 
     With ``available_now`` the query processes everything present and stops;
@@ -64,8 +70,7 @@ def run_positions_upsert(spark: SparkSession, source: str, target: str, checkpoi
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = (best_position_per_key(reader.parquet(source)).writeStream
-              .outputMode("update").foreachBatch(_write_changes(target))
+    writer = (reader.parquet(source).writeStream.foreachBatch(_write_changes(target, compact_every))
               .option("checkpointLocation", checkpoint))
     if available_now:
         writer = writer.trigger(availableNow=True)

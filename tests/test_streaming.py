@@ -33,7 +33,7 @@ def test_positions_upsert_survives_restarts(spark, tables_dir, scratch):
     positions.run_positions_upsert(spark, f"{source}/*", target, ckpt, max_files_per_trigger=1)
     positions.run_positions_upsert(spark, f"{source}/*", target, ckpt, max_files_per_trigger=1)
     _drop(parts[2:], source)
-    positions.run_positions_upsert(spark, f"{source}/*", target, ckpt, max_files_per_trigger=1)
+    positions.run_positions_upsert(spark, f"{source}/*", target, ckpt, max_files_per_trigger=1, compact_every=2)
     got = rows(positions.read_current_positions(spark, target))
     want = rows(snapshots.current_positions(raw))
     assert same_multiset(got, want), diff(got, want)
@@ -47,6 +47,20 @@ def test_positions_batch_replay_is_idempotent(spark, odd, scratch):
     assert same_multiset(rows(positions.read_current_positions(spark, f"{scratch}/t")), rows(batch))
 
 
+def test_compacted_log_is_read_from_its_last_whole_part(spark, odd, scratch):
+    raw = read_table(spark, odd, "posicoes_diarias")
+    write = positions._write_changes(f"{scratch}/t", compact_every=2)
+    for k in range(6):
+        write(raw.where(F.pmod("numero_contrato_servico", F.lit(6)) == k), k)
+        write(raw.where(F.pmod("numero_contrato_servico", F.lit(6)) == k), k)
+    want = snapshots.current_positions(raw.where("numero_contrato_servico IS NOT NULL"))
+    got = positions.read_current_positions(spark, f"{scratch}/t")
+    assert same_multiset(rows(got), rows(want))
+    assert {f.split("batch_id=")[1][0] for f in got.inputFiles()} >= {"4", "5"}
+    read = positions._change_log(spark, f"{scratch}/t")
+    assert read.count() == want.count()
+
+
 def test_validate_users_stream_matches_batch(spark, tables_dir, scratch):
     raw = read_table(spark, tables_dir, "registros_usuarios")
     parts = _split_into_files(raw, "recebido_em", "u", 3)
@@ -78,13 +92,13 @@ def test_prepare_chunks_stream_matches_batch(spark, tables_dir, scratch):
 
 def test_resends_within_and_across_batches(spark, scratch):
     # Records made up for the test: record 1 and its resend in one batch, record 1
-    # resent again and record 2 in the next batch.
+    # resent again under an earlier time and record 2 in the next batch.
     from datetime import datetime
     payload = '{"nome": "Ana", "email": "ana@ex.com", "idade": 30}'
     schema = "record_id long, recebido_em timestamp_ntz, origem string, payload string"
     first = spark.createDataFrame([(1, datetime(2026, 1, 1, 9), "app", payload),
                                    (1, datetime(2026, 1, 1, 5), "portal", payload)], schema)
-    second = spark.createDataFrame([(1, datetime(2026, 1, 2), "lote", payload),
+    second = spark.createDataFrame([(1, datetime(2025, 1, 2), "lote", payload),
                                     (2, datetime(2026, 1, 2), "app", '{"nome": "x"}')], schema)
     source, sinks, ckpt = f"{scratch}/src", f"{scratch}/sinks", f"{scratch}/ckpt"
     first.coalesce(1).write.parquet(f"{source}/a")
