@@ -64,7 +64,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_str(contents)
         spec = json.loads(contents)
         self.pieces = cutter(spec)
-        self.special = [t["content"] for t in spec["added_tokens"]]
+        self.special = re.compile("|".join(re.escape(t["content"]) for t in spec["added_tokens"]) or r"(?!)", re.IGNORECASE)
         normaliser = spec.get("normalizer") or {}
         self.ignores_case = any(n["type"] == "Lowercase" for n in normaliser.get("normalizers", [normaliser]) if n)
         self.known: dict[str, bytes] = {}
@@ -91,7 +91,7 @@ class Encoder:
     def _stem(self, piece: str) -> tuple[str, ...]:
         """A word and the mark after it have ids of their own; so has a word in lower case
         where the tokenizer ignores case."""
-        if self.ignores_case and piece.isascii() and not any(s in piece for s in self.special):
+        if self.ignores_case and piece.isascii() and not self.special.search(piece):
             piece = piece.lower()
         if piece[-1:] in MARKS and piece[-2:-1].isalnum():
             return piece[:-1], piece[-1]

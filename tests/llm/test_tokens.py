@@ -25,7 +25,7 @@ SPEC = {name: tokenizer_file(name) for name in (WORDS, BYTES)}
 LIBRARY = {name: Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name)) for name in SPEC}
 ENCODER = {name: Encoder(SPEC[name]) for name in SPEC}
 MERGER = {name: PairMerger(SPEC[name]) for name in SPEC}
-SNIPPETS = ["the", "The", "don't", " ", "  ", "\n", "\r\n", "\t", "aaaaaaaaaaa", "<|endoftext|>", "<|startoftext|>", "<|end",
+SNIPPETS = ["the", "The", "don't", " ", "  ", "\n", "\r\n", "\t", "aaaaaaaaaaa", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|end",
             "é", "é", "́", "İ", "ΟΔΟΣ", "東京", "🙂", "1234", "...", "\x1c", "\x85", " ", " ", "'s", "banana", "x" * 150, "Été.", "WORD,", "ß", "ΣΣ.", "ǅ", "²", "a1."]
 texts = st.lists(st.one_of(st.sampled_from(SNIPPETS), st.text(max_size=6)), max_size=20).map("".join)
 
