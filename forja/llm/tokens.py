@@ -15,11 +15,13 @@ from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 
 # Pieces a worker remembers (about 200 bytes each) and the longest piece worth remembering.
 REMEMBERED = 600_000
 LONGEST = 100
+TOGETHER = 500  # new words encoded as one text
 MARKS = (".", ",", ";", ":", "!", "?")
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
@@ -68,6 +70,11 @@ class Encoder:
         normaliser = spec.get("normalizer") or {}
         self.ignores_case = any(n["type"] == "Lowercase" for n in normaliser.get("normalizers", [normaliser]) if n)
         self.known: dict[str, bytes] = {}
+        # Ids that end a word, where the tokenizer marks word ends and drops the white space between.
+        suffix = spec["model"].get("end_of_word_suffix")
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        if suffix and self.pieces("a b") == ["a", "b"]:
+            self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text. Texts are taken together so that the library is called once for all."""
@@ -76,8 +83,7 @@ class Encoder:
         new = set(chain.from_iterable(cut)).difference(known)
         stems = {p: self._stem(p) for p in new}
         unseen = list(set(chain.from_iterable(stems.values())).difference(known))
-        for word, found in zip(unseen, self.tokenizer.encode_batch_fast(unseen, add_special_tokens=False)):
-            known[word] = array("I", found.ids).tobytes()
+        known.update(self._new_words(unseen))
         for piece, words in stems.items():
             if len(words) > 1 or words[0] is not piece:
                 known[piece] = b"".join([known[w] for w in words])
@@ -88,6 +94,26 @@ class Encoder:
                 del known[piece]
         return coded
 
+    def _new_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
+        """Words with their ids. Words of letters alone go to the library many at a time, as one
+        text that is cut again where words end."""
+        alone = words
+        if self.ends.any():
+            letters = [w for w in words if w.isalpha()]
+            alone = [w for w in words if not w.isalpha()]
+            groups = [letters[i:i + TOGETHER] for i in range(0, len(letters), TOGETHER)]
+            found = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+            for group, one in zip(groups, found):
+                ids = np.array(one.ids, "<u4")
+                ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
+                if len(ends) == len(group):
+                    coded = ids.tobytes()
+                    yield from zip(group, [coded[a:b] for a, b in zip([0, *ends], ends)])
+                else:  # a letter whose lower case is more than a letter
+                    alone += group
+        for word, one in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            yield word, array("I", one.ids).tobytes()
+
     def _stem(self, piece: str) -> tuple[str, ...]:
         """A word and the mark after it have ids of their own; so has a word in lower case
         where the tokenizer ignores case."""

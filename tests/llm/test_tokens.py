@@ -43,6 +43,14 @@ def test_ids_and_counts_are_the_library_s(name, text):
     assert MERGER[name].count([text, text]) == [len(want)] * 2
 
 
+def test_words_encoded_together_keep_their_ids():
+    rng = random.Random(6)
+    for letters in ("aeinstr", "aéñßüÉ", "abİ", "東京a", "ΣΟςa"):
+        text = " ".join("".join(rng.choice(letters) for _ in range(rng.randint(1, 12))) for _ in range(3_000))
+        for name in SPEC:
+            assert np.frombuffer(ENCODER[name].encode([text])[0], "<u4").tolist() == library_ids(name, text)
+
+
 def test_counts_of_long_words():
     rng = random.Random(5)
     for alphabet in ("ab", "aeinst", "0", "é"):
