@@ -1,10 +1,10 @@
-"""Boilerplate lines found as log-like templates.
+"""Recurring lines, and boilerplate lines found as log-like templates.
 
-A line's template is found by walking a tree of fixed depth: first its number of tokens, then
-its leading tokens, then the rest. Tokens that carry a digit are variable fields and count as
-one wildcard, so lines that differ only in dates, numbers or addresses share a template. A
-template that recurs across documents is boilerplate: its lines stay in the first document
-that has them and are dropped from the others.
+A line whose words occur in a second document is a repeat. Beyond that, tokens that carry a
+digit are variable fields and count as one wildcard, so lines that differ only in dates,
+numbers or addresses share a template; a template that recurs across enough documents is
+boilerplate. Either way the lines stay in the first document that has them and are dropped
+from the others.
 """
 
 from __future__ import annotations
@@ -14,38 +14,53 @@ from pyspark.sql import functions as F
 
 from forja.llm.common import WHITE, doc_key, materialise
 
-# A whole token with a digit in it; possessive, so that long tokens are read once.
-VARIABLE = r"(?<![^\x20\x09-\x0D])[^0-9\x20\x09-\x0D]*+[0-9][^\x20\x09-\x0D]*+"
+# A whole token with a digit in it, between single spaces; possessive, so that long tokens are read once.
+VARIABLE = r"(?<![^ ])[^0-9 ]*+[0-9][^ ]*+"
 
 
-def templates(lines: Column, depth: int = 3) -> Column:
-    """Each line's place in the template tree: its branch and a hash of the whole template.
+def _key(text: str) -> Column:
+    """96 bits that stand for a text."""
+    return F.struct(F.hash(text).alias("a"), F.xxhash64(text).alias("b"))
 
-    NULL for a line without tokens. Tokens are made in a step of their own, so that each
-    line is read once.
+
+def _beyond_first(lines: DataFrame, key: str, least: int) -> DataFrame:
+    """``doc`` and ``line`` of the lines whose ``key`` is in ``least`` documents, but for the first.
+
+    A missing id comes before all others.
     """
-    tokens = F.transform(lines, lambda x: F.array_remove(F.split(F.regexp_replace(x, VARIABLE, "<*>"), WHITE), ""))
-    return F.transform(tokens, lambda t: F.when(F.size(t) > 0, F.struct(
-        F.hash(F.size(t), F.slice(t, 1, depth)).alias("branch"), F.xxhash64(t).alias("leaf"))))
+    no_id = F.max(F.col("doc").isNull())
+    n_docs = F.count_distinct("doc") + no_id.cast("int")
+    # Two documents differ at the ends, which needs no list of them.
+    enough = (F.min("doc") < F.max("doc")) | (no_id & F.min("doc").isNotNull()) if least == 2 else n_docs >= least
+    known = (lines.where(F.col(key).isNotNull()).groupBy(F.col(key).alias("_known"))
+             .agg(F.when(~no_id, F.min("doc")).alias("_first"), enough.alias("_enough")).where("_enough"))
+    return (lines.join(known, F.col(key) == F.col("_known")).where(~F.col("doc").eqNullSafe(F.col("_first")))
+            .select("doc", "line"))
+
 
+def drop_recurring_lines(docs: DataFrame, min_docs: int = 5) -> DataFrame:
+    """Drop lines that an earlier document has, and boilerplate that varies in its fields.
 
-def drop_recurring_lines(docs: DataFrame, min_docs: int = 5, depth: int = 3) -> DataFrame:
-    """Drop lines whose template occurs in at least ``min_docs`` documents, but for the first.
+    A line goes if a document with a smaller id has the same words, or if its template occurs
+    in at least ``min_docs`` documents of which this is not the first.
 
     Returns one row per row of ``docs``: ``doc_id``, ``text`` without the dropped lines,
     ``n_lines`` and ``n_dropped``. Blank lines are never dropped. A NULL text stays NULL and has
     no lines; an empty one has one blank line. Rows that repeat an id are one document.
     """
     lines = F.split(F.col("text").cast("string"), "\n")
-    keyed = materialise(docs.select(doc_key().alias("doc"), F.explode(F.array_distinct(templates(lines, depth))).alias("template"))
-                        .where("template IS NOT NULL"), "line-templates")
-    recurring = (keyed.distinct().groupBy(F.col("template").alias("known"))
-                 .agg(F.count("*").alias("n_docs"), F.min("doc").alias("first")).where(F.col("n_docs") >= min_docs))
-    gone = (keyed.join(recurring, F.col("template") == F.col("known")).where(F.col("doc") != F.col("first"))
-            .groupBy(F.col("doc").alias("_doc")).agg(F.collect_set("template").alias("_gone")))
+    odd_space = F.col("_line").rlike(r"[\x09-\x0D]|\x20\x20|^\x20|\x20$")
+    words = F.when(odd_space, F.trim(F.regexp_replace("_line", WHITE, " "))).otherwise(F.col("_line"))
+    keyed = materialise(
+        docs.select(F.col("doc_id").cast("long").alias("doc"), F.explode(F.array_distinct(lines)).alias("_line"))
+        .select("doc", F.xxhash64("_line").alias("line"), words.alias("_words")).where("_words <> ''")
+        .withColumn("_masked", F.when(F.col("_words").rlike("[0-9]"), F.regexp_replace("_words", VARIABLE, "<*>")))
+        .select("doc", "line", _key("_words").alias("same"),
+                F.when(F.col("_masked").isNotNull(), _key("_masked")).alias("template")), "lines")
+    gone = (_beyond_first(keyed, "same", 2).union(_beyond_first(keyed, "template", min_docs))
+            .groupBy(doc_key("doc").alias("_doc")).agg(F.collect_set("line").alias("_gone")))
     kept = F.when(F.col("_gone").isNull(), lines).otherwise(
-        F.filter(F.zip_with(lines, templates(lines, depth), lambda x, t: F.when(
-            t.isNull() | ~F.array_contains("_gone", t), x)), lambda x: x.isNotNull()))
+        F.filter(lines, lambda x: ~F.array_contains("_gone", F.xxhash64(x))))
     n_lines = F.coalesce(F.size(lines), F.lit(0))
     return (docs.select("doc_id", "text", doc_key().alias("_key")).join(gone, F.col("_key") == F.col("_doc"), "left")
             .select("doc_id", kept.alias("_kept"), F.when(F.col("text").isNull(), 0).otherwise(n_lines).alias("n_lines"))

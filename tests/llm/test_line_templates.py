@@ -10,9 +10,12 @@ from corpora import by_id, frame, odd_rows, sentence
 from forja.llm.line_templates import drop_recurring_lines
 
 
+def words(line: str) -> tuple:
+    return tuple(t for t in "".join(" " if c in "\t\n\v\f\r" else c for c in line).split(" ") if t)
+
+
 def plain_template(line: str) -> tuple:
-    tokens = "".join(" " if c in "\t\n\v\f\r" else c for c in line).split(" ")
-    return tuple("<*>" if any(c in "0123456789" for c in t) else t for t in tokens if t)
+    return tuple("<*>" if any(c in "0123456789" for c in t) else t for t in words(line))
 
 
 def test_lines_match_a_dictionary_of_templates(spark):
@@ -23,20 +26,34 @@ def test_lines_match_a_dictionary_of_templates(spark):
         lines.insert(rng.randrange(6), f"Printed on 2024-01-{i % 28 + 1:02} page {i} of\t{2 * i}")
         lines.insert(rng.randrange(6), "" if i % 2 else "All rights reserved.")
         rows.append((i, "\n".join(lines), None, None, None))
-    seen = defaultdict(set)
+    seen, same = defaultdict(set), defaultdict(set)
     for doc_id, text, *_ in rows:
         for line in (text or "").split("\n"):
             seen[plain_template(line)].add(doc_id)
+            same[words(line)].add(doc_id)
+
+    def stays(line: str, doc_id: int) -> bool:
+        docs = seen[plain_template(line)]
+        return not words(line) or min(same[words(line)]) == doc_id and (len(docs) < 5 or min(docs) == doc_id)
+
     got = by_id(drop_recurring_lines(frame(spark, rows)))
     assert len(got) == len(rows)
     for doc_id, text, *_ in rows:
         lines = text.split("\n") if text is not None else []
-        kept = [x for x in lines if not plain_template(x) or len(seen[plain_template(x)]) < 5 or min(seen[plain_template(x)]) == doc_id]
+        kept = [x for x in lines if stays(x, doc_id)]
         assert got[doc_id] == {"doc_id": doc_id, "text": "\n".join(kept) if text is not None else None,
                                "n_lines": len(lines), "n_dropped": len(lines) - len(kept)}
     assert sum(got[i]["n_dropped"] for i in range(300, 340)) == 39 + 19
 
 
+def test_a_line_in_two_documents_stays_in_the_first(spark):
+    rows = [(i, f"Own words of {'abc'[i]}\nSame in two\n\nRoom 7", None, None, None) for i in range(2)]
+    rows += [(2, "Room 8", None, None, None), (None, "No id\nRoom 9", None, None, None), (3, "No id", None, None, None)]
+    got = by_id(drop_recurring_lines(frame(spark, rows)))
+    assert {i: r["text"] for i, r in got.items()} == {
+        0: rows[0][1], 1: "Own words of b\n", 2: "Room 8", None: "No id\nRoom 9", 3: ""}
+
+
 def test_very_long_tokens_and_empty_tables(spark):
     rows = [(i, "x" * 300_000 + "\n" + "1" * 300_000, None, None, None) for i in range(6)]
     got = by_id(drop_recurring_lines(frame(spark, rows)))
