@@ -54,6 +54,17 @@ def test_a_line_in_two_documents_stays_in_the_first(spark):
         0: rows[0][1], 1: "Own words of b\n", 2: "Room 8", None: "No id\nRoom 9", 3: ""}
 
 
+def test_templates_that_vary_in_words(spark):
+    names, topics = ["Alice", "Bob", "Carol", "Dave", "Eve", "Frank"], ["News", "Sport", "Music", "Food", "Art", "Law"]
+    posts = [f"Posted by {a} in {b}" for a in names for b in topics]
+    prose = [f"Posted by {w} {v} {u}" for w, v, u in zip("abcdefgh", "ijklmnop", "qrstuvwx")]
+    few = [f"Written for {w} at home" for w in names[:4]]
+    rows = [(i, f"{line}\nend {'x' * i}", None, None, None) for i, line in enumerate(posts + prose + few)]
+    got = by_id(drop_recurring_lines(frame(spark, rows)))
+    assert [i for i in sorted(got) if got[i]["n_dropped"]] == list(range(1, len(posts)))
+    assert got[1]["text"] == "end x"
+
+
 def test_very_long_tokens_and_empty_tables(spark):
     rows = [(i, "x" * 300_000 + "\n" + "1" * 300_000, None, None, None) for i in range(6)]
     got = by_id(drop_recurring_lines(frame(spark, rows)))
