@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import pickle
+import shutil
 import tempfile
 from collections.abc import Iterator
 
@@ -86,22 +87,22 @@ class TextTree:
         stub.spilled = tempfile.TemporaryFile()
         for key, value in _walk(heaviest, path):
             pickle.dump((key, value), stub.spilled)
+        for inner in _stubs(heaviest):  # moved earlier, when the first fork lay deeper
+            inner.spilled.seek(0)
+            shutil.copyfileobj(inner.spilled, stub.spilled)
+            inner.spilled.close()
         node.children[heaviest.label[0]] = stub
 
     def items(self) -> Iterator[tuple[bytes, tuple]]:
         """Every string with its merged value."""
         yield from _walk(self.root, b"")
-        stack = [self.root]
-        while stack:
-            node = stack.pop()
-            stack += node.children.values()
-            if node.spilled is not None:
-                part = TextTree(self.limit)
-                node.spilled.seek(0)
-                while (record := _load(node.spilled)) is not None:
-                    part.add(*record)
-                node.spilled.close()
-                yield from part.items()
+        for node in _stubs(self.root):
+            part = TextTree(self.limit)
+            node.spilled.seek(0)
+            while (record := _load(node.spilled)) is not None:
+                part.add(*record)
+            node.spilled.close()
+            yield from part.items()
 
 
 def _load(file) -> tuple | None:
@@ -131,11 +132,22 @@ def _weight(top: _Node) -> int:
     total, stack = 0, [top]
     while stack:
         node = stack.pop()
-        total += len(node.label) + 200
+        if node.spilled is None:
+            total += len(node.label) + 200
         stack += node.children.values()
     return total
 
 
+def _stubs(top: _Node) -> Iterator[_Node]:
+    """The nodes whose subtrees are in files."""
+    stack = [top]
+    while stack:
+        node = stack.pop()
+        stack += node.children.values()
+        if node.spilled is not None:
+            yield node
+
+
 def _walk(top: _Node, path: bytes) -> Iterator[tuple[bytes, tuple]]:
     stack = [(top, path)]
     while stack:

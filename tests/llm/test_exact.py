@@ -59,3 +59,15 @@ def test_tree_spills_subtrees_and_loses_nothing():
     assert tree.held <= 2 * tree.limit
     items = list(tree.items())
     assert len(items) == len(want) and dict(items) == want
+
+
+def test_a_later_spill_keeps_what_an_earlier_one_moved():
+    rng = random.Random(4)
+    head = b"<html><head>"
+    keys = [head + b"<title>" + bytes(rng.choice(b"abc") for _ in range(40)) for _ in range(400)]
+    keys += [b"", head + b"<meta>", b"{}"] + [bytes(rng.choice(b"xyz") for _ in range(40)) for _ in range(400)]
+    tree = TextTree(limit=20_000)
+    for i, key in enumerate(keys + keys):
+        tree.add(key, (-1, False, i, 1))
+    items = list(tree.items())
+    assert len(items) == len(keys) and dict(items) == {key: (-1, False, i, 2) for i, key in enumerate(keys)}
