@@ -31,13 +31,13 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in training order, repeated as the source weights ask."""
-    return mixing.mixed_documents(docs, MIX_SCHEDULES)
+    """Documents in training order with their time, repeated as the source weights ask."""
+    return mixing.mixed_documents(docs, MIX_SCHEDULES, time_col="training_time")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The place of every token in sequences of 1024."""
-    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
+    """The place of every token in sequences of 1024, numbered in training order."""
+    return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"), time_col="training_time")
 
 
 STAGES = [

@@ -123,9 +123,12 @@ def in_training_order(plan: DataFrame) -> DataFrame:
     return plan.drop("_before", "_schedule").orderBy(F.col("position").asc_nulls_last(), "doc_id")
 
 
-def mixed_documents(docs: DataFrame, schedules: list[Schedule], share: float = 1.5, most: float = 2.0) -> DataFrame:
+def mixed_documents(docs: DataFrame, schedules: list[Schedule], share: float = 1.5, most: float = 2.0,
+                    time_col: str | None = None) -> DataFrame:
     """The documents of the mix in training order, with their columns as given.
 
+    ``time_col`` names a column to add: the training time, 0 to 1, of each use.
+
     A document that the mix starts twice appears twice. Documents are not cut, so a source
     may exceed its target by the rest of one document.
     """
@@ -139,4 +142,4 @@ def mixed_documents(docs: DataFrame, schedules: list[Schedule], share: float = 1
             .where("_size > 0").withColumn("_nth", F.row_number().over(same_id)))
     return (rows.join(uses, F.col("_doc") == F.col("_used"))
             .select("_row", F.explode(F.get("_uses", F.col("_nth") - 1)).alias("_time"))
-            .orderBy("_time", "_row.doc_id").select("_row.*"))
+            .orderBy("_time", "_row.doc_id").select("_row.*", *[F.col("_time").alias(time_col)] * (time_col is not None)))

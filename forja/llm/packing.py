@@ -4,6 +4,9 @@ Documents longer than a sequence are cut; the piece lengths form a histogram wit
 per length, so the packing itself never sees documents. Lengths are placed longest first,
 each into the emptiest open sequences that have room, and identical sequences are kept as
 one pattern with a count. Documents then find their places by their rank within a length.
+
+Documents that come with a training time are packed in slices: each slice of time has its own
+histogram and its own run of sequence numbers, so that sequences follow the training order.
 """
 
 from __future__ import annotations
@@ -22,6 +25,11 @@ from forja.llm.tokens import batch, encoded
 
 _PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
+SLICE_SEQUENCES = 200  # sequences that a slice of training time holds on average, at least
+MOST_SLICES = 100
+# A piece's bin (its slice and length) and its rank there make one number; ranks stay below 2^40.
+RANK_BITS = 40
+
 
 def pack_lengths(histogram: dict[int, int], capacity: int) -> list[tuple[tuple[int, ...], int]]:
     """Patterns ``(lengths in order, number of sequences)`` that hold every length once."""
@@ -66,27 +74,40 @@ def _cut(contents: str, capacity: int, end_id: int, keep_ids: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             out = []
-            for doc_id, ids in encoded(contents, rows):
+            for (doc_id, ids), time in zip(encoded(contents, rows), rows[2].to_pylist()):
                 ids += end
                 for at in range(0, len(ids), 4 * capacity):
                     piece = ids[at:at + 4 * capacity]
-                    out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, piece))
-            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
-            columns = list(zip(*out)) or [()] * 6
-            yield batch({n: (c, pa.binary() if n == "ids" else pa.int64()) for n, c in zip(names, columns)})
+                    out.append((doc_id, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4, time, piece))
+            names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "_time"] + ["ids"] * keep_ids
+            columns = list(zip(*out)) or [()] * 7
+            types = {"ids": pa.binary(), "_time": pa.float64()}
+            yield batch({n: (c, types.get(n, pa.int64())) for n, c in zip(names, columns)})
 
     return run
 
 
+def slice_slots(histogram: dict[int, dict[int, int]], capacity: int) -> np.ndarray:
+    """``slots`` of each slice's lengths, with sequences numbered on from slice to slice.
+
+    The first column is the bin: the length plus ``capacity + 1`` for each earlier slice.
+    """
+    tables, sequence = [np.empty((0, 4), np.int64)], 0
+    for part in sorted(histogram):
+        patterns = pack_lengths(histogram[part], capacity)
+        tables.append(slots(patterns) + [part * (capacity + 1), 0, sequence, 0])
+        sequence += sum(count for _, count in patterns)
+    return np.concatenate(tables)
+
+
 def _place(table: np.ndarray):
-    # Length and rank as one number; ranks stay below 2^45.
-    starts = (table[:, 0] << 45) + table[:, 1]
+    starts = (table[:, 0] << RANK_BITS) + table[:, 1]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            length, rank = rows["length"].to_numpy(), rows["_rank"].to_numpy()
-            slot = table[np.searchsorted(starts, (length << 45) + rank, side="right") - 1]
-            kept = [n for n in rows.schema.names if n != "_rank"]
+            place, rank = rows["_bin"].to_numpy(), rows["_rank"].to_numpy()
+            slot = table[np.searchsorted(starts, (place << RANK_BITS) + rank, side="right") - 1]
+            kept = [n for n in rows.schema.names if n not in ("_bin", "_rank")]
             yield pa.RecordBatch.from_arrays(
                 [*[rows[n] for n in kept], pa.array(slot[:, 2] + rank - slot[:, 1]), pa.array(slot[:, 3])],
                 [*kept, "sequence_id", "offset"])
@@ -95,7 +116,7 @@ def _place(table: np.ndarray):
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id: int = 0,
-                   keep_ids: bool = False) -> DataFrame:
+                   keep_ids: bool = False, time_col: str | None = None) -> DataFrame:
     """Place every token of every document, each followed by ``end_id``, in a sequence.
 
     ``tokenizer`` holds the contents of a ``tokenizers`` file. Returns one row per piece:
@@ -104,17 +125,30 @@ def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = 1024, end_id
     in the sequence, and with ``keep_ids`` the ``ids`` themselves. The pieces of a sequence
     lie side by side from offset 0. NULL and empty texts are a lone ``end_id``. Rows that
     repeat an id are separate documents; an empty table gives no sequences.
+
+    ``time_col`` names each document's training time from 0 to 1 (NULL counts as 0). Time is
+    then cut into up to ``MOST_SLICES`` equal slices, and sequence numbers rise with the slices.
     """
-    schema = _PIECE + ", ids binary" * keep_ids
-    pieces = materialise(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-                         .mapInArrow(_cut(tokenizer, capacity, end_id, keep_ids), schema), "pieces")
-    # At most one row per length up to the capacity.
-    histogram = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
-    table = slots(pack_lengths(histogram, capacity))
-    ranked = running_totals(pieces.withColumn("_one", F.lit(1).cast("long")), ["length"],
+    time = F.lit(0.0) if time_col is None else F.coalesce(F.col(time_col).cast("double"), F.lit(0.0))
+    pieces = materialise(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"),
+                                     time.alias("_time"))
+                         .mapInArrow(_cut(tokenizer, capacity, end_id, keep_ids),
+                                     _PIECE + ", _time double" + ", ids binary" * keep_ids), "pieces")
+    slices = 1
+    if time_col is not None:
+        sequences_needed = (pieces.agg(F.sum("length")).first()[0] or 0) // capacity
+        slices = max(1, min(sequences_needed // SLICE_SEQUENCES, MOST_SLICES, (1 << 63 - RANK_BITS) // (capacity + 1)))
+    part = F.least(F.floor(F.col("_time") * slices), F.lit(slices - 1)).cast("long")
+    pieces = pieces.withColumn("_bin", part * (capacity + 1) + F.col("length")).drop("_time")
+    # At most one row per slice and length up to the capacity.
+    histogram = defaultdict(dict)
+    for r in pieces.groupBy("_bin").count().collect():
+        histogram[r["_bin"] // (capacity + 1)][r["_bin"] % (capacity + 1)] = r["count"]
+    table = slice_slots(histogram, capacity)
+    ranked = running_totals(pieces.withColumn("_one", F.lit(1).cast("long")), ["_bin"],
                             ["doc_id", "start", "ids_crc32"], "_one", "_rank").drop("_one")
     ranked = ranked.select(*pieces.columns, "_rank")
-    return ranked.mapInArrow(_place(table), schema + ", sequence_id long, offset long")
+    return ranked.mapInArrow(_place(table), _PIECE + ", ids binary" * keep_ids + ", sequence_id long, offset long")
 
 
 def sequences(packed: DataFrame, capacity: int = 1024, pad_id: int = 0) -> DataFrame:

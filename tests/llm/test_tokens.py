@@ -9,11 +9,12 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
-from corpora import by_id, frame, odd_rows
+from corpora import by_id, frame, odd_rows, sentence
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
+from forja.llm import packing
 from forja.llm.packing import pack_documents, pack_lengths, sequences
 from forja.llm.token_counts import PairMerger, count_tokens
 from forja.llm.token_files import STEPS, Frequencies, decode_ids, encode_ids, read_token_files, write_token_files
@@ -107,6 +108,24 @@ def test_packed_pieces_hold_every_id_once(spark):
     assert pack_documents(frame(spark, []), SPEC[BYTES]).collect() == []
 
 
+def test_sequences_follow_training_time(spark, monkeypatch):
+    monkeypatch.setattr(packing, "SLICE_SEQUENCES", 5)
+    rng = random.Random(6)
+    rows = [(i % 300, sentence(rng, rng.randint(1, 300)), i / 599 if i else None) for i in range(600)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, at double").repartition(5)
+    packed = pack_documents(docs, SPEC[BYTES], time_col="at").collect()
+    time = {(i, zlib.crc32(np.array([*library_ids(BYTES, t), 0], "<u4").tobytes())): at or 0.0 for i, t, at in rows}
+    placed = sorted((p.sequence_id, time[p.doc_id, p.ids_crc32]) for p in packed if p.length == p.doc_tokens)
+    latest = 0.0
+    for _, at in placed:
+        assert at > latest - 0.1
+        latest = max(latest, at)
+    used = defaultdict(int)
+    for p in packed:
+        used[p.sequence_id] += p.length
+    assert sorted(used) == list(range(len(used))) and max(used.values()) <= 1024
+
+
 @pytest.mark.parametrize("n", [0, 1, 2, 63, 1_000, 70_000])
 def test_coder_round_trip_from_any_checkpoint(n):
     rng = np.random.default_rng(n)
