@@ -43,10 +43,21 @@ def doc_key(column: str = "doc_id") -> Column:
     return F.struct(F.col(column).cast("long").alias("id"))
 
 
-def without(docs: DataFrame, gone: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose ``doc_id`` is in ``gone``; columns as given."""
-    marked = gone.select(doc_key().alias("_gone"))
-    return docs.join(marked, doc_key() == F.col("_gone"), "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, written so that it stays the same."""
+    return materialise(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-rows")
+
+
+def first_of_groups(rows: DataFrame, groups: DataFrame, *order: Column) -> DataFrame:
+    """One row of each group, with the columns given to ``numbered``.
+
+    ``groups`` has ``row`` and ``group`` for every row. The row that stays is the first by
+    ``order``, then by ``doc_id`` with NULL last; of repeated rows it is any one.
+    """
+    rank = F.struct(*order, F.col("doc_id").isNull(), F.col("doc_id").cast("long"), F.col("_row").alias("row"))
+    stays = (groups.join(rows.select(F.col("_row").alias("_own"), rank.alias("rank")), F.col("row") == F.col("_own"))
+             .groupBy("group").agg(F.min("rank").alias("first")).select(F.col("first.row").alias("_stays")))
+    return rows.join(stays, F.col("_row") == F.col("_stays"), "left_semi").drop("_row")
 
 
 def running_totals(df: DataFrame, group: list[str], order: list[str], value: str, out: str,

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forja.llm.common import WHITE, without
+from forja.llm.common import WHITE, first_of_groups, numbered
 
 # Bytes of text one tree holds in memory before a subtree is moved to a temporary file.
 TREE_BYTES = 64 << 20
@@ -226,5 +226,11 @@ def exact_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The documents that stay, with all their columns."""
-    return without(docs, exact_groups(docs).where("NOT kept"))
+    """One row of each group of equal texts, with all its columns.
+
+    The row with most code points stays, then the one with the smallest id. Rows are told
+    apart even if they repeat an id or have none.
+    """
+    rows = numbered(docs)
+    groups = exact_groups(rows, id_col="_row").select(F.col("doc_id").alias("row"), F.col("keep_id").alias("group"))
+    return first_of_groups(rows, groups, -F.coalesce(F.length("text"), F.lit(0)))

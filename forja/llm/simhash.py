@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forja.llm.common import linked_groups, materialise, thin_links, without
+from forja.llm.common import first_of_groups, linked_groups, materialise, numbered, thin_links
 
 GROUP = 2_000        # fingerprints under one key that are compared in one block
 CHUNK = 1_000_000    # index rows a task holds at a time
@@ -155,5 +155,10 @@ def simhash_groups(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFr
 
 
 def drop_near_copies(docs: DataFrame, words: int = 4, distance: int = 4) -> DataFrame:
-    """The document with the smallest id of each group, with its columns as given."""
-    return without(docs, simhash_groups(docs, words, distance).where("doc_id <> component_id"))
+    """The document with the smallest id of each group, with its columns as given.
+
+    Exactly one row of a group stays, also if its rows repeat an id or have none.
+    """
+    rows = numbered(docs)
+    found = simhash_groups(rows.select(F.col("_row").alias("doc_id"), "text"), words, distance)
+    return first_of_groups(rows, found.select(F.col("doc_id").alias("row"), F.col("component_id").alias("group")))

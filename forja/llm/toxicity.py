@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forja.llm.common import materialise, without
+from forja.llm.common import materialise
 
 # Common insults in English, German, French, Spanish and Portuguese.
 INSULTS = """idiot moron stupid dumb loser scum trash pathetic worthless disgusting clown imbecile bastard jerk
@@ -143,6 +143,11 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> tuple[
     return lexicon, fit_linear(fired, label_posteriors(fired, found["toxic"].to_numpy()))
 
 
+def _scores(texts: pa.Array, lexicon: dict[str, int], weights: np.ndarray) -> np.ndarray:
+    odds = np.array([weights[votes(t, lexicon)].sum() for t in texts.to_pylist()]) + weights[-1]
+    return 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """Score every document: ``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` (0 or 1).
 
@@ -154,8 +159,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
-            odds = np.array([weights[votes(t, lexicon)].sum() for t in rows["text"].to_pylist()]) + weights[-1]
-            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(1 / (1 + np.exp(-np.clip(odds, -500, 500))), pa.float64())],
+            yield pa.RecordBatch.from_arrays([rows["doc_id"], pa.array(_scores(rows["text"], lexicon, weights), pa.float64())],
                                              ["doc_id", "score"])
 
     return (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
@@ -164,6 +168,12 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -
                     (F.col("score") >= threshold).cast("int").alias("predicted")))
 
 
-def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents not predicted to be toxic, with their columns as given."""
-    return without(docs, score_toxicity(docs, labels).where("predicted = 1"))
+def drop_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
+    """The rows whose own text is not predicted to be toxic, with their columns as given."""
+    lexicon, weights = fit(docs, labels)
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in batches:
+            yield rows.filter(pa.array(_scores(rows["text"], lexicon, weights) < threshold, pa.bool_()))
+
+    return docs.mapInArrow(clean, docs.schema)

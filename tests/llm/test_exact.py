@@ -44,6 +44,12 @@ def test_null_ids_and_repeated_ids(spark):
                                            (None, None, 1, True)], key=str)
 
 
+def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+    texts = [(None, "a b"), (None, "ab"), (None, "other"), (7, "a b"), (7, "a b"), (7, "third"), (8, "q"), (8, "q"), (None, "q")]
+    kept = drop_copies(frame(spark, [(i, t, None, None, None) for i, t in texts])).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == [(7, "a b"), (7, "third"), (8, "q"), (None, "other")]
+
+
 def test_empty_table(spark):
     assert exact_groups(frame(spark, [])).collect() == []
 

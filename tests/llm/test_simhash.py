@@ -53,6 +53,13 @@ def test_groups_match_a_search_over_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(want.values()))
 
 
+def test_one_near_copy_stays_whatever_the_ids(spark):
+    rng = random.Random(9)
+    a, b = sentence(rng, 80), sentence(rng, 80)
+    rows = [(i, t, None, None, None) for i, t in [(None, a), (None, a.replace(" ", "\n")), (None, b), (3, a), (3, a), (3, b)]]
+    assert sorted((r.doc_id, r.text) for r in drop_near_copies(frame(spark, rows)).collect()) == sorted([(3, a), (3, b)])
+
+
 def test_crowded_keys_lose_no_link(spark):
     rng = random.Random(4)
     prints = {}

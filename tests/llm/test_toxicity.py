@@ -49,3 +49,10 @@ def test_without_labels_the_general_lexicon_decides(spark):
     got = by_id(score_toxicity(frame(spark, rows), spark.createDataFrame([], LABELS)))
     assert {i: r["predicted"] for i, r in got.items()} == {1: 0, 2: 1, 3: 0}
     assert score_toxicity(frame(spark, []), spark.createDataFrame([], LABELS)).collect() == []
+
+
+def test_a_toxic_row_takes_no_other_row_along(spark):
+    """The texts are made up."""
+    rows = [(i, t, None, None, None) for i in (None, 4) for t in ("what a lovely day", "you are an IDIOT")]
+    kept = drop_toxic(frame(spark, rows), spark.createDataFrame([], LABELS)).collect()
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == [(4, rows[0][1]), (None, rows[0][1])]
