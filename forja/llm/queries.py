@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forja.llm import (embeddings, exact, line_templates, mixing, packing, repeats, simhash, token_counts, token_files,
-                       toxicity)
+from forja.llm import (divergence, embeddings, exact, line_templates, mixing, packing, repeats, resampling, simhash,
+                       token_counts, token_files, toxicity)
 from forja.llm.common import read_corpus
 from forja.llm.tokens import tokenizer_file
 from forja.session import work_path
@@ -67,3 +67,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recurring_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All documents without boilerplate lines."""
     return line_templates.drop_recurring_lines(read_corpus(spark, tables_dir, "documents"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each source's distance from the others of its language, and its 200 most typical terms."""
+    return divergence.source_divergence(read_corpus(spark, tables_dir, "documents"))
+
+
+def resampled_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tenth of the documents drawn to resemble the benchmark texts, with all documents' scores."""
+    return resampling.resample(read_corpus(spark, tables_dir, "documents"), read_corpus(spark, tables_dir, "benchmark"))
