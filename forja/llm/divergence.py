@@ -7,10 +7,11 @@ joined back to the chunk counts. What is shuffled grows with the distinct chunks
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,67 +21,97 @@ from forja.llm.common import materialise
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 SCALE = 1_000_000_000
-# Distinct chunks a task holds before it passes its counts on.
-HELD = 300_000
-_COUNTS = "lang string, source string, chunk string, n long, docs array<long>"
+BLOCK = 32 << 20  # bytes of text whose chunks are counted together
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows of up to ``BLOCK`` bytes of text at a time, and at least one."""
+    held, size = [], 0
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch["text"]).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < len(ends):
+            before = int(ends[at - 1]) if at else 0
+            stop = max(int(np.searchsorted(ends, before + BLOCK - size, "right")), at + (not held))
+            held.append(batch.slice(at, stop - at))
+            size += int(ends[stop - 1]) - before if stop > at else 0
+            at = stop
+            if at < len(ends):
+                yield pa.Table.from_batches(held)
+                held, size = [], 0
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _runs(*keys: np.ndarray) -> np.ndarray:
+    """Where a new combination starts in sorted keys."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.logical_or.reduce([k[1:] != k[:-1] for k in keys])
+    return np.flatnonzero(new)
 
 
 def chunk_counts(docs: DataFrame, min_docs: int) -> DataFrame:
-    """Partial counts of each chunk by language and source: ``n`` occurrences, and in ``docs``
-    the numbers of the documents that have it, or none if there are ``min_docs`` or more."""
-    fields = pa.schema([("lang", pa.string()), ("source", pa.string()), ("chunk", pa.string()), ("n", pa.int64()),
-                        ("docs", pa.list_(pa.int64()))])
-
-    def passed_on(groups: dict) -> Iterator[pa.RecordBatch]:
-        for (lang, source), (counts, places) in groups.items():
-            chunks = list(counts)
-            for at in range(0, len(chunks), 20_000):
-                part = chunks[at:at + 20_000]
-                columns = [[lang] * len(part), [source] * len(part), pa.array(part, pa.binary()).cast(pa.string()),
-                           [counts[c] for c in part], [p if len(p := places[c]) < min_docs else [] for c in part]]
-                yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, fields)], schema=fields)
+    """Partial counts of each chunk by language and source: ``n`` occurrences in ``n_docs``
+    documents, whose numbers are in ``docs`` if they are fewer than ``min_docs``.
 
+    Documents of one source are brought together first, which leaves far fewer rows to join; a
+    source of any size is split over tasks.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        groups: dict = {}
-        held = 0
-        for batch in batches:
-            for number, lang, source, text in zip(*[column.to_pylist() for column in batch.columns]):
-                counts, places = groups.setdefault((lang, source), (Counter(), {}))
-                held -= len(counts)
-                chunks = text.split()  # of bytes: at ASCII white space alone
-                counts.update(chunks)
-                for chunk in set(chunks):
-                    known = places.get(chunk)
-                    if known is None:
-                        places[chunk] = (number,)
-                    elif len(known) < min_docs:
-                        places[chunk] = (*known, number)
-                held += len(counts)
-                if held > HELD:
-                    yield from passed_on(groups)
-                    groups, held = {}, 0
-        yield from passed_on(groups)
-
-    return docs.select(F.monotonically_increasing_id().alias("number"), "lang", "source",
-                       F.col("text").cast("binary").alias("text")).mapInArrow(count, _COUNTS)
-
-
-def term_counts(docs: DataFrame, min_docs: int) -> DataFrame:
-    """Occurrences ``n`` of each term by language and source, and ``n_docs``, the documents there
-    that have it; from ``min_docs`` on that may be any number not below it."""
+        for block in _blocks(batches):
+            split = pc.ascii_split_whitespace(block["text"].combine_chunks().cast(pa.string()))
+            words = pc.dictionary_encode(split.flatten())
+            row = np.repeat(np.arange(len(split)), np.diff(split.offsets.to_numpy()))
+            groups = pc.dictionary_encode(pc.binary_join_element_wise(block["lang"], block["source"], "\0")).combine_chunks()
+            chunk, group = words.indices.to_numpy(), groups.indices.to_numpy()[row]
+            filled = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)[chunk]
+            chunk, group, row = chunk[filled], group[filled].astype(np.int64), row[filled]
+            if not len(chunk):
+                continue
+            # Rows are in order already, and stay so among equal keys.
+            key = group * len(words.dictionary) + chunk
+            order = np.argsort(key, kind="stable")
+            key, row = key[order], row[order]
+            places = _runs(key, row)  # one per chunk and document
+            first = _runs(key[places])  # one per chunk and group
+            n_docs = np.diff(first, append=len(places))
+            n = np.diff(places[first], append=len(key))
+            few = n_docs < min_docs
+            numbers = block["number"].to_numpy()[row[places[np.repeat(few, n_docs)]]]
+            at = order[places[first]]
+            owner = row[places[first]]
+            offsets = np.concatenate([[0], np.cumsum(n_docs * few)])
+            columns = {"lang": block["lang"].combine_chunks().take(owner), "source": block["source"].combine_chunks().take(owner),
+                       "chunk": words.dictionary.take(chunk[at]), "n": pa.array(n, pa.int64()), "n_docs": pa.array(n_docs, pa.int64()),
+                       "docs": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(numbers, pa.int64()))}
+            yield from pa.table(columns).to_batches(max_chunksize=50_000)
+
+    return (docs.select(F.monotonically_increasing_id().alias("number"), "lang", "source", "text").hint("rebalance", "lang", "source")
+            .mapInArrow(count, "lang string, source string, chunk string, n long, n_docs long, docs array<long>"))
+
+
+def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
+    """Occurrences ``n`` of each term by ``lang`` and ``source``; and the terms, ``_lang`` and
+    ``_term``, that ``min_docs`` documents of their language have, with their occurrences there."""
     counts = materialise(chunk_counts(docs, min_docs), "chunk-counts")
     term = F.explode(F.regexp_extract_all(F.translate("_chunk", UPPER, LOWER), F.lit(TERM), F.lit(0)))
-    terms = (counts.select(F.col("chunk").alias("_chunk")).distinct().select("_chunk", term.alias("term"))
-             .groupBy("_chunk", "term").agg(F.count("*").alias("_times")))
-    found = counts.join(terms, F.col("chunk") == F.col("_chunk"))
-    many = F.size("docs") == 0
-    # The occurrences stand beside the first document alone, so that they are summed once.
-    place = F.explode_outer(F.transform("docs", lambda d, i: F.struct(d.alias("doc"), (i == 0).alias("first"))))
-    return (found.select("lang", "source", "term", (F.col("n") * F.col("_times")).alias("n"), many.alias("many"), place.alias("place"))
-            .groupBy("lang", "source", "term", "place.doc")
-            .agg(F.sum(F.when(F.col("many") | F.col("place.first"), F.col("n"))).alias("n"), F.max("many").alias("many"))
-            .groupBy("lang", "source", "term")
-            .agg(F.sum("n").alias("n"), (F.count("doc") + F.max("many").cast("int") * min_docs).alias("n_docs")))
+    terms = materialise(counts.select(F.col("chunk").alias("_chunk")).distinct().select("_chunk", term.alias("term"))
+                        .groupBy("_chunk", "term").agg(F.count("*").alias("_times")), "chunk-terms")
+    found = materialise(
+        counts.join(terms.hint("shuffle_hash"), F.col("chunk") == F.col("_chunk")).groupBy("lang", "source", "term")
+        .agg(F.sum(F.col("n") * F.col("_times")).alias("n"), F.max("n_docs").alias("least"), F.sum("n_docs").alias("most")),
+        "term-counts")
+    # A document may have a term in several chunks, so chunk counts only bound the documents.
+    bounds = materialise(found.groupBy(F.col("lang").alias("_lang"), F.col("term").alias("_term"))
+                         .agg(F.sum("n").alias("lang_n"), F.sum("least").alias("least"), F.sum("most").alias("most"))
+                         .where(F.col("most") >= min_docs), "frequent-terms")
+    unsure = bounds.where(F.col("least") < min_docs).select("_lang", "_term", "lang_n")
+    places = (terms.join(unsure, F.col("term") == F.col("_term"))
+              .join(counts, (F.col("chunk") == F.col("_chunk")) & (F.col("lang") == F.col("_lang")))
+              .select("_lang", "_term", "lang_n", F.explode("docs").alias("doc")))
+    sure = places.groupBy("_lang", "_term", "lang_n").agg(F.count_distinct("doc").alias("n_docs")).where(F.col("n_docs") >= min_docs)
+    kept = bounds.where(F.col("least") >= min_docs).select("_lang", "_term", "lang_n").union(sure.drop("n_docs"))
+    return found.select("lang", "source", "term", "n"), materialise(kept, "kept-terms")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
@@ -111,10 +142,7 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     empty table gives no rows.
     """
     plain = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts = materialise(term_counts(plain, min_docs), "term-counts")
-    kept = materialise(counts.groupBy("lang", "term").agg(F.sum("n").alias("n"), F.sum("n_docs").alias("n_docs"))
-                       .where(F.col("n_docs") >= min_docs).select(F.col("lang").alias("_lang"), F.col("term").alias("_term"),
-                                                                  F.col("n").alias("lang_n")), "kept-terms")
+    counts, kept = term_counts(plain, min_docs)
     found = counts.join(kept, (F.col("lang") == F.col("_lang")) & (F.col("term") == F.col("_term")))
     langs = kept.groupBy("_lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
     sums = found.groupBy(F.col("lang").alias("_sum_lang"), F.col("source").alias("_sum_source")).agg(
@@ -159,15 +187,43 @@ def source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
     in_other = (frequent.select(F.col("lang").alias("_lang"), F.col("source").alias("other"), F.col("p").alias("q"), "times")
                 .join(own, (F.col("lang") == F.col("_lang")) & (F.col("source") != F.col("other")))
                 .select("lang", "source", "other", (F.col("times") * _distance(p0, q)).alias("value")))
-    # One entry per source, of which the result has all pairs.
-    here = F.collect_list(F.struct("source", "p", F.col("absent").alias("p0")))
-    both = (shares.groupBy("lang", "term").agg(here.alias("_all")).where(F.size("_all") > 1)
-            .select("lang", "_all", F.explode("_all").alias("_a")).select("lang", "_a", F.explode("_all").alias("_b"))
-            .where("_a.source <> _b.source")
-            .select("lang", F.col("_a.source").alias("source"), F.col("_b.source").alias("other"), F.col("_a.p").alias("p"),
-                    F.col("_a.p0").alias("p0"), F.col("_b.p").alias("q"), F.col("_b.p0").alias("q0"))
-            .select("lang", "source", "other",
-                    (_distance(p, q) - _distance(p, q0) - _distance(p0, q) + _distance(p0, q0)).alias("value")))
-    parts = [x.groupBy("lang", "source", "other").agg(F.sum("value").alias("value")) for x in (neither, in_own, in_other, both)]
+    parts = [neither, in_own, in_other, _in_both(shares)]
+    parts = [x.groupBy("lang", "source", "other").agg(F.sum("value").alias("value")) for x in parts]
     whole = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
     return whole.groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
+
+
+def _in_both(shares: DataFrame) -> DataFrame:
+    """What terms found in both sources of a pair change in the pair's sum, added up by task."""
+    def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
+        return (p - q) ** 2 // q
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = pc.dictionary_encode(pc.list_flatten(batch["source"]))
+            source = names.indices.to_numpy().astype(np.int64)
+            lang = pc.dictionary_encode(batch["lang"])
+            p, p0 = (pc.list_flatten(batch[c]).to_numpy() for c in ("p", "p0"))
+            size = pc.list_value_length(batch["source"]).to_numpy()
+            start = np.repeat(np.cumsum(size) - size, size)
+            found = []
+            # Each entry beside the one ``step`` places on in its term's list, around the end.
+            for step in range(1, int(size.max(initial=0))):
+                a = np.flatnonzero(np.repeat(size, size) > step)
+                b = start[a] + (a - start[a] + step) % np.repeat(size, size)[a]
+                value = distance(p[a], p[b]) - distance(p[a], p0[b]) - distance(p0[a], p[b]) + distance(p0[a], p0[b])
+                key = (np.repeat(lang.indices.to_numpy(), size)[a] * len(names.dictionary) + source[a]) * len(names.dictionary) + source[b]
+                order = np.argsort(key, kind="stable")
+                first = _runs(key[order])
+                found.append((key[order][first], np.add.reduceat(value[order], first)))
+            if found:
+                key, value = (np.concatenate(side) for side in zip(*found))
+                rest, b = np.divmod(key, len(names.dictionary))
+                of, a = np.divmod(rest, len(names.dictionary))
+                yield pa.RecordBatch.from_arrays([lang.dictionary.take(of), names.dictionary.take(a), names.dictionary.take(b),
+                                                  pa.array(value, pa.int64())], ["lang", "source", "other", "value"])
+
+    # One entry per source, of which the result has all pairs.
+    terms = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", F.col("absent").alias("p0"))).alias("_all"))
+    return (terms.where(F.size("_all") > 1).select("lang", "_all.source", "_all.p", "_all.p0")
+            .mapInArrow(add, "lang string, source string, other string, value long"))

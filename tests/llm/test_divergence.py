@@ -63,8 +63,8 @@ def test_distances_match_plain_counting(spark):
     assert len(got) == len(set(got)) and set(got) == brute_force(rows)
 
 
-def test_counts_passed_on_early_and_few_ranks(spark, monkeypatch):
-    monkeypatch.setattr(divergence, "HELD", 20)
+def test_small_blocks_and_few_ranks(spark, monkeypatch):
+    monkeypatch.setattr(divergence, "BLOCK", 300)
     rows = several_languages()
     got = [tuple(r) for r in source_divergence(frame(spark, rows, parts=2), min_docs=2, top=3).collect()]
     assert len(got) == len(set(got)) and set(got) == brute_force(rows, min_docs=2, top=3)
