@@ -62,10 +62,11 @@ def chunk_counts(docs: DataFrame, min_docs: int) -> DataFrame:
             split = pc.ascii_split_whitespace(block["text"].combine_chunks().cast(pa.string()))
             words = pc.dictionary_encode(split.flatten())
             row = np.repeat(np.arange(len(split)), np.diff(split.offsets.to_numpy()))
-            groups = pc.dictionary_encode(pc.binary_join_element_wise(block["lang"], block["source"], "\0")).combine_chunks()
-            chunk, group = words.indices.to_numpy(), groups.indices.to_numpy()[row]
+            lang, source = (block[c].combine_chunks().dictionary_encode() for c in ("lang", "source"))
+            groups = lang.indices.to_numpy().astype(np.int64) * len(source.dictionary) + source.indices.to_numpy()
+            chunk, group = words.indices.to_numpy(), groups[row]
             filled = pc.not_equal(words.dictionary, "").to_numpy(zero_copy_only=False)[chunk]
-            chunk, group, row = chunk[filled], group[filled].astype(np.int64), row[filled]
+            chunk, group, row = chunk[filled], group[filled], row[filled]
             if not len(chunk):
                 continue
             # Rows are in order already, and stay so among equal keys.
@@ -81,7 +82,7 @@ def chunk_counts(docs: DataFrame, min_docs: int) -> DataFrame:
             at = order[places[first]]
             owner = row[places[first]]
             offsets = np.concatenate([[0], np.cumsum(n_docs * few)])
-            columns = {"lang": block["lang"].combine_chunks().take(owner), "source": block["source"].combine_chunks().take(owner),
+            columns = {"lang": block["lang"].take(owner), "source": block["source"].take(owner),
                        "chunk": words.dictionary.take(chunk[at]), "n": pa.array(n, pa.int64()), "n_docs": pa.array(n_docs, pa.int64()),
                        "docs": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(numbers, pa.int64()))}
             yield from pa.table(columns).to_batches(max_chunksize=50_000)
@@ -90,34 +91,35 @@ def chunk_counts(docs: DataFrame, min_docs: int) -> DataFrame:
             .mapInArrow(count, "lang string, source string, chunk string, n long, n_docs long, docs array<long>"))
 
 
-def term_counts(docs: DataFrame, min_docs: int) -> tuple[DataFrame, DataFrame]:
-    """Occurrences ``n`` of each term by ``lang`` and ``source``; and the terms, ``_lang`` and
-    ``_term``, that ``min_docs`` documents of their language have, with their occurrences there."""
+def frequent_terms(docs: DataFrame, min_docs: int) -> DataFrame:
+    """The terms that ``min_docs`` documents of their language have: ``lang``, ``term``, ``n``
+    occurrences, and ``source`` and ``counts``, the sources that have it with their occurrences."""
     counts = materialise(chunk_counts(docs, min_docs), "chunk-counts")
     term = F.explode(F.regexp_extract_all(F.translate("_chunk", UPPER, LOWER), F.lit(TERM), F.lit(0)))
     terms = materialise(counts.select(F.col("chunk").alias("_chunk")).distinct().select("_chunk", term.alias("term"))
                         .groupBy("_chunk", "term").agg(F.count("*").alias("_times")), "chunk-terms")
-    found = materialise(
-        counts.join(terms.hint("shuffle_hash"), F.col("chunk") == F.col("_chunk")).groupBy("lang", "source", "term")
-        .agg(F.sum(F.col("n") * F.col("_times")).alias("n"), F.max("n_docs").alias("least"), F.sum("n_docs").alias("most")),
-        "term-counts")
     # A document may have a term in several chunks, so chunk counts only bound the documents.
-    bounds = materialise(found.groupBy(F.col("lang").alias("_lang"), F.col("term").alias("_term"))
-                         .agg(F.sum("n").alias("lang_n"), F.sum("least").alias("least"), F.sum("most").alias("most"))
-                         .where(F.col("most") >= min_docs), "frequent-terms")
-    unsure = bounds.where(F.col("least") < min_docs).select("_lang", "_term", "lang_n")
+    found = (counts.join(terms.hint("shuffle_hash"), F.col("chunk") == F.col("_chunk"))
+             .select("lang", "source", "term", (F.col("n") * F.col("_times")).alias("n"), "n_docs").repartition("lang", "term")
+             .groupBy("lang", "term", "source").agg(F.sum("n").alias("n"), F.max("n_docs").alias("least"), F.sum("n_docs").alias("most"))
+             .groupBy("lang", "term").agg(F.sum("n").alias("n"), F.sum("least").alias("least"), F.sum("most").alias("most"),
+                                          F.collect_list(F.struct("source", "n")).alias("_all")))
+    found = materialise(found.where(F.col("most") >= min_docs)
+                        .select("lang", "term", "n", "least", "_all.source", F.col("_all.n").alias("counts")), "possible-terms")
+    unsure = found.where(F.col("least") < min_docs).select(F.col("lang").alias("_lang"), F.col("term").alias("_term"))
     places = (terms.join(unsure, F.col("term") == F.col("_term"))
               .join(counts, (F.col("chunk") == F.col("_chunk")) & (F.col("lang") == F.col("_lang")))
-              .select("_lang", "_term", "lang_n", F.explode("docs").alias("doc")))
-    sure = places.groupBy("_lang", "_term", "lang_n").agg(F.count_distinct("doc").alias("n_docs")).where(F.col("n_docs") >= min_docs)
-    kept = bounds.where(F.col("least") >= min_docs).select("_lang", "_term", "lang_n").union(sure.drop("n_docs"))
-    return found.select("lang", "source", "term", "n"), materialise(kept, "kept-terms")
+              .select("_lang", "_term", F.explode("docs").alias("doc")))
+    enough = places.groupBy("_lang", "_term").agg(F.count_distinct("doc").alias("_docs")).where(F.col("_docs") >= min_docs)
+    proven = found.where(F.col("least") < min_docs).join(
+        enough, (F.col("lang") == F.col("_lang")) & (F.col("term") == F.col("_term")), "left_semi")
+    return materialise(found.where(F.col("least") >= min_docs).union(proven).drop("least"), "frequent-terms")
 
 
 def _share(count: Column, total: Column, terms: Column) -> Column:
     """A term's smoothed share in billionths: exact for any count."""
     above = (count + 1).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    return 1 + F.call_function("div", above, (total + terms).cast("decimal(20,0)"))
+    return 1 + F.call_function("div", above, F.greatest(total + terms, F.lit(1)).cast("decimal(20,0)"))
 
 
 def _distance(p: Column, q: Column) -> Column:
@@ -140,90 +142,117 @@ def source_divergence(docs: DataFrame, min_docs: int = 3, top: int = 200) -> Dat
     NULL text, language and source count as empty. Each row is a document, whatever its id. A
     source without kept terms still has its pairs, of distance 0 if the language keeps none. An
     empty table gives no rows.
+
+    The result has all pairs of a language's sources, which bounds their number; totals by source
+    are therefore sent to all tasks.
     """
     plain = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    counts, kept = term_counts(plain, min_docs)
-    found = counts.join(kept, (F.col("lang") == F.col("_lang")) & (F.col("term") == F.col("_term")))
-    langs = kept.groupBy("_lang").agg(F.sum("lang_n").alias("lang_total"), F.count("*").alias("terms"))
-    sums = found.groupBy(F.col("lang").alias("_sum_lang"), F.col("source").alias("_sum_source")).agg(
-        F.sum("n").alias("total"), F.count("*").alias("present"))
-    groups = plain.select("lang", "source").distinct()
-    groups = (groups.join(langs, F.col("lang") == F.col("_lang"), "left")
+    kept = frequent_terms(plain, min_docs)
+    entries = kept.select("lang", F.explode(F.arrays_zip("source", "counts")).alias("e")).select("lang", "e.source", "e.counts")
+    repeated = materialise(entries.groupBy("lang", "source", F.col("counts").alias("n")).agg(F.count("*").alias("times")), "repeated-counts")
+    langs = kept.groupBy(F.col("lang").alias("_lang")).agg(F.sum("n").alias("lang_total"), F.count("*").alias("terms"))
+    sums = repeated.groupBy(F.col("lang").alias("_sum_lang"), F.col("source").alias("_sum_source")).agg(
+        F.sum(F.col("n") * F.col("times")).alias("total"), F.sum("times").alias("present"))
+    groups = (plain.select("lang", "source").distinct().join(langs, F.col("lang") == F.col("_lang"), "left")
               .join(sums, (F.col("lang") == F.col("_sum_lang")) & (F.col("source") == F.col("_sum_source")), "left")
               .select("lang", "source", *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("total", "present", "terms", "lang_total")]))
-    groups = materialise(groups.withColumn("absent", F.when(F.col("terms") > 0, _share(F.lit(0), F.col("total"), F.col("terms")))),
-                         "source-totals")
-    same_group = [F.col("lang") == F.col("_group_lang"), F.col("source") == F.col("_group_source")]
-    sized = found.select("lang", "source", "term", "n", "lang_n").join(
-        groups.select(F.col("lang").alias("_group_lang"), F.col("source").alias("_group_source"), "total", "terms",
-                      "lang_total", "absent"), same_group)
-    shares = materialise(sized.select("lang", "source", "term", _share(F.col("n"), F.col("total"), F.col("terms")).alias("p"), "absent",
-                                      _share(F.col("lang_n"), F.col("lang_total"), F.col("terms")).alias("q")), "term-shares")
-    terms = (shares.where("p > q").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"),
-                                          _distance(F.col("p"), F.col("q")).alias("value")))
-    pairs = source_distances(shares, groups).select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value")
+    groups = materialise(groups, "source-totals")
+    compared = materialise(compare_terms(kept, groups, top), "compared-terms")
+    terms = compared.where("term IS NOT NULL").select("lang", "source", F.lit("term").alias("part"), F.col("term").alias("item"), "value")
+    in_both = compared.where("term IS NULL").select("lang", "source", "other", "value")
+    pairs = (_apart(repeated, groups).union(in_both).groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
+             .select("lang", "source", F.lit("pair").alias("part"), F.col("other").alias("item"), "value"))
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     return (pairs.withColumn("rank", F.row_number().over(order))
             .union(terms.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top)))
 
 
-def source_distances(shares: DataFrame, groups: DataFrame) -> DataFrame:
-    """``lang, source, other, value``: the summed distance of each source from each other one.
+def _apart(repeated: DataFrame, groups: DataFrame) -> DataFrame:
+    """Parts of the distance of each source from each other one, as if no term were in both.
 
-    Most terms are absent from most sources. The sum therefore starts as if no term were in both
-    sources of a pair, which takes only how often each share occurs in a source, and is corrected
-    by the terms that are in both.
+    Most terms are absent from most sources. What they add takes only how often each count occurs
+    in a source; ``compare_terms`` corrects it by the terms that are in both.
     """
-    own = groups.select("lang", "source", "present", "terms", F.col("absent").alias("p0"))
+    groups = groups.withColumn("absent", _share(F.lit(0), F.col("total"), F.col("terms")))
+    own = groups.select("lang", "source", "present", "terms", F.col("total").alias("own_total"), F.col("absent").alias("p0"))
     other = groups.select(F.col("lang").alias("_lang"), F.col("source").alias("other"), F.col("present").alias("other_present"),
-                          F.col("absent").alias("q0"))
-    p, q, p0, q0 = (F.col(c) for c in ("p", "q", "p0", "q0"))
+                          F.col("total").alias("other_total"), F.col("absent").alias("q0"))
+    p0, q0 = F.col("p0"), F.col("q0")
     pairs = own.join(other, (F.col("lang") == F.col("_lang")) & (F.col("source") != F.col("other")))
-    neither = pairs.select("lang", "source", "other", F.when(F.col("terms") == 0, 0).otherwise(
-        (F.col("terms") - F.col("present") - F.col("other_present")) * _distance(p0, q0)).alias("value"))
-    frequent = materialise(shares.groupBy("lang", "source", "p", "absent").agg(F.count("*").alias("times")), "share-counts")
-    in_own = (frequent.join(other, (F.col("lang") == F.col("_lang")) & (F.col("source") != F.col("other")))
-              .select("lang", "source", "other", (F.col("times") * _distance(p, q0)).alias("value")))
-    in_other = (frequent.select(F.col("lang").alias("_lang"), F.col("source").alias("other"), F.col("p").alias("q"), "times")
-                .join(own, (F.col("lang") == F.col("_lang")) & (F.col("source") != F.col("other")))
-                .select("lang", "source", "other", (F.col("times") * _distance(p0, q)).alias("value")))
-    parts = [neither, in_own, in_other, _in_both(shares)]
-    parts = [x.groupBy("lang", "source", "other").agg(F.sum("value").alias("value")) for x in parts]
-    whole = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
-    return whole.groupBy("lang", "source", "other").agg(F.sum("value").alias("value"))
-
-
-def _in_both(shares: DataFrame) -> DataFrame:
-    """What terms found in both sources of a pair change in the pair's sum, added up by task."""
+    neither = (F.col("terms") - F.col("present") - F.col("other_present")) * _distance(p0, q0)
+    found = [pairs.select("lang", "source", "other", neither.alias("value"))]
+    for side, total in (("source", "own_total"), ("other", "other_total")):
+        one = repeated.select(F.col("lang").alias("_in"), F.col("source").alias("_of"), "n", "times")
+        share = _share(F.col("n"), F.col(total), F.col("terms"))
+        value = _distance(share, q0) if side == "source" else _distance(p0, share)
+        found.append(pairs.join(one, (F.col("lang") == F.col("_in")) & (F.col(side) == F.col("_of")))
+                     .groupBy("lang", "source", "other").agg(F.sum(F.col("times") * value).alias("value")))
+    return found[0].union(found[1]).union(found[2])
+
+
+def compare_terms(kept: DataFrame, groups: DataFrame, top: int) -> DataFrame:
+    """Rows ``lang, source, term, other, value`` of two kinds: with a ``term``, its distance from
+    the language where the source uses it more, less those that others of the same task rule out
+    of the ``top``; and with an ``other`` source, what terms in both change in ``_apart``."""
+    totals = groups.where("terms > 0").toPandas()
+    lang_names, source_names = (pa.array(sorted(set(totals[c])), pa.string()) for c in ("lang", "source"))
+    langs, sources = (pa.array(totals[c], pa.string()) for c in ("lang", "source"))
+    terms = totals["terms"].to_numpy(np.int64)
+    own, all_sources = (totals[c].to_numpy(np.int64) + terms for c in ("total", "lang_total"))
+
+    def named(lang: pa.Array, source: pa.Array) -> np.ndarray:
+        return pc.index_in(lang, lang_names).to_numpy().astype(np.int64) * len(source_names) + pc.index_in(source, source_names).to_numpy()
+
+    names = named(langs, sources)
+    by_name = np.argsort(names)
+
+    def share(n: np.ndarray, whole: np.ndarray) -> np.ndarray:
+        """As ``_share``, three digits at a time, so that no product exceeds 64 bits."""
+        found, rest = np.divmod(n + 1, whole)
+        for _ in range(3):
+            digits, rest = np.divmod(rest * 1000, whole)
+            found = found * 1000 + digits
+        return found + 1
+
     def distance(p: np.ndarray, q: np.ndarray) -> np.ndarray:
         return (p - q) ** 2 // q
 
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        absent = share(np.zeros(len(own), np.int64), own)
         for batch in batches:
-            names = pc.dictionary_encode(pc.list_flatten(batch["source"]))
-            source = names.indices.to_numpy().astype(np.int64)
-            lang = pc.dictionary_encode(batch["lang"])
-            p, p0 = (pc.list_flatten(batch[c]).to_numpy() for c in ("p", "p0"))
             size = pc.list_value_length(batch["source"]).to_numpy()
-            start = np.repeat(np.cumsum(size) - size, size)
-            found = []
+            row = np.repeat(np.arange(len(size)), size)
+            group = by_name[np.searchsorted(names, named(batch["lang"].take(pa.array(row)), batch["source"].flatten()), sorter=by_name)]
+            p = share(batch["counts"].flatten().to_numpy(), own[group])
+            q = share(batch["n"].to_numpy()[row], all_sources[group])
+
+            more = np.flatnonzero(p > q)
+            value = distance(p[more], q[more])
+            order = np.lexsort((-value, group[more]))
+            first = _runs(group[more][order]) if len(order) else order
+            length = np.diff(first, append=len(order))
+            least = value[order][first + np.minimum(length, top) - 1]
+            best = order[value[order] >= np.repeat(least, length)]
+            at = more[best]
+            yield _rows(langs.take(group[at]), sources.take(group[at]), batch["term"].take(row[at]), None, value[best])
+
             # Each entry beside the one ``step`` places on in its term's list, around the end.
+            start, size = np.repeat(np.cumsum(size) - size, size), size[row]
             for step in range(1, int(size.max(initial=0))):
-                a = np.flatnonzero(np.repeat(size, size) > step)
-                b = start[a] + (a - start[a] + step) % np.repeat(size, size)[a]
-                value = distance(p[a], p[b]) - distance(p[a], p0[b]) - distance(p0[a], p[b]) + distance(p0[a], p0[b])
-                key = (np.repeat(lang.indices.to_numpy(), size)[a] * len(names.dictionary) + source[a]) * len(names.dictionary) + source[b]
-                order = np.argsort(key, kind="stable")
-                first = _runs(key[order])
-                found.append((key[order][first], np.add.reduceat(value[order], first)))
-            if found:
-                key, value = (np.concatenate(side) for side in zip(*found))
-                rest, b = np.divmod(key, len(names.dictionary))
-                of, a = np.divmod(rest, len(names.dictionary))
-                yield pa.RecordBatch.from_arrays([lang.dictionary.take(of), names.dictionary.take(a), names.dictionary.take(b),
-                                                  pa.array(value, pa.int64())], ["lang", "source", "other", "value"])
-
-    # One entry per source, of which the result has all pairs.
-    terms = shares.groupBy("lang", "term").agg(F.collect_list(F.struct("source", "p", F.col("absent").alias("p0"))).alias("_all"))
-    return (terms.where(F.size("_all") > 1).select("lang", "_all.source", "_all.p", "_all.p0")
-            .mapInArrow(add, "lang string, source string, other string, value long"))
+                a = np.flatnonzero(size > step)
+                b = start[a] + (a - start[a] + step) % size[a]
+                p0, q0 = absent[group[a]], absent[group[b]]
+                value = distance(p[a], p[b]) - distance(p[a], q0) - distance(p0, p[b]) + distance(p0, q0)
+                pair = group[a] * len(own) + group[b]
+                order = np.argsort(pair, kind="stable")
+                first = _runs(pair[order])
+                a, b = np.divmod(pair[order][first], len(own))
+                yield _rows(langs.take(a), sources.take(a), None, sources.take(b), np.add.reduceat(value[order], first))
+
+    return kept.mapInArrow(compare, "lang string, source string, term string, other string, value long")
+
+
+def _rows(lang: pa.Array, source: pa.Array, term: pa.Array | None, other: pa.Array | None, value: np.ndarray) -> pa.RecordBatch:
+    none = pa.nulls(len(lang), pa.string())
+    return pa.RecordBatch.from_arrays([lang, source, none if term is None else term, none if other is None else other,
+                                       pa.array(value, pa.int64())], ["lang", "source", "term", "other", "value"])
