@@ -115,7 +115,9 @@ def _edges(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
 
 def near_links(prints: DataFrame, distance: int, group: int = GROUP) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct ``print`` values within ``distance`` bits."""
-    index = materialise(prints.select("print").distinct().mapInArrow(_variants(distance), "key long, print long"),
+    # Each fingerprint becomes many rows, so the small table is spread over all tasks before.
+    tasks = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = materialise(prints.select("print").distinct().repartition(tasks).mapInArrow(_variants(distance), "key long, print long"),
                         "fingerprint-index")
     # A key with many fingerprints is cut into parts; every two parts meet in a block of their own.
     crowded = materialise(index.groupBy("key").count().where(F.col("count") > group)
