@@ -29,7 +29,7 @@ PERIOD, COVER = 57, (0, 1, 3, 13, 32, 36, 43, 52)
 SAMPLE = LENGTH - PERIOD + 1     # bytes of a sampled string, so that it lies inside the passage
 
 PIECE = 1 << 20          # text positions taken from a long document at a time
-CHUNK = 3 << 20          # bytes a task hashes at a time
+CHUNK = 1 << 20          # bytes a task hashes at a time
 FILTER_BITS = 28         # the filter has 2**28 bits, 32 MB
 BLOCK_BYTES = 200 << 30  # text per pass over the corpus
 BUCKET_SAMPLES = 1 << 21
