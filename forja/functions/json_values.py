@@ -16,7 +16,9 @@ from forja.functions.text import WS, strip_white_space
 ABSENT, NULL, STRING, BOOLEAN, INTEGER, NUMBER, ARRAY, OBJECT, OTHER = (
     "absent", "null", "string", "boolean", "integer", "number", "array", "object", "other")
 
-_INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
+# JSON types by the first word of a variant's schema.
+_KINDS = {"VOID": NULL, "STRING": STRING, "BOOLEAN": BOOLEAN, "TINYINT": INTEGER, "SMALLINT": INTEGER, "INT": INTEGER,
+          "BIGINT": INTEGER, "DECIMAL": NUMBER, "DOUBLE": NUMBER, "FLOAT": NUMBER, "ARRAY": ARRAY, "OBJECT": OBJECT}
 
 
 def is_object_text(payload: Column) -> Column:
@@ -50,16 +52,10 @@ def field(value: Column, name: str) -> Column:
 def kind(value: Column) -> Column:
     """JSON type of a variant: absent, null, string, boolean, integer (a number written
     without fraction or exponent that fits 64 bits), number, array, object."""
-    schema = F.schema_of_variant(value)
-    return (F.when(value.isNull(), F.lit(ABSENT))
-            .when(F.is_variant_null(value), F.lit(NULL))
-            .when(schema == "STRING", F.lit(STRING))
-            .when(schema == "BOOLEAN", F.lit(BOOLEAN))
-            .when(schema.isin(*_INTEGER_TYPES), F.lit(INTEGER))
-            .when(schema.startswith("DECIMAL") | schema.isin("DOUBLE", "FLOAT"), F.lit(NUMBER))
-            .when(schema.startswith("ARRAY"), F.lit(ARRAY))
-            .when(schema.startswith("OBJECT"), F.lit(OBJECT))
-            .otherwise(F.lit(OTHER)))
+    # The type's first word, looked up once: conditions on it would find the schema again each time.
+    word = F.substring_index(F.substring_index(F.schema_of_variant(value), "(", 1), "<", 1)
+    known = F.create_map(*[F.lit(text) for pair in _KINDS.items() for text in pair])
+    return F.when(value.isNull(), F.lit(ABSENT)).otherwise(F.coalesce(F.try_element_at(known, word), F.lit(OTHER)))
 
 
 def as_string(value: Column) -> Column:

@@ -2,9 +2,8 @@
 
 One row per record goes in; columns describing its violations come out. Rules are
 Column expressions over the parsed payload (see ``forja.functions.json_values``), so
-validation is a pair of projections: no shuffle and no Python. Lists of errors are
-built with ``array_compact(array(when(failed, error), ...))`` and, for the address
-list, ``flatten(transform(addresses, (x, i) -> errors of x at index i))``.
+validation is a pair of projections: no shuffle and no Python. The rule sets are trees for
+the general validator of ``forja.operators.rule_trees``.
 
 Error paths read ``nome``, ``enderecos[1].numero`` (indexes from 0); a payload that is
 not one JSON object reports the single error ``('', 'parse')``.
@@ -28,10 +27,10 @@ from pyspark.sql import functions as F
 
 from forja.functions import json_values as J
 from forja.functions.text import NOT_WS
+from forja.operators.rule_trees import Check, Node, at_least, json_facts, json_violations, not_null, of_kind
 
 FIELDS = ("nome", "email", "idade", "enderecos")
 ADDRESS_FIELDS = ("rua", "numero")
-PATH_RULE = "struct<path:string,rule:string>"
 PATH_RULE_MESSAGE = "struct<path:string,rule:string,message:string>"
 
 # Word characters of the typed rule set's e-mail pattern: Unicode letters, Unicode
@@ -47,30 +46,9 @@ EMAIL_PATTERN = f"\\A[{WORD}.\\-]+@[{WORD}.\\-]+\\.[{WORD}]+\\n?\\z"
 EMAIL_LOCAL = f"\\A{NOT_WS}++\\z"
 EMAIL_LABEL = "\\A[\\p{L}\\p{Nd}\\-]++\\z"
 
-# Messages of the sign-up rule set.
-SIGNUP_MESSAGES = {
-    ("nome", "required"): "Campo obrigatório",
-    ("nome", "min_length"): "Pelo menos um",
-    ("idade", "minimum"): "Tem que ser maior que 18",
-    ("email", "email"): "Email não é valido",
-}
-# Messages of the sign-up rule set where it keeps its defaults.
-SIGNUP_DEFAULTS = {
-    "required": "Missing data for required field.",
-    "null": "Field may not be null.",
-    "string": "Not a valid string.",
-    "integer": "Not a valid integer.",
-    "unknown": "Unknown field.",
-}
-# Messages of the required rule set, translated by field path.
-REQUIRED_RULES_MESSAGES = {
-    "email": "O campo 'email' deve conter um '@'.",
-    "idade": "A idade deve ser maior que zero.",
-}
 # Messages of the two caller-given checks.
 CUSTOM_EMAIL_MESSAGE = "Por favor, forneça um email válido contendo '@'."
 CUSTOM_AGE_MESSAGE = "A idade deve ser maior que zero."
-PARSE_MESSAGE = "Payload is not one JSON object."
 
 
 # --- shared columns ---------------------------------------------------------------
@@ -103,11 +81,6 @@ def _address_facts(x: Column, i: Column) -> Column:
                     J.kind(numero).alias("nk"), F.try_variant_get(numero, "$", "double").alias("nd"))
 
 
-def _integral(kind: Column, value: Column) -> Column:
-    """An integer, or a number without fractional part (from a kind and a double)."""
-    return (kind == J.INTEGER) | ((kind == J.NUMBER) & value.isNotNull() & ~F.isnan(value) & ((value % 1) == 0))
-
-
 def _f(name: str) -> Column:
     return F.col(f"_f_{name}")
 
@@ -116,13 +89,8 @@ def _k(name: str) -> Column:
     return F.col(f"_k_{name}")
 
 
-def _err(path, rule: str, message: str | Column | None = None, with_message: bool = False) -> Column:
-    path_col = F.lit(path) if isinstance(path, str) else path
-    parts = [path_col.alias("path"), F.lit(rule).alias("rule")]
-    if with_message:
-        msg = message if isinstance(message, Column) else F.lit(message).cast("string")
-        parts.append(msg.alias("message"))
-    return F.struct(*parts)
+def _err(path: str, rule: str, message: str) -> Column:
+    return F.struct(F.lit(path).alias("path"), F.lit(rule).alias("rule"), F.lit(message).alias("message"))
 
 
 def _errors(items: list[Column], element_type: str) -> Column:
@@ -246,31 +214,11 @@ def email_syntax(records: DataFrame) -> DataFrame:
     return _cleanup(df.withColumn("is_email", email_has_syntax(J.as_string(_f("email")))))
 
 
-def _nested_address_errors(with_unknown: bool = False) -> Column:
-    """(path, rule) errors of every address: object type, rua string, numero strict
-    integer >= 0; optionally undeclared keys as 'unknown'."""
-
-    def per_address(a):
-        checks = [
-            F.when(~a["rk"].isin(J.ABSENT, J.STRING), _err(_addr_path(a["i"], ".rua"), "type")),
-            F.when(~a["nk"].isin(J.ABSENT, J.INTEGER), _err(_addr_path(a["i"], ".numero"), "type")),
-            F.when((a["nk"] == J.INTEGER) & (a["nd"] < 0), _err(_addr_path(a["i"], ".numero"), "minimum")),
-        ]
-        return F.when(a["k"] == J.OBJECT, _errors(checks, PATH_RULE)) \
-            .otherwise(F.array(_err(_addr_path(a["i"]), "type")))
-
-    errors = _flat(F.transform(F.col("_afacts"), per_address), PATH_RULE)
-    if with_unknown:
-        _, nested_unknown = _unknown_paths()
-        errors = F.concat(errors, F.transform(nested_unknown, lambda p: _err(p, "unknown")))
-    return errors
-
-
 def nested_address_errors(records: DataFrame) -> DataFrame:
     """``errors``: (path, rule) of every failing address field, sorted by path and rule."""
-    df = prepare(records)
-    errors = F.when(F.col("_parsed"), F.array_sort(_nested_address_errors()))
-    return _cleanup(df.withColumn("errors", errors))
+    facts = records.withColumn("_facts", json_facts(F.col("payload"), ADDRESS_RULES))
+    errors = F.array_sort(json_violations(F.col("_facts"), ADDRESS_RULES, ("path", "rule")))
+    return _cleanup(facts.withColumn("errors", F.when(F.col("_facts").isNotNull(), errors)))
 
 
 def custom_checks(records: DataFrame) -> DataFrame:
@@ -280,9 +228,9 @@ def custom_checks(records: DataFrame) -> DataFrame:
     email = J.as_string(_f("email"))
     age = J.as_double(_f("idade"))
     checks = [
-        F.when(~email.contains("@"), _err("email", "custom", CUSTOM_EMAIL_MESSAGE, True)),
-        F.when(age.isNull(), _err("idade", "type", "Input should be a valid number", True))
-        .when(age <= 0, _err("idade", "custom", CUSTOM_AGE_MESSAGE, True)),
+        F.when(~email.contains("@"), _err("email", "custom", CUSTOM_EMAIL_MESSAGE)),
+        F.when(age.isNull(), _err("idade", "type", "A idade deve ser um número."))
+        .when(age <= 0, _err("idade", "custom", CUSTOM_AGE_MESSAGE)),
     ]
     errors = F.when(F.col("_parsed"), F.array_sort(_errors(checks, PATH_RULE_MESSAGE)))
     return _cleanup(df.withColumn("errors", errors))
@@ -317,117 +265,81 @@ def person_name_checks(records: DataFrame) -> DataFrame:
 
 # --- rule sets --------------------------------------------------------------------
 
-def _parse_error(with_message: bool) -> Column:
-    return F.array(_err("", "parse", PARSE_MESSAGE if with_message else None, with_message))
+_ADDRESS = {"rua": Node([of_kind(J.STRING)]), "numero": Node([of_kind(J.INTEGER), at_least(0)])}
+ADDRESS_RULES = Node(fields={"enderecos": Node(each=Node([of_kind(J.OBJECT)], fields=_ADDRESS))})
+
+TYPED_RULES = Node(closed=True, fields={
+    "nome": Node([of_kind(J.STRING)]),
+    "email": Node([of_kind(J.STRING), Check("pattern", lambda v: email_matches_pattern(v.text))]),
+    "idade": Node([of_kind(J.INTEGER), at_least(0)]),
+    "enderecos": Node([of_kind(J.ARRAY)], each=Node([of_kind(J.OBJECT)], closed=True, fields=_ADDRESS))})
+
+SIGNUP_RULES = Node(closed="Campo não declarado", fields={
+    "nome": Node([not_null("Valor nulo"), of_kind(J.STRING, message="Não é um texto"),
+                  Check("min_length", lambda v: F.length(v.text) >= 2, "Pelo menos um")], required="Campo obrigatório"),
+    "idade": Node([not_null("Valor nulo"), Check("type", lambda v: J.lax_integer(v.raw), "Não é um número inteiro"),
+                   Check("minimum", lambda v: J.lax_integer_double(v.raw) >= 18, "Tem que ser maior que 18")]),
+    "email": Node([not_null("Valor nulo"), of_kind(J.STRING, message="Não é um texto"),
+                   Check("email", lambda v: email_has_syntax(v.text), "Email não é valido")], required="Campo ausente"),
+    "enderecos": Node()})
+
+# Messages by field, whichever rule failed.
+_BAD_EMAIL, _BAD_AGE = "O campo 'email' deve conter um '@'.", "A idade deve ser maior que zero."
+REQUIRED_RULES = Node(fields={
+    "nome": Node([of_kind(J.STRING, message="Não é um texto")], required="Campo ausente"),
+    "email": Node([of_kind(J.STRING, message=_BAD_EMAIL), Check("email", lambda v: email_has_syntax(v.text), _BAD_EMAIL)],
+                  required=_BAD_EMAIL),
+    "idade": Node([Check("type", lambda v: J.lax_integer(v.raw) & J.lax_integer_long(v.raw).isNotNull(), _BAD_AGE),
+                   Check("minimum", lambda v: J.lax_integer_double(v.raw) > 0, _BAD_AGE)], required=_BAD_AGE)})
+
+_INTEGRAL = Check("type", lambda v: v.integral)
+DOCUMENT_RULES = Node(fields={
+    "nome": Node([of_kind(J.STRING), Check("min_length", lambda v: F.length(v.text) >= 1)], required=True),
+    "email": Node([of_kind(J.STRING)], required=True),
+    "idade": Node([_INTEGRAL], required=True),
+    "enderecos": Node([of_kind(J.ARRAY)], required=True, each=Node([of_kind(J.OBJECT)], fields={
+        "rua": Node([of_kind(J.STRING)], required=True),
+        "numero": Node([_INTEGRAL], required=True)}))})
+
+
+def _checked(records: DataFrame, rules: Node, *parts: str) -> DataFrame:
+    """Add ``errors``, sorted, and ``valid``; the parsed payload stays in ``_facts``."""
+    facts = records.withColumn("_facts", json_facts(F.col("payload"), rules))
+    errors = F.array_sort(json_violations(F.col("_facts"), rules, parts))
+    return facts.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
 
 
 def typed_rules(records: DataFrame) -> DataFrame:
     """All (path, rule) violations under the typed rule set; ``valid`` when none."""
-    df = prepare(records)
-    email = J.as_string(_f("email"))
-    checks = [
-        F.when(~_k("nome").isin(J.ABSENT, J.STRING), _err("nome", "type")),
-        F.when(~_k("email").isin(J.ABSENT, J.STRING), _err("email", "type"))
-        .when(~email_matches_pattern(email), _err("email", "pattern")),
-        F.when(~_k("idade").isin(J.ABSENT, J.INTEGER), _err("idade", "type"))
-        .when(F.try_variant_get(_f("idade"), "$", "bigint") < 0, _err("idade", "minimum")),
-        F.when(~_k("enderecos").isin(J.ABSENT, J.ARRAY), _err("enderecos", "type")),
-    ]
-    top_unknown, _ = _unknown_paths()
-    unknown = F.transform(top_unknown, lambda key: _err(key, "unknown"))
-    all_errors = F.concat(_errors(checks, PATH_RULE), _nested_address_errors(with_unknown=True), unknown)
-    errors = F.when(F.col("_parsed"), F.array_sort(all_errors)).otherwise(_parse_error(False))
-    return _cleanup(df.withColumns({"valid": F.size(errors) == 0, "errors": errors}))
+    return _cleanup(_checked(records, TYPED_RULES, "path", "rule"))
 
 
 def signup_rules(records: DataFrame) -> DataFrame:
     """All (path, rule, message) violations under the sign-up rule set."""
-    df = prepare(records)
-    m = SIGNUP_MESSAGES
-    d = SIGNUP_DEFAULTS
-    name = J.as_string(_f("nome"))
-    email = J.as_string(_f("email"))
-    checks = [
-        F.when(_k("nome") == J.ABSENT, _err("nome", "required", m[("nome", "required")], True))
-        .when(_k("nome") == J.NULL, _err("nome", "type", d["null"], True))
-        .when(_k("nome") != J.STRING, _err("nome", "type", d["string"], True))
-        .when(F.length(name) < 2, _err("nome", "min_length", m[("nome", "min_length")], True)),
-        F.when(_k("idade") == J.ABSENT, F.lit(None))
-        .when(_k("idade") == J.NULL, _err("idade", "type", d["null"], True))
-        .when(~J.lax_integer(_f("idade")), _err("idade", "type", d["integer"], True))
-        .when(J.lax_integer_double(_f("idade")) < 18, _err("idade", "minimum", m[("idade", "minimum")], True)),
-        F.when(_k("email") == J.ABSENT, _err("email", "required", d["required"], True))
-        .when(_k("email") == J.NULL, _err("email", "type", d["null"], True))
-        .when(_k("email") != J.STRING, _err("email", "type", d["string"], True))
-        .when(~email_has_syntax(email), _err("email", "email", m[("email", "email")], True)),
-    ]
-    top_unknown, _ = _unknown_paths()
-    unknown = F.transform(top_unknown, lambda key: _err(key, "unknown", d["unknown"], True))
-    all_errors = F.concat(_errors(checks, PATH_RULE_MESSAGE), unknown)
-    errors = F.when(F.col("_parsed"), F.array_sort(all_errors)).otherwise(_parse_error(True))
-    return _cleanup(df.withColumns({"valid": F.size(errors) == 0, "errors": errors}))
-
-
-def _required_rules_errors() -> Column:
-    email = J.as_string(_f("email"))
-    msg = REQUIRED_RULES_MESSAGES
-    checks = [
-        F.when(_k("nome") == J.ABSENT, _err("nome", "required", "Field required", True))
-        .when(_k("nome") != J.STRING, _err("nome", "type", "Input should be a valid string", True)),
-        F.when(_k("email") == J.ABSENT, _err("email", "required", msg["email"], True))
-        .when(_k("email") != J.STRING, _err("email", "type", msg["email"], True))
-        .when(~email_has_syntax(email), _err("email", "email", msg["email"], True)),
-        F.when(_k("idade") == J.ABSENT, _err("idade", "required", msg["idade"], True))
-        .when(~J.lax_integer(_f("idade")) | J.lax_integer_long(_f("idade")).isNull(), _err("idade", "type", msg["idade"], True))
-        .when(~(J.lax_integer_double(_f("idade")) > 0), _err("idade", "minimum", msg["idade"], True)),
-    ]
-    return F.when(F.col("_parsed"), F.array_sort(_errors(checks, PATH_RULE_MESSAGE))) \
-        .otherwise(_parse_error(True))
+    return _cleanup(_checked(records, SIGNUP_RULES, "path", "rule", "message"))
 
 
 def required_rules(records: DataFrame) -> DataFrame:
     """At most one error per required field (name, e-mail, age), messages translated
     by field path."""
-    df = prepare(records)
-    errors = _required_rules_errors()
-    return _cleanup(df.withColumns({"valid": F.size(errors) == 0, "errors": errors}))
+    return _cleanup(_checked(records, REQUIRED_RULES, "path", "rule", "message"))
 
 
 def required_rules_with_values(records: DataFrame) -> DataFrame:
     """``required_rules`` plus the typed values of a valid record: nome, email and
     idade converted to a 64-bit integer ('30' becomes 30)."""
-    df = prepare(records)
-    errors = _required_rules_errors()
-    return _cleanup(df.withColumns({
-        "valid": F.size(errors) == 0, "errors": errors,
-        "nome": J.as_string(_f("nome")), "email": J.as_string(_f("email")),
-        "idade": J.lax_integer_long(_f("idade")),
-    }))
+    checked = _checked(records, REQUIRED_RULES, "path", "rule", "message")
+
+    def raw(name: str) -> Column:
+        return F.col("_facts")[f"in {name}"]["raw"]
+
+    return _cleanup(checked.withColumns({"nome": J.as_string(raw("nome")), "email": J.as_string(raw("email")),
+                                         "idade": J.lax_integer_long(raw("idade"))}))
 
 
 def first_error(records: DataFrame) -> DataFrame:
     """The first violation under the document schema, checks taken in a fixed order;
     ``valid`` when there is none."""
-    df = prepare(records)
-    integral = J.is_integral_number
-    ordered = [F.when(_k(k) == J.ABSENT, _err(k, "required")) for k in FIELDS] + [
-        F.when(_k("nome") != J.STRING, _err("nome", "type"))
-        .when(F.length(J.as_string(_f("nome"))) < 1, _err("nome", "min_length")),
-        F.when(_k("email") != J.STRING, _err("email", "type")),
-        F.when(~integral(_f("idade")), _err("idade", "type")),
-        F.when(_k("enderecos") != J.ARRAY, _err("enderecos", "type")),
-    ]
-
-    def per_address(a):
-        inner = _errors([
-            F.when(a["rk"] == J.ABSENT, _err(_addr_path(a["i"], ".rua"), "required")),
-            F.when(a["nk"] == J.ABSENT, _err(_addr_path(a["i"], ".numero"), "required")),
-            F.when(a["rk"] != J.STRING, _err(_addr_path(a["i"], ".rua"), "type")),
-            F.when(~_integral(a["nk"], a["nd"]), _err(_addr_path(a["i"], ".numero"), "type")),
-        ], PATH_RULE)
-        return F.when(a["k"] == J.OBJECT, inner).otherwise(F.array(_err(_addr_path(a["i"]), "type")))
-
-    nested = _flat(F.transform(F.col("_afacts"), per_address), PATH_RULE)
-    first = F.try_element_at(F.concat(_errors(ordered, PATH_RULE), nested), F.lit(1))
-    error = F.when(F.col("_parsed"), first).otherwise(_err("", "parse"))
-    return _cleanup(df.withColumns({"valid": error.isNull(), "error": error}))
+    facts = records.withColumn("_facts", json_facts(F.col("payload"), DOCUMENT_RULES))
+    error = F.try_element_at(json_violations(F.col("_facts"), DOCUMENT_RULES, ("path", "rule")), F.lit(1))
+    return _cleanup(facts.withColumn("error", error).withColumn("valid", F.col("error").isNull()))

@@ -181,10 +181,14 @@ def public_entity_rows(participantes: DataFrame, identificacoes: DataFrame, regi
     Columns: numero_contrato_servico (64-bit), id_pessoa, tipo, cnpj, setor_empresa,
     municipio, uf. The registry side is joined first because it is the selective one.
     """
+    return participants_among(participantes, public_people(identificacoes, registry, sectors, ranked_purposes))
+
+
+def participants_among(participantes: DataFrame, people: DataFrame) -> DataFrame:
+    """Current participants that are among ``people``, with what is known of them."""
     current = snapshots.current_participants(participantes).select(
         KEY, F.col("identificador_pessoa").alias("id_pessoa"),
         strict_int(F.col("tipo_participante"), "tipo_participante").alias("tipo"))
-    people = public_people(identificacoes, registry, sectors, ranked_purposes)
     return (current.join(people, "id_pessoa")
             .select(KEY, "id_pessoa", "tipo", "cnpj", "setor_empresa", "municipio", "uf"))
 
@@ -312,7 +316,12 @@ def build_contract_dataset(contratos: DataFrame, posicoes: DataFrame, ipocs: Dat
     join on a table unique by contract), so the entity rows are computed once. The
     contract-level joins come first; positions, which multiply rows, come last.
     """
-    parties = parties_per_contract(public_entity_rows(participantes, identificacoes, registry))
+    return join_contract_data(contratos, posicoes, ipocs, public_entity_rows(participantes, identificacoes, registry))
+
+
+def join_contract_data(contratos: DataFrame, posicoes: DataFrame, ipocs: DataFrame, entities: DataFrame) -> DataFrame:
+    """The contract dataset, given its public-entity rows."""
+    parties = parties_per_contract(entities)
     current = snapshots.current_contracts(contratos).join(parties, KEY, "inner")
     joined = positions_of_contracts(contracts_with_codes(current, ipocs), posicoes)
     return joined.select(*_contract_columns(joined), "data_posicao", "valor_saldo_devedor",
