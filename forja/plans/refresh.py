@@ -1,8 +1,7 @@
 """The contract dataset kept up to date day by day, and the parties of each position day.
 
-The dataset is stored as versions. A day finds the contracts that its rows affect, rebuilds
-those alone and adds their rows as a new version; all other contracts stay as they were written.
-A contract's current rows are those of its latest version.
+The dataset is stored as versions (see ``forja.operators.versions``). A day finds the contracts
+that its rows affect and rebuilds those alone; all others stay as they were written.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from forja.operators import snapshots
 from forja.operators.conform import strict_int
+from forja.operators.versions import VersionedRows
 from forja.plans.changes import SNAPSHOT_DAYS
 from forja.plans.contracts import KEY, join_contract_data, participants_among, public_registry
 from forja.session import work_path
@@ -23,19 +23,17 @@ from forja.tables import read_table
 class ContractDataset:
     """A stored contract dataset that takes one snapshot day at a time, in ascending order.
 
-    ``sources`` are the six raw tables by name. Below ``folder``, ``versions`` holds the rows by
-    the day that wrote them and ``touched`` the contracts rebuilt on each day, with or without rows.
-    A day can be applied again; only later days must not have been.
+    ``sources`` are the six raw tables by name. The last day can be applied again.
     """
 
     def __init__(self, sources: dict[str, DataFrame], folder: str) -> None:
-        self.sources, self.folder = sources, folder
+        self.sources = sources
         self.spark = sources["contratos"].sparkSession
         # The registry has no days, so its public entities are found once.
         path = f"{folder}/public_entities"
         public_registry(sources["dados_cadastrais"]).write.mode("overwrite").parquet(path)
         self.registry = self.spark.read.parquet(path)
-        self.days: list[int] = []
+        self.stored = VersionedRows(self.spark, folder, "numero_contrato")
 
     def _known(self, table: str, day: int, exactly: bool = False) -> DataFrame:
         column = F.col(SNAPSHOT_DAYS[table])
@@ -52,19 +50,9 @@ class ContractDataset:
                   .join(people, "id_pessoa", "left_semi").select(KEY))
         return reduce(DataFrame.union, [*named, theirs]).distinct()
 
-    def _written(self, name: str, days: list[int]) -> DataFrame:
-        return self.spark.read.parquet(*[f"{self.folder}/{name}/{d}" for d in days])
-
-    def _latest(self, days: list[int]) -> DataFrame:
-        """The day of each contract's latest version among ``days``."""
-        return self._written("touched", days).groupBy("numero_contrato").agg(F.max("dia").alias("dia"))
-
     def apply(self, day: int) -> None:
         """Bring the dataset to ``day``."""
-        touched = f"{self.folder}/touched/{day}"
-        self.affected(day).select(KEY, F.col(KEY).cast("string").alias("numero_contrato"), F.lit(day).cast("bigint").alias("dia")) \
-            .write.mode("overwrite").parquet(touched)
-        contracts = self.spark.read.parquet(touched)
+        contracts = self.stored.touch(day, self.affected(day).withColumn("numero_contrato", F.col(KEY).cast("string")))
 
         def rows(table: str) -> DataFrame:
             return self._known(table, day).join(contracts, KEY, "left_semi")
@@ -72,24 +60,15 @@ class ContractDataset:
         people = self.registry.join(snapshots.current_tax_ids(self._known("identificacao_pessoas", day)), "id_pessoa")
         new = join_contract_data(rows("contratos"), rows("posicoes_diarias"), rows("ipocs"),
                                  participants_among(rows("participantes"), people))
-        before = [d for d in self.days if d < day]
-        since = F.lit(day).cast("bigint")
-        if before:
-            old = (self._written("versions", before).join(self._latest(before), ["numero_contrato", "dia"], "left_semi")
-                   .join(contracts, "numero_contrato", "left_semi")
-                   .select(F.col("numero_contrato").alias("_contract"), F.struct(*new.columns).alias("_old"), F.col("desde").alias("_since")))
-            row = F.struct(*new.columns)
-            same = (F.col("numero_contrato") == F.col("_contract")) & F.col("data_posicao").eqNullSafe(F.col("_old.data_posicao"))
-            new = new.join(old, same, "left").withColumn("_kept", F.when(row.eqNullSafe(F.col("_old")), F.col("_since"))) \
-                .select(*new.columns, F.coalesce("_kept", since).alias("desde"))
+        today, old = F.lit(day).cast("bigint"), self.stored.current(before=day, only=contracts)
+        if old is None:
+            new = new.withColumn("desde", today)
         else:
-            new = new.withColumn("desde", since)
-        new.withColumn("dia", F.lit(day).cast("bigint")).write.mode("overwrite").parquet(f"{self.folder}/versions/{day}")
-        self.days = [*before, day]
-
-    def current(self) -> DataFrame:
-        """The dataset after the last day applied."""
-        return self._written("versions", self.days).join(self._latest(self.days), ["numero_contrato", "dia"], "left_semi").drop("dia")
+            old = old.select(F.struct(*new.columns).alias("_old"), F.col("desde").alias("_since"))
+            same = (F.col("numero_contrato") == F.col("_old.numero_contrato")) & F.col("data_posicao").eqNullSafe(F.col("_old.data_posicao"))
+            kept = F.when(F.struct(*new.columns).eqNullSafe(F.col("_old")), F.col("_since"))
+            new = new.join(old, same, "left").select(*new.columns, F.coalesce(kept, today).alias("desde"))
+        self.stored.write(day, new)
 
 
 def snapshot_days(sources: dict[str, DataFrame]) -> list[int]:
@@ -108,7 +87,7 @@ def refresh_contract_dataset(spark: SparkSession, tables_dir: str, target: str |
     dataset = ContractDataset(sources, folder)
     for day in snapshot_days(sources):
         dataset.apply(day)
-    dataset.current().write.mode("overwrite").parquet(f"{folder}/current")
+    dataset.stored.current().write.mode("overwrite").parquet(f"{folder}/current")
     return spark.read.parquet(f"{folder}/current")
 
 

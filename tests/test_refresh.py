@@ -33,12 +33,14 @@ def test_each_day_equals_a_full_build(few_days, scratch):
     for day in DAYS:
         dataset.apply(day)
         since = {row: since.get(row, day) for row in as_of(few_days, day)}
-        assert sorted(rows(dataset.current()), key=str) == sorted(((*row, first) for row, first in since.items()), key=str)
+        assert sorted(rows(dataset.stored.current()), key=str) == sorted(((*row, first) for row, first in since.items()), key=str)
     assert len(set(since.values())) > 1
 
-    before = sorted(rows(dataset.current()), key=str)
+    before = sorted(rows(dataset.stored.current()), key=str)
     dataset.apply(DAYS[-1])
-    assert sorted(rows(dataset.current()), key=str) == before
+    assert sorted(rows(dataset.stored.current()), key=str) == before
+    dataset.stored.fold()
+    assert len(dataset.stored.parts) == 1 and sorted(rows(dataset.stored.current()), key=str) == before
 
 
 def test_only_affected_contracts_are_written(few_days, odd, scratch, spark):
@@ -51,7 +53,7 @@ def test_only_affected_contracts_are_written(few_days, odd, scratch, spark):
     people = {r["cod_ident_pess"] for r in read_pylist(odd, "identificacao_pessoas") if int(r["ano_mes_dia"] or 0) == day}
     through = {str(r["numero_contrato_servico"]) for r in read_pylist(odd, "participantes")
                if r["identificador_pessoa"] in people and r["anomesdia"] in DAYS[:2]}
-    written = {r[0] for r in spark.read.parquet(f"{scratch}/versions/{day}").select("numero_contrato").collect()}
+    written = {r[0] for r in spark.read.parquet(f"{scratch}/rows/{day}").select("numero_contrato").collect()}
     assert written <= direct | through and written
 
 
