@@ -20,17 +20,21 @@ from pyspark.sql import functions as F
 from forja.plans.contracts import BORROWER, GUARANTOR, contract_dataset, contract_dataset_frame
 from forja.session import work_path
 
-# First-record layout: (field, width). Numbers are right-aligned and zero-filled,
-# text is left-aligned and space-filled; amounts are in cents. A value that does not
-# fit its field fails the job rather than being cut.
+# First-record layout: (field, width). Numbers are right-aligned and zero-filled.
+#
+# Amounts are in cents. One that is no number, or has 16 digits or more before the point, is written
+# as the number's own text after spaces ('NaN', '1.0E30').
+#
+# Text fields start with the text's length in 9 digits. The text follows, filled with spaces up to
+# the width given here; a longer one takes the room it needs and moves the fields after it.
 REGISTRO1_LAYOUT = (
     ("tipo_registro", 1),
     ("numero_contrato", 20),
     ("data_posicao", 8),
     ("data_contratacao", 8),
-    ("valor_contratacao", 17),
-    ("saldo_devedor", 17),
-    ("valor_atraso", 17),
+    ("valor_contratacao", 26),
+    ("saldo_devedor", 26),
+    ("valor_atraso", 26),
     ("codigo_ipoc", 24),
     ("qtd_tomadores", 9),
     ("qtd_garantidores", 9),
@@ -44,27 +48,23 @@ DETAIL_LAYOUT = (
     ("documento", 20),
     ("id_pessoa", 36),
 )
-REGISTRO1_WIDTH = sum(width for _, width in REGISTRO1_LAYOUT)
 
 
-def _fit(text: Column, width: int, fill: str, left: bool, field: str) -> Column:
-    """Pad ``text`` to ``width``; a value longer than its field fails the job instead
-    of being cut."""
-    padded = F.lpad(text, width, fill) if left else F.rpad(text, width, fill)
-    message = F.concat(F.lit(f"value does not fit the {width}-character field {field}: "), text)
-    return F.when(F.length(text) <= width, padded).otherwise(F.raise_error(message).cast("string"))
+TEXT_FIELDS = ("codigo_ipoc", "documento", "id_pessoa")
+LENGTH_WIDTH = 9
 
 
-def _digits(text: Column, width: int, field: str) -> Column:
+def _digits(text: Column, width: int) -> Column:
     """Only the digits of ``text``, zero-filled to ``width`` (zeros when NULL)."""
-    return _fit(F.coalesce(F.regexp_replace(text, "[^0-9]", ""), F.lit("")), width, "0", True, field)
+    return F.lpad(F.coalesce(F.regexp_replace(text, "[^0-9]", ""), F.lit("")), width, "0")
 
 
-def _cents(amount: Column, width: int, field: str) -> Column:
-    """An amount in cents, zero-filled; a negative amount starts with '-'."""
-    cents = (F.coalesce(amount, F.lit(0.0)).cast("decimal(24,2)") * 100).cast("bigint")
-    body = _fit(F.abs(cents).cast("string"), width - 1, "0", True, field)
-    return F.concat(F.when(cents < 0, F.lit("-")).otherwise(F.lit("0")), body)
+def _cents(amount: Column, width: int) -> Column:
+    """An amount in cents, zero-filled; a negative amount starts with '-'. NULL is zero."""
+    amount = F.coalesce(amount, F.lit(0.0))
+    cents = (amount.cast("decimal(24,2)") * 100).cast("bigint")
+    body = F.concat(F.when(cents < 0, F.lit("-")).otherwise(F.lit("0")), F.lpad(F.abs(cents).cast("string"), width - 1, "0"))
+    return F.when(F.abs(amount) < 1e15, body).otherwise(F.lpad(amount.cast("string"), width, " "))
 
 
 def _yyyymmdd(text: Column) -> Column:
@@ -73,34 +73,31 @@ def _yyyymmdd(text: Column) -> Column:
     return F.coalesce(F.date_format(day, "yyyyMMdd"), F.lit("00000000"))
 
 
-def _text(value: Column, width: int, field: str) -> Column:
-    return _fit(F.coalesce(F.rtrim(value), F.lit("")), width, " ", False, field)
-
-
-def _count(items: Column, width: int, field: str) -> Column:
-    return _fit(F.size(items).cast("string"), width, "0", True, field)
+def _text(value: Column, width: int) -> Column:
+    text = F.coalesce(value, F.lit(""))
+    fill = F.repeat(F.lit(" "), F.greatest(F.lit(width) - F.length(text), F.lit(0)))
+    return F.concat(F.lpad(F.length(text).cast("string"), LENGTH_WIDTH, "0"), text, fill)
 
 
 def format_registro1(dataset: DataFrame) -> DataFrame:
     """Fixed-width records: one first record per contract-dataset row, and one detail record
     for each of its borrowers and guarantors. Tax ids keep their letters and leading zeros.
     ``parte`` names the party of a detail record, as the dataset gives it."""
-    contract, day = _digits(F.col("numero_contrato"), 20, "numero_contrato"), _yyyymmdd(F.col("data_posicao"))
+    contract, day = _digits(F.col("numero_contrato"), 20), _yyyymmdd(F.col("data_posicao"))
     first = F.concat(
         F.lit("1"), contract, day,
         _yyyymmdd(F.col("data")),
-        _cents(F.col("valor").cast("double"), 17, "valor_contratacao"),
-        _cents(F.col("valor_saldo_devedor"), 17, "saldo_devedor"),
-        _cents(F.col("valor_atraso"), 17, "valor_atraso"),
-        _text(F.col("codigo_ipoc"), 24, "codigo_ipoc"),
-        _count(F.col("tomadores"), 9, "qtd_tomadores"),
-        _count(F.col("garantidores"), 9, "qtd_garantidores"))
+        _cents(F.col("valor").cast("double"), 26),
+        _cents(F.col("valor_saldo_devedor"), 26),
+        _cents(F.col("valor_atraso"), 26),
+        _text(F.col("codigo_ipoc"), 24),
+        *[F.lpad(F.size(parties).cast("string"), 9, "0") for parties in ("tomadores", "garantidores")])
 
     def details(parties: str, role: str, code: str) -> Column:
         return F.transform(F.col(parties), lambda p: F.struct(
             F.concat(F.lit("2"), contract, day, F.lit(code),
-                     _text(F.regexp_replace(p["cnpj"], "[^0-9A-Za-z]", ""), 20, "documento"),
-                     _text(p["id_pessoa"], 36, "id_pessoa")).alias("registro"),
+                     _text(F.regexp_replace(p["cnpj"], "[^0-9A-Za-z]", ""), 20),
+                     _text(p["id_pessoa"], 36)).alias("registro"),
             F.struct(F.lit(role).alias("papel"), p["id_pessoa"].alias("id_pessoa"), p["cnpj"].alias("cnpj")).alias("parte")))
 
     head = F.struct(first.alias("registro"), F.lit(None).cast("struct<papel:string,id_pessoa:string,cnpj:string>").alias("parte"))

@@ -80,14 +80,13 @@ def count_json_records(spark: SparkSession, root: str) -> DataFrame:
     return lines.where(F.trim("value") != "").agg(F.count(F.lit(1)).alias("n"))
 
 
-def read_headed_csv(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+def read_headed_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Typed rows of a headed CSV file; column names from the header, types inferred.
 
-    Quoted fields may hold the separator. Pass ``multiline`` when quoted fields may
-    also hold line breaks: the file is then read by a single task, since it can no
-    longer be split at arbitrary line ends.
+    Quoted fields may hold the separator and line breaks; see ``readers.scan_csv`` for
+    ``multiline``.
     """
-    return readers.scan_csv(spark, path, multiLine=multiline)
+    return readers.scan_csv(spark, path, multiline=multiline)
 
 
 def read_contract_snapshots(spark: SparkSession, root: str) -> DataFrame:

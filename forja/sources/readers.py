@@ -24,14 +24,18 @@ def records_to_frame(spark: SparkSession, rows: Iterable, schema=None) -> DataFr
 
 
 def scan_csv(spark: SparkSession, paths: str | Sequence[str], schema: StructType | str | None = None,
-             recursive: bool = False, header: bool = True, **options) -> DataFrame:
+             recursive: bool = False, header: bool = True, multiline: bool = True, **options) -> DataFrame:
     """Read headed CSV files; types are inferred when no schema is given. A quote inside a
     quoted field is doubled, as standard CSV writes it.
 
+    Quoted fields may hold line breaks, so each file is read by one task. Switch ``multiline``
+    off for large files without such fields: several tasks then share a file. In a file whose
+    lines end in CR LF, a CR LF inside a field is read as a line feed.
+
     ``recursive`` reads every file below each listed folder, at any depth. Folder
     names then carry no partition columns into the result.
     """
-    reader = spark.read.option("header", header).option("escape", '"')
+    reader = spark.read.option("header", header).option("escape", '"').option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema)
     else:

@@ -11,11 +11,21 @@ from helpers import rows
 def _slice(record, layout=delivery.REGISTRO1_LAYOUT):
     out, pos = {}, 0
     for name, width in layout:
-        out[name] = record[pos:pos + width]
+        if name in delivery.TEXT_FIELDS:
+            length = int(record[pos:pos + delivery.LENGTH_WIDTH])
+            pos, width = pos + delivery.LENGTH_WIDTH, max(width, length)
+            out[name] = record[pos:pos + length]
+        else:
+            out[name] = record[pos:pos + width]
         pos += width
+    assert pos == len(record)
     return out
 
 
+def _amount(field):
+    return int(field) / 100 if field.lstrip("-").isdigit() else float(field)
+
+
 def test_registro1_fields_decode_back(spark, tables_dir):
     dataset = {(r[0], r[3]): r for r in rows(contracts.contract_dataset_frame(spark, tables_dir))}
     every = rows(delivery.registro1_records(spark, tables_dir))
@@ -26,13 +36,12 @@ def test_registro1_fields_decode_back(spark, tables_dir):
     details = [(n, d or "", _slice(r, delivery.DETAIL_LAYOUT)) for n, d, r in every if r[0] == "2"]
     assert sorted((n, d, f["papel"], f["documento"].rstrip(), f["id_pessoa"].rstrip()) for n, d, f in details) == want
     for numero, day, record in records:
-        assert len(record) == delivery.REGISTRO1_WIDTH
         f = _slice(record)
         src = dataset[(numero, day)]
         assert f["tipo_registro"] == "1" and int(f["numero_contrato"]) == int(numero)
         assert f["data_posicao"] == (day.replace("-", "") if day else "00000000")
         assert int(f["saldo_devedor"]) == round((src[4] or 0.0) * 100)
-        assert f["codigo_ipoc"].rstrip() == (src[6] or "").rstrip()
+        assert f["codigo_ipoc"] == (src[6] or "")
         assert int(f["qtd_tomadores"]) == len(src[7]) and int(f["qtd_garantidores"]) == len(src[8])
 
 
@@ -54,17 +63,20 @@ def test_notifications_one_per_contract(spark, tables_dir):
             assert m["posicao_mais_recente"] is None
 
 
-def test_registro1_refuses_values_that_do_not_fit(spark):
-    import pytest
-    from pyspark.errors import PySparkException
+def test_odd_values_are_delivered_and_decode_back(spark, scratch):
+    """Made-up rows: ids and codes longer than their fields, and amounts beyond any field."""
     party = "struct<id_pessoa:string,cnpj:string,municipio:string,uf:string>"
-    # A made-up dataset row whose code is longer than its 24-character field.
-    row = spark.createDataFrame(
-        [("1", "10.0", "2026-01-01", "2026-01-02", 1.0, 0.0, "X" * 25, [], [])],
-        f"numero_contrato string, valor string, data string, data_posicao string, valor_saldo_devedor double, "
-        f"valor_atraso double, codigo_ipoc string, tomadores array<{party}>, garantidores array<{party}>")
-    with pytest.raises(PySparkException):
-        delivery.format_registro1(row).collect()
+    schema = (f"numero_contrato string, valor string, data string, data_posicao string, valor_saldo_devedor double, "
+              f"valor_atraso double, codigo_ipoc string, tomadores array<{party}>, garantidores array<{party}>")
+    person = {"id_pessoa": "p" * 50, "cnpj": "1" * 30, "municipio": None, "uf": None}
+    row = spark.createDataFrame([("1", "1.0E30", "2026-01-01", "2026-01-02", float("nan"), -12.34, "X" * 40 + " ", [person], [])], schema)
+    first, detail = sorted(r[2] for r in rows(delivery.format_registro1(row)))
+    f, d = _slice(first), _slice(detail, delivery.DETAIL_LAYOUT)
+    assert f["codigo_ipoc"] == "X" * 40 + " " and _amount(f["valor_contratacao"]) == 1e30
+    assert f["saldo_devedor"].strip() == "NaN" and _amount(f["valor_atraso"]) == -12.34
+    assert (d["documento"], d["id_pessoa"]) == ("1" * 30, "p" * 50)
+    delivered = rows(delivery.deliver(row, ["Registro1", "SNP"], f"{scratch}/out"))
+    assert sorted(delivered) == [(e, "1", "tomador", "p" * 50, "1" * 30) for e in ("Registro1", "SNP")]
 
 
 def test_registro1_keeps_letters_and_every_party(spark):

@@ -3,6 +3,7 @@ and catalog-backed entity extraction."""
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 from collections import defaultdict
@@ -38,6 +39,17 @@ def test_csv_age_filter_to_parquet(spark, scratch):
                                                  ("Cadu", 71, "Goiânia"), (None, 45, None)], key=str)
 
 
+def test_fields_with_line_breaks_come_back_unchanged(spark, scratch):
+    people = [("Ana\nMaria", 31, "Rio, RJ"), ('The "B"', 40, "a\n\nb"), ("plain", 30, "x")]
+    os.makedirs(f"{scratch}/in")
+    with open(f"{scratch}/in/people.csv", "w", newline="", encoding="utf-8") as file:
+        csv.writer(file).writerows([("nome", "idade", "cidade"), *people])
+    assert sorted(rows(files.read_headed_csv(spark, f"{scratch}/in/people.csv"))) == sorted(people)
+    older = sorted(p for p in people if p[1] > 30)
+    assert sorted(rows(files.csv_age_filter_to_parquet(spark, f"{scratch}/in/people.csv", f"{scratch}/one"))) == older
+    assert sorted(rows(files.csv_folders_age_filter_to_parquet(spark, [f"{scratch}/in"], f"{scratch}/all", "overwrite"))) == older
+
+
 def test_csv_read_failure_is_raised(spark, scratch):
     with pytest.raises(AnalysisException):
         files.csv_age_filter_to_parquet(spark, f"{scratch}/missing.csv", f"{scratch}/out")
