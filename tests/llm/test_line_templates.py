@@ -34,7 +34,8 @@ def test_lines_match_a_dictionary_of_templates(spark):
 
     def stays(line: str, doc_id: int) -> bool:
         docs = seen[plain_template(line)]
-        return not words(line) or min(same[words(line)]) == doc_id and (len(docs) < 5 or min(docs) == doc_id)
+        loose = len([t for t in plain_template(line) if t != "<*>"]) < 3
+        return not words(line) or min(same[words(line)]) == doc_id and (loose or len(docs) < 5 or min(docs) == doc_id)
 
     got = by_id(drop_recurring_lines(frame(spark, rows)))
     assert len(got) == len(rows)
@@ -65,6 +66,16 @@ def test_templates_that_vary_in_words(spark):
     assert got[1]["text"] == "end x"
 
 
+def test_ordinary_text_stays(spark):
+    # Made-up documents: short sentences that begin alike, a year, a row of numbers, and one notice.
+    foods = ["pizza", "trains", "rain", "chess", "tea", "maps", "owls", "salt"]
+    rows = [(i, f"I love {w}\n{1980 + i}\n{i} {i * i} {7 * i}\nIn {1990 + i}\nCopyright {2000 + i} by the {w} press", None, None, None)
+            for i, w in enumerate(foods)]
+    got = by_id(drop_recurring_lines(frame(spark, rows)))
+    assert got[0]["text"] == rows[0][1]
+    assert all(got[i]["text"] == rows[i][1].rsplit("\n", 1)[0] for i in range(1, len(foods)))
+
+
 def test_very_long_tokens_and_empty_tables(spark):
     rows = [(i, "x" * 300_000 + "\n" + "1" * 300_000, None, None, None) for i in range(6)]
     got = by_id(drop_recurring_lines(frame(spark, rows)))
