@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forja.llm.tokens import LONGEST, MARKS, REMEMBERED, cutter
+from forja.llm.tokens import LONGEST, MARKS, REMEMBERED, byte_characters, cutter
 
 # Texts counted together, and the size of the pair table.
 TOGETHER = 500
@@ -28,14 +28,6 @@ NONE = np.iinfo(np.int64).max
 _WORKER: dict = {}
 
 
-def byte_characters() -> list[str]:
-    """The printable character that stands for each byte in byte-level vocabularies: printable
-    Latin-1 characters stand for themselves, the other bytes for the characters from U+0100 on."""
-    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    others = iter(range(0x100, 0x200))
-    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
-
-
 class PairMerger:
     """Counts the tokens of words under the merge ranks of a byte-pair tokenizer file."""
 

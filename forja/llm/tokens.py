@@ -2,8 +2,9 @@
 
 A text can be cut at some places without changing its ids: where white space separates
 words for tokenizers that drop white space, and before a space that starts a word for
-those that keep it. Each worker encodes a piece it has not met with the library and
-remembers the ids, since corpora repeat most of their words.
+those that keep it. Each worker encodes a piece it has not met and remembers the ids, since
+corpora repeat most of their words. New pieces that are plain words take a shorter way with the
+same result: their bytes are merged by the file's ranks, without the library's other steps.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from array import array
 from collections.abc import Callable, Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,10 @@ import pyarrow as pa
 # Pieces a worker remembers (about 200 bytes each) and the longest piece worth remembering.
 REMEMBERED = 600_000
 LONGEST = 100
-TOGETHER = 500  # new words encoded as one text
+TOGETHER = 5_000  # new words encoded as one text
+# How byte-level tokenizer files split texts into words.
+SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+END = "A"  # stands for a word's end where all text is lower case
 MARKS = (".", ",", ";", ":", "!", "?")
 
 _BEFORE_WORD = re.compile(r"(?= \S)")
@@ -56,6 +61,36 @@ def cutter(spec: dict) -> Callable[[str], list[str]]:
     return pieces
 
 
+def byte_characters() -> list[str]:
+    """The printable character that stands for each byte in byte-level vocabularies: printable
+    Latin-1 characters stand for themselves, the other bytes for the characters from U+0100 on."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
+
+
+def rank_merger(spec: dict, split: str, suffix: str = ""):
+    """An encoder that merges bytes by token id, for files whose merges are listed in the order of
+    their ids; None for others. ``suffix`` marks the end of a word and becomes ``END``."""
+    model = spec["model"]
+    if model["type"] != "BPE" or model.get("byte_fallback") or model.get("ignore_merges"):
+        return None
+    vocab, special = model["vocab"], {t["content"] for t in spec["added_tokens"]}
+    merges = [vocab["".join(m) if isinstance(m, list) else m.replace(" ", "", 1)] for m in model["merges"]]
+    if any(a >= b for a, b in zip(merges, merges[1:])):
+        return None
+    import tiktoken
+
+    byte = {c: b for b, c in enumerate(byte_characters())}
+
+    def raw(token: str) -> bytes:
+        end = END.encode() if suffix and token.endswith(suffix) else b""
+        return bytes(byte[c] for c in (token[:-len(suffix)] if end else token)) + end
+
+    return tiktoken.Encoding("file", pat_str=split, mergeable_ranks={raw(t): i for t, i in vocab.items() if t not in special},
+                             special_tokens={})
+
+
 class Encoder:
     """Encodes texts into little-endian unsigned 32-bit ids."""
 
@@ -75,6 +110,8 @@ class Encoder:
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         if suffix and self.pieces("a b") == ["a", "b"]:
             self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
+        self.marked = rank_merger(spec, f"[^{END}]*{END}", suffix) if self.ends.any() and self.ignores_case else None
+        self.plain = rank_merger(spec, SPLIT) if self.pieces("a b") == ["a", " b"] else None
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text. Texts are taken together so that the library is called once for all."""
@@ -95,23 +132,28 @@ class Encoder:
         return coded
 
     def _new_words(self, words: list[str]) -> Iterator[tuple[str, bytes]]:
-        """Words with their ids. Words of letters alone go to the library many at a time, as one
-        text that is cut again where words end."""
-        alone = words
-        if self.ends.any():
-            letters = [w for w in words if w.isalpha()]
-            alone = [w for w in words if not w.isalpha()]
-            groups = [letters[i:i + TOGETHER] for i in range(0, len(letters), TOGETHER)]
-            found = self.tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
-            for group, one in zip(groups, found):
-                ids = np.array(one.ids, "<u4")
+        """Words with their ids. Words of letters alone are merged many at a time, as one text that
+        is cut again where words end; what is no plain word goes to the library."""
+        rest = words
+        if self.marked:
+            rest, letters = [], []
+            for word in words:
+                lower = word.isalpha() and (word.isascii() or is_normalized("NFC", word)) and word == word.lower()
+                (letters if lower else rest).append(word)
+            for at in range(0, len(letters), TOGETHER):
+                group = letters[at:at + TOGETHER]
+                ids = np.array(self.marked.encode_ordinary(END.join(group) + END), "<u4")
                 ends = (4 * np.flatnonzero(self.ends[ids]) + 4).tolist()
-                if len(ends) == len(group):
-                    coded = ids.tobytes()
-                    yield from zip(group, [coded[a:b] for a, b in zip([0, *ends], ends)])
-                else:  # a letter whose lower case is more than a letter
-                    alone += group
-        for word, one in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+                coded = ids.tobytes()
+                yield from zip(group, [coded[a:b] for a, b in zip([0, *ends], ends)], strict=True)
+        elif self.plain:
+            rest = []
+            for word in words:
+                if len(word) > LONGEST or self.special.search(word):
+                    rest.append(word)
+                else:
+                    yield word, array("I", self.plain.encode_ordinary(word)).tobytes()
+        for word, one in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
             yield word, array("I", one.ids).tobytes()
 
     def _stem(self, piece: str) -> tuple[str, ...]:
