@@ -34,8 +34,8 @@ ADDRESS_FIELDS = ("rua", "numero")
 PATH_RULE_MESSAGE = "struct<path:string,rule:string,message:string>"
 
 # Word characters of the typed rule set's e-mail pattern: Unicode letters, Unicode
-# decimal digits and underscore.
-WORD = "\\p{L}\\p{Nd}_"
+# numbers of any kind and underscore.
+WORD = "\\p{L}\\p{N}_"
 # Whole string: word characters, dots or hyphens; '@'; the same; a dot; word
 # characters; optionally one final line feed.
 EMAIL_PATTERN = f"\\A[{WORD}.\\-]+@[{WORD}.\\-]+\\.[{WORD}]+\\n?\\z"

@@ -24,7 +24,7 @@ EDGE_PAYLOADS = [
     '{"nome": "Ana  ", "email": " a@b.c", "idade": 20}', '{"nome": "jOÃO da silva2x", "email": "a@-b.c"}',
     '{"nome": "João 3º", "email": "a@b-.c"}', '{"nome": "Ana\\u00a0Bia", "email": "a b@c.d"}',
     '{"email": "user.name-x_1@sub.domínio.com.br\\n"}', '{"email": "a@b.c\\n\\n"}', '{"email": "ab@c"}',
-    '{"email": "x@y..z"}', '{"email": "@b.c"}', '{"email": "a@@b.c"}', '{"email": "A@B.CO"}',
+    '{"email": "x@y..z"}', '{"email": "a²@b½.c"}', '{"email": "@b.c"}', '{"email": "a@@b.c"}', '{"email": "A@B.CO"}',
     '{"nome": "ÉDER o\'neil"}', '{"nome": "  "}', '{"nome": " a b "}', '{"idade": -1, "email": "semarroba"}',
 ]
 

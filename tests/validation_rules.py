@@ -13,7 +13,7 @@ import regex
 
 ABSENT = object()
 FIELDS = ("nome", "email", "idade", "enderecos")
-WORD = r"[\p{L}\p{Nd}_]"
+WORD = r"[\p{L}\p{N}_]"
 LABEL = regex.compile(r"[\p{L}\p{Nd}](?:[\p{L}\p{Nd}\-]*[\p{L}\p{Nd}])?")
 
 
