@@ -171,9 +171,29 @@ def _search(quantiser: Quantiser, cosine: float, kind: type):
     return run
 
 
-def _usable(vector: Column, dimension: int) -> Column:
+def _usable(vector: Column) -> Column:
     finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) < float("inf")))
-    return F.coalesce((F.size(vector) == dimension) & finite & F.exists(vector, lambda v: v != 0), F.lit(False))
+    return F.coalesce(finite & F.exists(vector, lambda v: v != 0), F.lit(False))
+
+
+def _links(vectors: DataFrame, total: int, cosine: float, kind: type) -> DataFrame:
+    """Links among ``total`` distinct vectors of one length, and how many rows each vector is near."""
+    lists = min(MOST_LISTS, max(1, int(total ** 0.5)))
+    sample = vectors.orderBy(F.xxhash64("id")).limit(lists * FITTED_PER_LIST).select("vector").toArrow()
+    quantiser = Quantiser(unit(np.array(sample["vector"].to_pylist(), np.float64)), lists, float(np.sqrt(max(0, 2 - 2 * cosine))))
+
+    def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in batches:
+            x = unit(np.array(part["vector"].to_pylist(), np.float64)) if part.num_rows else np.zeros((0, 1))
+            found = _distances(x, quantiser.centroids).argmin(axis=1) if len(x) else np.zeros(0, int)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32())], ["list"])
+
+    # One row per list.
+    sizes = {r.list: r["count"] for r in vectors.select("vector").mapInArrow(homes, "list int").groupBy("list").count().collect()}
+    parts = np.array([1 + sizes.get(c, 0) // LIST_PART for c in range(len(quantiser.centroids))])
+    return materialise(vectors.select("id", "n", "vector").mapInArrow(_spread(quantiser, parts, kind), _ROW)
+                       .repartition("list", "part").sortWithinPartitions("list", "part", "is_query", "id")
+                       .mapInArrow(_search(quantiser, cosine, kind), "a long, b long, n long"), "vector-links")
 
 
 def embedding_links(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
@@ -182,41 +202,30 @@ def embedding_links(vectors: DataFrame, cosine: float = 0.95) -> DataFrame:
     Returns one row per row of ``vectors`` (``vec_id``, ``embedding``): ``vec_id``, ``n_links``
     (other vectors linked directly), ``component_id`` (smallest id reachable over links, its own
     included) and ``kept`` (whether that is its own). Equal vectors are compared once. Vectors
-    that are NULL, zero, hold a NULL or non-finite component, or do not have the table's most
-    frequent length link with nothing. Other columns are ignored.
+    that are NULL, empty, zero or hold a NULL or non-finite component link with nothing. Vectors
+    of different lengths have no cosine, so each length is searched on its own. Rows that repeat
+    an id are vectors of their own; those without one link like any other, but name a group only
+    if all of its rows lack an id. An empty table gives an empty result. Other columns are ignored.
     """
     spark = vectors.sparkSession
     kind = np.float32 if dict(vectors.dtypes)["embedding"] == "array<float>" else np.float64
-    lengths = (vectors.where("embedding IS NOT NULL").groupBy(F.size("embedding").alias("d")).count()
-               .orderBy(F.col("count").desc(), "d").first())
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding",
-                          _usable(F.col("embedding"), lengths.d if lengths else 0).alias("usable"))
-    distinct = materialise(rows.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"))
-                           .where("id IS NOT NULL").select("id", "n", F.col("embedding").alias("vector")), "distinct-vectors")
-    total = distinct.count()
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "embedding", _usable(F.col("embedding")).alias("usable"))
+    # Numbered, as ids may repeat or be missing; written, so that the numbers stay.
+    distinct = materialise(rows.where("usable").groupBy("embedding").agg(F.min("vec_id").alias("first"), F.count("*").alias("n"))
+                           .select(F.monotonically_increasing_id().alias("id"), "first", "n", F.col("embedding").alias("vector")),
+                           "distinct-vectors")
     edges = spark.createDataFrame([], "a long, b long, n long")
-    if total:
-        lists = min(MOST_LISTS, max(1, int(total ** 0.5)))
-        sample = distinct.orderBy(F.xxhash64("id")).limit(lists * FITTED_PER_LIST).select("vector").toArrow()
-        quantiser = Quantiser(unit(np.array(sample["vector"].to_pylist(), np.float64)), lists, float(np.sqrt(max(0, 2 - 2 * cosine))))
-
-        def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for part in batches:
-                x = unit(np.array(part["vector"].to_pylist(), np.float64)) if part.num_rows else np.zeros((0, 1))
-                found = _distances(x, quantiser.centroids).argmin(axis=1) if len(x) else np.zeros(0, int)
-                yield pa.RecordBatch.from_arrays([pa.array(found, pa.int32())], ["list"])
-
-        # One row per list.
-        sizes = {r.list: r["count"] for r in distinct.select("vector").mapInArrow(homes, "list int").groupBy("list").count().collect()}
-        parts = np.array([1 + sizes.get(c, 0) // LIST_PART for c in range(len(quantiser.centroids))])
-        edges = materialise(distinct.mapInArrow(_spread(quantiser, parts, kind), _ROW).repartition("list", "part")
-                            .sortWithinPartitions("list", "part", "is_query", "id")
-                            .mapInArrow(_search(quantiser, cosine, kind), "a long, b long, n long"), "vector-links")
+    # One row per length, of which a table has as many as models that made its vectors.
+    for length, total in distinct.groupBy(F.size("vector")).count().collect():
+        edges = edges.union(_links(distinct.where(F.size("vector") == length), total, cosine, kind))
     counts = edges.groupBy("a").agg(F.sum("n").alias("near"))
     groups = linked_groups(edges.where("b IS NOT NULL").select("a", "b"))
-    found = (distinct.join(counts, F.col("id") == F.col("a"), "left").join(groups, F.col("id") == F.col("node"), "left")
+    names = (groups.join(distinct.select("id", "first"), F.col("node") == F.col("id"))
+             .groupBy(F.col("component").alias("_component")).agg(F.min("first").alias("smallest")))
+    named = groups.join(names, F.col("component") == F.col("_component")).select("node", "smallest", F.lit(True).alias("grouped"))
+    found = (distinct.join(counts, F.col("id") == F.col("a"), "left").join(named, F.col("id") == F.col("node"), "left")
              .select(F.col("vector").alias("_vector"), (F.coalesce("near", F.lit(0)) + F.col("n") - 1).alias("n_links"),
-                     F.coalesce("component", "id").alias("component_id")))
+                     F.when(F.col("grouped"), F.col("smallest")).otherwise(F.col("first")).alias("component_id")))
     linked = F.col("n_links").isNotNull()
     return (rows.withColumn("_key", F.when(F.col("usable"), F.col("embedding")))
             .join(found, F.col("_key") == F.col("_vector"), "left")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forja.llm.common import doc_key, materialise
+from forja.llm.common import materialise
 
 LENGTH = 100
 # Every difference modulo 57 is the difference of two of these.
@@ -68,14 +68,14 @@ class Hashes:
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], sizes: tuple[int, int]) -> Iterator[tuple]:
-    """Pieces of documents, joined: their text and, by piece, id, offset, begin and valid length."""
+    """Pieces of documents, joined: their text and, by piece, id, mark, offset, begin and length."""
     (span, chunk), held, size = sizes, [], 0
     for rows in batches:
-        for doc_id, text in zip(rows["doc_id"].to_pylist(), rows["text"]):
+        for doc_id, mark, text in zip(rows["doc_id"].to_pylist(), rows["mark"].to_pylist(), rows["text"]):
             body = text.as_buffer()
             for at in range(0, max(0, len(body) - LENGTH + 1), span):
-                held.append((NO_ID if doc_id is None else doc_id, at, bytes(body[at:at + span + LENGTH - 1])))
-                size += len(held[-1][2])
+                held.append((NO_ID if doc_id is None else doc_id, mark, at, bytes(body[at:at + span + LENGTH - 1])))
+                size += len(held[-1][3])
                 if size >= chunk:
                     yield _join(held)
                     held, size = [], 0
@@ -84,10 +84,19 @@ def _chunks(batches: Iterator[pa.RecordBatch], sizes: tuple[int, int]) -> Iterat
 
 
 def _join(held: list[tuple]) -> tuple:
-    held.sort(key=lambda p: p[:2])
-    ids, offsets = (np.array([p[i] for p in held], np.int64) for i in (0, 1))
-    lengths = np.array([len(p[2]) for p in held], np.int64)
-    return np.frombuffer(b"".join(p[2] for p in held), np.uint8), ids, offsets, np.cumsum(lengths) - lengths, lengths
+    held.sort(key=lambda p: p[:3])
+    ids, marks, offsets = (np.array([p[i] for p in held], np.int64) for i in (0, 1, 2))
+    lengths = np.array([len(p[3]) for p in held], np.int64)
+    return np.frombuffer(b"".join(p[3] for p in held), np.uint8), ids, marks, offsets, np.cumsum(lengths) - lengths, lengths
+
+
+def _numbers(ids: np.ndarray, marks: np.ndarray) -> np.ndarray:
+    """Documents numbered in their order: by id, then by mark."""
+    order = np.lexsort((marks, ids))
+    new = np.r_[False, (ids[order][1:] != ids[order][:-1]) | (marks[order][1:] != marks[order][:-1])][:len(ids)]
+    numbers = np.empty(len(ids), np.int32)
+    numbers[order] = np.cumsum(new)
+    return numbers
 
 
 def _places(begins: np.ndarray, lengths: np.ndarray, string: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +121,7 @@ def _sample_rows(bits: int, block: int, blocks: int, sizes: tuple[int, int]):
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for text, _, offsets, begins, lengths in _chunks(batches, sizes):
+        for text, _, _, offsets, begins, lengths in _chunks(batches, sizes):
             found = np.sort(_in_block(Hashes(text).of(SAMPLE)[_sampled(offsets, begins, lengths)], block, blocks))
             found = found[np.r_[True, True, found[2:] != found[:-2]][:len(found)]]
             bucket = (found >> np.uint64(64 - bits)).astype(np.int64)
@@ -179,25 +188,25 @@ def _runs(at: np.ndarray, *same: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return first, np.diff(np.r_[first, len(at)])
 
 
-_FOUND = "anchor long, doc_id long, start long, n long, body binary"
+_FOUND = "anchor long, doc_id long, mark long, start long, n long, body binary"
 
 
-def _found(anchor, doc_id, start, n, body) -> pa.RecordBatch:
+def _found(anchor, doc_id, mark, start, n, body) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array(anchor, pa.int64()), pa.array(doc_id, pa.int64()), pa.array(start, pa.int64()), pa.array(n, pa.int64()),
-         pa.array(body, pa.binary())], ["anchor", "doc_id", "start", "n", "body"])
+        [*[pa.array(c, pa.int64()) for c in (anchor, doc_id, mark, start, n)], pa.array(body, pa.binary())],
+        ["anchor", "doc_id", "mark", "start", "n", "body"])
 
 
-def _later(hashes: np.ndarray, doc_id: np.ndarray, start: np.ndarray, bucket: np.ndarray | None = None) -> np.ndarray:
+def _later(hashes: np.ndarray, doc: np.ndarray, start: np.ndarray, bucket: np.ndarray | None = None) -> np.ndarray:
     """Which passages have an equal one before them. Rows come in order of document and start."""
-    order = np.argsort(hashes, kind="stable") if bucket is None else np.lexsort((start, doc_id, hashes, bucket))
+    order = np.argsort(hashes, kind="stable") if bucket is None else np.lexsort((start, doc, hashes, bucket))
     ranked = hashes[order]
     new = np.r_[True, ranked[1:] != ranked[:-1]]
     if bucket is not None:
         new[1:] |= bucket[order][1:] != bucket[order][:-1]
     first = order[np.maximum.accumulate(np.where(new, np.arange(len(order)), 0))]
     later = np.zeros(len(order), bool)
-    later[order] = (doc_id[order] != doc_id[first]) | (start[order] != start[first])
+    later[order] = (doc[order] != doc[first]) | (start[order] != start[first])
     return later
 
 
@@ -206,7 +215,7 @@ def _suspects(filter_words, block: int, blocks: int, sizes: tuple[int, int]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = filter_words.value
-        for text, ids, offsets, begins, lengths in _chunks(batches, sizes):
+        for text, ids, doc_marks, offsets, begins, lengths in _chunks(batches, sizes):
             hashes = Hashes(text)
             short = hashes.of(SAMPLE)
             sample = _sampled(offsets, begins, lengths)
@@ -222,21 +231,23 @@ def _suspects(filter_words, block: int, blocks: int, sizes: tuple[int, int]):
             piece, at = piece[suspect], at[suspect]
             if not len(at):
                 continue
-            doc_id, start = ids[piece], at - begins[piece] + offsets[piece]
-            later = _later(hashes.of(LENGTH)[at], doc_id, start)
-            first, n = _runs(start[later], doc_id[later])
-            yield _found([None] * len(first), doc_id[later][first], start[later][first], n, [None] * len(first))
+            doc, start = _numbers(ids, doc_marks)[piece], at - begins[piece] + offsets[piece]
+            later = _later(hashes.of(LENGTH)[at], doc, start)
+            first, n = _runs(start[later], doc[later])
+            of = piece[later][first]
+            yield _found([None] * len(first), ids[of], doc_marks[of], start[later][first], n, [None] * len(first))
             low = short  # smallest string hash among the PERIOD positions from each suffix's start
             for step in (1, 2, 4, 8, 16):
                 low = np.minimum(low[:-step], low[step:])
-            at, doc_id, start = at[~later], doc_id[~later], start[~later]
+            at, piece, start = at[~later], piece[~later], start[~later]
             anchor = np.minimum(low[at], low[at + PERIOD - 32]).view(np.int64)
             first, n = _runs(at, anchor)  # places in the chunk, where pieces lie apart
             raw = text.tobytes()
             bodies = [raw[a:a + k + LENGTH - 1] for a, k in zip(at[first].tolist(), n.tolist())]
             for i in range(0, len(first), 50_000):
                 part = slice(i, i + 50_000)
-                yield _found(anchor[first[part]], doc_id[first[part]], start[first[part]], n[part], bodies[part])
+                of = piece[first[part]]
+                yield _found(anchor[first[part]], ids[of], doc_marks[of], start[first[part]], n[part], bodies[part])
 
     return run
 
@@ -250,12 +261,14 @@ def _sort_buckets(chunk: int):
         lengths = np.array([len(b) for b in bodies], np.int64)
         begins = np.cumsum(lengths) - lengths
         piece, at = _places(begins, lengths, LENGTH)
-        doc_id = rows["doc_id"].to_numpy()[piece]
+        ids, marks = rows["doc_id"].to_numpy(), rows["mark"].to_numpy()
+        doc = _numbers(ids, marks)[piece]
         start = rows["start"].to_numpy()[piece] + at - begins[piece]
         hashes = Hashes(np.frombuffer(b"".join(bodies), np.uint8)).of(LENGTH)[at]
-        later = _later(hashes, doc_id, start, rows["anchor"].to_numpy()[piece])
-        first, n = _runs(start[later], doc_id[later])
-        return _found([None] * len(first), doc_id[later][first], start[later][first], n, [None] * len(first))
+        later = _later(hashes, doc, start, rows["anchor"].to_numpy()[piece])
+        first, n = _runs(start[later], doc[later])
+        of = piece[later][first]
+        return _found([None] * len(first), ids[of], marks[of], start[later][first], n, [None] * len(first))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -315,13 +328,14 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES,
     may overlap, never cross documents, and are judged on the texts as given. Returns one row
     per row of ``docs``: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs),
     ``kept_sha256`` and ``kept`` (the remaining bytes, which may end inside a character). NULL
-    counts as empty. A NULL id comes before all others. Rows that repeat an id are compared
-    with other documents, and what is removed from one is removed from all of them. ``block_bytes``
-    of text are taken per pass; ``sizes`` are the positions and bytes a task handles at a time.
+    counts as empty. A NULL id comes before all others. Different texts that share an id are
+    documents of their own, in a fixed order; rows that repeat both are one document, returned as
+    often as it is given. ``block_bytes`` of text are taken per pass; ``sizes`` are the positions
+    and bytes a task handles at a time.
     """
     spark = docs.sparkSession
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("mark"), text.alias("text"))
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(1, -(-total // block_bytes))
     runs = None
@@ -330,10 +344,10 @@ def remove_repeats(docs: DataFrame, block_bytes: int = BLOCK_BYTES,
         found = materialise(texts.mapInArrow(_suspects(words, block, blocks, sizes), _FOUND), "suspect-suffixes")
         sorted_ = (found.where("anchor IS NOT NULL").repartition("anchor").sortWithinPartitions("anchor")
                    .mapInArrow(_sort_buckets(sizes[1]), _FOUND))
-        both = materialise(found.where("anchor IS NULL").union(sorted_).select("doc_id", "start", "n"), "repeats")
+        both = materialise(found.where("anchor IS NULL").union(sorted_).select("doc_id", "mark", "start", "n"), "repeats")
         runs = both if runs is None else runs.union(both)
-    by_doc = (runs.groupBy(F.struct(F.nullif("doc_id", F.lit(NO_ID)).alias("id")).alias("_doc"))
+    by_doc = (runs.groupBy(F.struct(F.nullif("doc_id", F.lit(NO_ID)).alias("id"), "mark").alias("_doc"))
               .agg(F.collect_list(F.struct("start", "n")).alias("runs")))
-    return (texts.withColumn("_key", doc_key()).join(by_doc, F.col("_key") == F.col("_doc"), "left")
+    return (texts.withColumn("_key", F.struct(F.col("doc_id").alias("id"), "mark")).join(by_doc, F.col("_key") == F.col("_doc"), "left")
             .select("doc_id", "text", "runs")
             .mapInArrow(_cut_out, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"))

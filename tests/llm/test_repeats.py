@@ -54,3 +54,12 @@ def test_repeated_rows_and_empty_tables(spark):
     assert got == [(0, 0), (1, n), (1, n), (2, n)]
     assert sorted(r.n_removed for r in remove_repeats(frame(spark, rows[:2])).collect()) == [0, 0]
     assert remove_repeats(frame(spark, [])).collect() == []
+
+
+def test_texts_that_share_an_id_are_cut_apart(spark):
+    rng = random.Random(3)
+    own, other, shared = (sentence(rng, n) for n in (40, 60, 70))
+    rows = [(1, shared, None, None, None), (5, f"{own} {shared}", None, None, None), (5, other, None, None, None),
+            (None, own[:90], None, None, None), (None, other[:95], None, None, None)]
+    got = {r.kept.decode(): r.n_spans for r in remove_repeats(frame(spark, rows)).collect()}
+    assert got == {shared: 0, f"{own} ": 1, other: 0, own[:90]: 0, other[:95]: 0}
