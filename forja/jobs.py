@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forja.plans import catalog, changes, contracts, delivery, documents, entities, files, quality, refresh, reports, speech, users
+from forja.plans import catalog, changes, contracts, delivery, documents, entities, files, guarantees, quality, refresh, reports, speech, users
 from forja.streaming import pages, positions, rejections
 from forja.streaming import users as users_stream
 
@@ -28,6 +28,7 @@ JOBS = {
     "public_entity_exposure": contracts.public_entity_exposure,
     "overdue_by_state": contracts.overdue_by_state,
     "guarantor_concentration": contracts.guarantor_concentration,
+    "guarantee_groups": guarantees.guarantee_groups,
     "position_gaps": contracts.position_gaps,
     "restated_positions": contracts.restated_positions,
     "registro1_records": delivery.registro1_records,
