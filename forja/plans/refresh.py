@@ -1,7 +1,8 @@
 """The contract dataset kept up to date day by day, and the parties of each position day.
 
 The dataset is stored as versions (see ``forja.operators.versions``). A day finds the contracts
-that its rows affect and rebuilds those alone; all others stay as they were written.
+that its rows affect and rebuilds those alone; all others stay as they were written. The sources
+are first laid out by day, without the contracts that no public entity ever takes part in.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ from forja.plans.contracts import KEY, join_contract_data, participants_among, p
 from forja.session import work_path
 from forja.tables import read_table
 
+FOLD_AFTER = 6  # versions of the dataset that a day may have to look through
+
 
 class ContractDataset:
     """A stored contract dataset that takes one snapshot day at a time, in ascending order.
@@ -27,17 +30,34 @@ class ContractDataset:
     """
 
     def __init__(self, sources: dict[str, DataFrame], folder: str) -> None:
-        self.sources = sources
         self.spark = sources["contratos"].sparkSession
         # The registry has no days, so its public entities are found once.
         path = f"{folder}/public_entities"
         public_registry(sources["dados_cadastrais"]).write.mode("overwrite").parquet(path)
         self.registry = self.spark.read.parquet(path)
+        self.sources = self._by_day(sources)
         self.stored = VersionedRows(self.spark, folder, "numero_contrato")
 
+    def _by_day(self, sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """The sources with a day, stored in one folder per day, so that a day reads its own rows
+        without going through all others. Only contracts that name a public entity on some day can
+        be in the dataset; the rest are left out here, once."""
+        people = self.registry.select("id_pessoa")
+        parties = sources["participantes"]
+        contracts = parties.join(people, F.col("identificador_pessoa") == F.col("id_pessoa"), "left_semi").select(KEY).distinct()
+        folder, stored = work_path(self.spark, "contract_sources"), {}
+        for table, day in SNAPSHOT_DAYS.items():
+            if day:
+                rows = sources[table]
+                rows = (rows.join(contracts, KEY, "left_semi") if KEY in rows.columns
+                        else rows.join(people, F.col("cod_ident_pess") == F.col("id_pessoa"), "left_semi")).select(*rows.columns)
+                rows.hint("rebalance", day).write.partitionBy(day).parquet(f"{folder}/{table}")
+                stored[table] = self.spark.read.schema(rows.schema).parquet(f"{folder}/{table}").select(*rows.columns)
+        return stored
+
     def _known(self, table: str, day: int, exactly: bool = False) -> DataFrame:
         column = F.col(SNAPSHOT_DAYS[table])
-        # Whole numbers are compared as stored, so that the filter reaches the files.
+        # Whole numbers are compared as stored.
         number = column.cast("bigint") if table == "identificacao_pessoas" else column
         return self.sources[table].where(number == day if exactly else number <= day)
 
@@ -52,6 +72,8 @@ class ContractDataset:
 
     def apply(self, day: int) -> None:
         """Bring the dataset to ``day``."""
+        if len(self.stored.parts) >= FOLD_AFTER and day not in self.stored.parts:
+            self.stored.fold()
         contracts = self.stored.touch(day, self.affected(day).withColumn("numero_contrato", F.col(KEY).cast("string")))
 
         def rows(table: str) -> DataFrame:

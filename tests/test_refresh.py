@@ -6,6 +6,7 @@ import pytest
 from helpers import read_pylist, rows
 from pyspark.sql import functions as F
 
+from forja.plans import refresh
 from forja.plans.changes import SNAPSHOT_DAYS
 from forja.plans.contracts import build_contract_dataset
 from forja.plans.refresh import ContractDataset, parties_of_positions, snapshot_days
@@ -57,6 +58,30 @@ def test_only_affected_contracts_are_written(few_days, odd, scratch, spark):
     assert written <= direct | through and written
 
 
+def test_a_day_reads_its_own_files_and_no_others(few_days, scratch):
+    dataset = ContractDataset(few_days, scratch)
+    public = {r[0] for r in dataset.registry.select("id_pessoa").collect()}
+    named = {r.numero_contrato_servico for r in few_days["participantes"].collect() if r.identificador_pessoa in public}
+    for table, column in SNAPSHOT_DAYS.items():
+        if column:
+            found = dataset.sources[table].select("*", F.input_file_name().alias("file")).collect()
+            assert found and all(f"/{column}={r[column]}/" in r.file for r in found)
+            assert table == "identificacao_pessoas" or {r.numero_contrato_servico for r in found} <= named
+
+
+def test_days_look_through_few_versions(few_days, scratch, monkeypatch):
+    monkeypatch.setattr(refresh, "FOLD_AFTER", 2)
+    folding = ContractDataset(few_days, f"{scratch}/folding")
+    for day in (*DAYS, DAYS[-1]):
+        folding.apply(day)
+        assert len(folding.stored.parts) <= 2
+    monkeypatch.setattr(refresh, "FOLD_AFTER", 99)
+    whole = ContractDataset(few_days, f"{scratch}/whole")
+    for day in DAYS:
+        whole.apply(day)
+    assert sorted(rows(folding.stored.current()), key=str) == sorted(rows(whole.stored.current()), key=str)
+
+
 def test_parties_of_hand_made_positions(spark):
     # Made-up positions: before the first snapshot, between two, without a day, and of an unknown contract.
     positions = spark.createDataFrame([(1, "2026-01-01", 1.0, 0.0, 20260105), (1, "2026-01-04", 2.0, 0.0, 20260105),
