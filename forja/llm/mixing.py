@@ -140,6 +140,8 @@ def mixed_documents(docs: DataFrame, schedules: list[Schedule], share: float = 1
     same_id = Window.partitionBy("_doc").orderBy("_size")
     rows = (docs.select(F.struct(*docs.columns).alias("_row"), doc_key().alias("_doc"), _words().alias("_size"))
             .where("_size > 0").withColumn("_nth", F.row_number().over(same_id)))
-    mixed = (rows.join(uses, F.col("_doc") == F.col("_used"))
-             .select("_row", F.explode(F.get("_uses", F.col("_nth") - 1)).alias("_time")).orderBy("_time", "_row.doc_id"))
+    # Stored before they are repeated and sorted, so that the texts are never in two shuffles at once.
+    timed = materialise(rows.join(uses, F.col("_doc") == F.col("_used"))
+                        .select("_row", F.get("_uses", F.col("_nth") - 1).alias("_times")), "timed-documents", "zstd")
+    mixed = timed.select("_row", F.explode("_times").alias("_time")).orderBy("_time", "_row.doc_id")
     return mixed.select("_row.*", *([F.col("_time").alias(time_col)] if time_col else []))

@@ -70,3 +70,10 @@ def test_empty_and_wordless_tables(spark):
     assert mix_sources(frame(spark, []), SCHEDULES).collect() == []
     (row,) = mix_sources(frame(spark, [(1, None, None, None, None)]), SCHEDULES).collect()
     assert (row.size, row.taken, row.target, row.position) == (0, 0, 0.0, None)
+
+
+def test_texts_are_in_one_shuffle_at_a_time(spark, capsys):
+    docs = frame(spark, [(i, f"w{i} x", "a", None, None) for i in range(20)])
+    mixed_documents(docs, SCHEDULES).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Join" not in plan
